@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 _VERSION = re.compile(r"^v(\d{6})$")
 
+# ISO-8601 with microseconds and the UTC offset, for text exports.
+ISO_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -109,7 +112,7 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str) -> None:
 def write_csv(df: DataFrame, path: str) -> None:
     """CSV with a header row; timestamps as ISO-8601 UTC, empty strings kept apart from nulls."""
     (df.write.mode("errorifexists").option("header", "true")
-     .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+     .option("timestampFormat", ISO_TIMESTAMP)
      .option("emptyValue", '""').option("nullValue", "")
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .csv(path))
@@ -118,7 +121,7 @@ def write_csv(df: DataFrame, path: str) -> None:
 def write_jsonl(df: DataFrame, path: str) -> None:
     """JSON lines with ISO-8601 UTC timestamps and null fields written out."""
     (df.write.mode("errorifexists")
-     .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+     .option("timestampFormat", ISO_TIMESTAMP)
      .option("ignoreNullFields", "false")
      .json(path))
 

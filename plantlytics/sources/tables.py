@@ -35,9 +35,13 @@ class Tables:
         return getattr(self, name)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Header CSV; with a schema nothing is inferred.  A missing path raises."""
-    reader = spark.read.option("header", "true").option("mode", "FAILFAST")
+def read_csv(spark: SparkSession, path: str, schema: str | None = None,
+             timestamp_format: str | None = None) -> DataFrame:
+    """Header CSV; with a schema nothing is inferred.  A missing path raises.
+    Unquoted empty fields are NULL, quoted empty fields empty strings."""
+    reader = spark.read.option("header", "true").option("mode", "FAILFAST").option("emptyValue", "")
+    if timestamp_format:
+        reader = reader.option("timestampFormat", timestamp_format)
     if schema:
         reader = reader.schema(schema)
     else:
@@ -45,9 +49,12 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataF
     return reader.csv(path)
 
 
-def read_jsonl(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+def read_jsonl(spark: SparkSession, path: str, schema: str | None = None,
+               timestamp_format: str | None = None) -> DataFrame:
     """One JSON object per line.  A missing path raises."""
     reader = spark.read.option("mode", "FAILFAST")
+    if timestamp_format:
+        reader = reader.option("timestampFormat", timestamp_format)
     if schema:
         reader = reader.schema(schema)
     return reader.json(path)
