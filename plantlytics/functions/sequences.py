@@ -60,3 +60,19 @@ def with_run_id(df: DataFrame, keys, order, starts: str, bucket: str = "day") ->
         .select(*keys, _B, "_offset")
     d = d.join(offsets, keys + [_B], "left")
     return d.withColumn("run_id", F.col("_offset") + F.col("_local_runs")).drop("_offset", "_local_runs")
+
+
+def with_running_max(df: DataFrame, keys, order, value: str, out: str, bucket: str = "day") -> DataFrame:
+    """Add ``out``: the greatest ``value`` over rows of the same key at or before
+    this row in ``order`` (NULL values skipped).  Computed per time bucket and
+    carried across buckets through a per-(key, bucket) table, like ``with_previous``."""
+    keys, order = list(keys), list(order)
+    d = _with_bucket(df, order[0], bucket)
+    w = Window.partitionBy(*keys, _B).orderBy(*[F.col(c) for c in order]).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    d = d.withColumn("_local_max", F.max(value).over(w))
+    per_bucket = d.groupBy(*keys, _B).agg(F.max(value).alias("_bucket_max"))
+    wb = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_bucket.withColumn("_carry", F.max("_bucket_max").over(wb)).select(*keys, _B, "_carry")
+    d = d.join(carry, keys + [_B], "left")
+    return d.withColumn(out, F.greatest("_local_max", "_carry")).drop("_local_max", "_carry", _B)
