@@ -26,11 +26,14 @@ SELECT machine_id, CAST(window_days AS INTEGER) AS window_days,
 FROM agg
 """
 
-WORK_ORDERS = f"""{MACHINE_LOOKUP},
-wo AS (
+# Work orders once each with machine ids resolved through the lookup ``lk``.
+RESOLVED_WORK_ORDERS = """wo AS (
   SELECT w.* REPLACE (coalesce(lk.machine_id, w.machine_id) AS machine_id)
   FROM (SELECT DISTINCT ON (work_order_id) * FROM maintenance_logs) w LEFT JOIN lk ON w.machine_id = lk.raw_id)"""
 
+WORK_ORDERS = f"""{MACHINE_LOOKUP},
+{RESOLVED_WORK_ORDERS}"""
+
 MAINTENANCE_EVENT_FACTS_SQL = f"""
 WITH {WORK_ORDERS},
 pc AS (SELECT work_order_id, sum(total_cost) AS cost
