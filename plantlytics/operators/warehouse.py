@@ -108,9 +108,9 @@ def dim_machine(machines: DataFrame, existing: DataFrame | None = None) -> DataF
         return (m.withColumn("machine_key", F.row_number().over(Window.orderBy("machine_id")).cast("long"))
                 .select("machine_key", *MACHINE_DIM_COLS))
     old = existing.select("machine_key", *MACHINE_DIM_COLS)
-    top = old.agg(F.coalesce(F.max("machine_key"), F.lit(0)).alias("top"))
-    fresh = (m.join(old.select("machine_id"), "machine_id", "left_anti").crossJoin(top)
-             .withColumn("machine_key", (F.col("top") + F.row_number().over(Window.orderBy("machine_id"))).cast("long"))
+    top = old.agg(F.max("machine_key")).first()[0] or 0
+    fresh = (m.join(old.select("machine_id"), "machine_id", "left_anti")
+             .withColumn("machine_key", (F.lit(top) + F.row_number().over(Window.orderBy("machine_id"))).cast("long"))
              .select("machine_key", *MACHINE_DIM_COLS))
     kept = (old.alias("o").join(m.alias("n"), "machine_id", "left")
             .select("o.machine_key", "machine_id",
@@ -186,9 +186,8 @@ def fact_production(orders: DataFrame, machine_dim: DataFrame, products_hist: Da
     updated after the newest row already in the fact."""
     if existing is None:
         return production_fact_rows(orders, machine_dim, products_hist)
-    mark = existing.agg(F.max("updated_at").alias("_mark"))
-    inc = orders.crossJoin(F.broadcast(mark)).where(
-        F.col("_mark").isNull() | (F.col("updated_at") > F.col("_mark"))).drop("_mark")
+    mark = existing.agg(F.max("updated_at")).first()[0]
+    inc = orders if mark is None else orders.where(F.col("updated_at") > F.lit(mark))
     return upsert(existing, production_fact_rows(inc, machine_dim, products_hist), "order_id")
 
 
