@@ -71,9 +71,16 @@ def quarantine_reasons(readings: DataFrame, machines: DataFrame, load_time=DEFAU
             .drop("_raw_id", "_resolved"))
 
 
-def dedupe_latest(readings: DataFrame, machines: DataFrame) -> DataFrame:
+DEDUPE_KEY = ["machine_id", "sensor_type", "reading_timestamp"]
+
+
+def dedupe_latest(readings: DataFrame, machines: DataFrame, keep=None) -> DataFrame:
     """One reading per (resolved machine, sensor, timestamp): the highest reading_id.
-    A partial ``max(struct)`` aggregate, so repeated keys combine before the shuffle."""
+    A partial ``max(struct)`` aggregate, so repeated keys combine before the shuffle.
+    ``keep`` names the other columns a caller needs; only those are read, since the
+    packed struct would otherwise keep every column alive down to the scan."""
+    if keep is not None:
+        readings = readings.select(*dict.fromkeys(DEDUPE_KEY + ["reading_id", *keep]))
     resolved = resolve_machine_ids(readings, machines)
     return latest_per_key(resolved, ["machine_id", "sensor_type", "reading_timestamp"], "reading_id")
 
@@ -145,7 +152,8 @@ def measurements_mm(inspections: DataFrame, orders: DataFrame) -> DataFrame:
     insp = inspections.dropDuplicates(["inspection_id"]).select(
         "inspection_id", "order_id",
         F.when(unit == "mm", value).when(unit == "in", value * F.lit(INCHES_TO_MM)).alias("value_mm"))
-    products = broadcast_checked(current_orders(orders).select("order_id", "product_code"))
+    products = broadcast_checked(current_orders(orders.select("order_id", "updated_at", "product_code"))
+                                 .select("order_id", "product_code"))
     d = insp.join(products, "order_id", "left")
     means = d.where(F.col("product_code").isNotNull()).groupBy("product_code").agg(
         F.avg("value_mm").alias("product_mean_mm"))

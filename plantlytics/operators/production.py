@@ -157,7 +157,7 @@ def production_efficiency(orders: DataFrame, products: DataFrame, machines: Data
 
 def power_readings(readings: DataFrame, machines: DataFrame) -> DataFrame:
     """Power readings, machine ids resolved, one per (machine, sensor, time)."""
-    return dedupe_latest(readings.where(F.col("sensor_type") == "power"), machines)
+    return dedupe_latest(readings.where(F.col("sensor_type") == "power"), machines, keep=["value"])
 
 
 def energy_per_order(orders: DataFrame, readings: DataFrame, machines: DataFrame,

@@ -66,7 +66,7 @@ def sensor_spec_flags(readings: DataFrame) -> DataFrame:
 
 
 def sensor_gaps(readings: DataFrame, machines: DataFrame, gap_minutes: float = DEFAULT_GAP_MINUTES) -> DataFrame:
-    r = dedupe_latest(readings, machines).select("machine_id", "sensor_type", "reading_timestamp")
+    r = dedupe_latest(readings, machines, keep=[]).select("machine_id", "sensor_type", "reading_timestamp")
     p = with_previous(r, ["machine_id", "sensor_type"], ["reading_timestamp"], ["reading_timestamp"])
     minutes = minutes_between("reading_timestamp", "prev_reading_timestamp")
     return (p.where(minutes > F.lit(float(gap_minutes)))
@@ -106,7 +106,7 @@ def breach_runs(readings: DataFrame, machines: DataFrame) -> DataFrame:
     """Maximal runs of consecutive breaching readings per machine and sensor (gaps
     and islands: a run starts where a breach follows a non-breach)."""
     breach, minimum, severity = _breach_columns()
-    r = (dedupe_latest(readings.where(F.col("sensor_type").isin(*BREACH_MIN_SECONDS)), machines)
+    r = (dedupe_latest(readings.where(F.col("sensor_type").isin(*BREACH_MIN_SECONDS)), machines, keep=["value"])
          .select("machine_id", "sensor_type", "reading_timestamp", _value().alias("_v"))
          .withColumn("_breach", F.coalesce(breach, F.lit(False))))
     keys = ["machine_id", "sensor_type"]
@@ -138,7 +138,7 @@ def latest_readings(readings: DataFrame, machines: DataFrame) -> DataFrame:
 def daily_sensor_stats(readings: DataFrame, machines: DataFrame, types=None) -> DataFrame:
     """Per (machine, sensor, UTC day): count, sum, sum of squares and mean of value."""
     r = readings if types is None else readings.where(F.col("sensor_type").isin(*types))
-    r = dedupe_latest(r, machines)
+    r = dedupe_latest(r, machines, keep=["value"])
     return r.groupBy("machine_id", "sensor_type", F.to_date("reading_timestamp").alias("day")).agg(
         F.count(F.lit(1)).alias("n"), F.sum(_value()).alias("s"), F.sum(_value() * _value()).alias("ss"),
         F.avg(_value()).alias("mean"))
@@ -215,7 +215,7 @@ def anomalies_followed_by_downtime(readings: DataFrame, events: DataFrame, machi
                                    horizon_hours: int = DEFAULT_HORIZON_HOURS) -> DataFrame:
     """Per sensor type: flagged readings and how many were followed, within the
     horizon, by a stop of the same machine (a bucketed range join)."""
-    anomalies = dedupe_latest(readings.where(F.col("is_anomaly_flagged")), machines).select(
+    anomalies = dedupe_latest(readings.where(F.col("is_anomaly_flagged")), machines, keep=[]).select(
         "machine_id", "sensor_type", "reading_id", F.col("reading_timestamp").alias("_from"),
         (F.col("reading_timestamp") + F.make_interval(hours=F.lit(horizon_hours))).alias("_to"))
     stops = resolve_machine_ids(events.dropDuplicates(["event_id"]), machines).select(
@@ -233,8 +233,8 @@ def in_run_sensor_means(runs: DataFrame, readings: DataFrame, machines: DataFram
     """Per order run (order_id, machine_id, run_start, run_end): the mean of each
     sensor type's readings of that machine inside [run_start, run_end), one column
     per type (``mean_<type>``)."""
-    r = dedupe_latest(readings, machines).select("machine_id", "sensor_type", "reading_timestamp",
-                                                 _value().alias("_v"))
+    r = dedupe_latest(readings, machines, keep=["value"]).select("machine_id", "sensor_type", "reading_timestamp",
+                                                                 _value().alias("_v"))
     inside = join_points_to_intervals(r, runs.select("machine_id", "order_id", "run_start", "run_end"),
                                       "machine_id", "reading_timestamp", "run_start", "run_end")
     return (inside.groupBy("order_id").pivot("sensor_type", SENSOR_TYPES).agg(F.avg("_v"))
@@ -268,7 +268,7 @@ def sensor_anomaly_scores(readings: DataFrame, machines: DataFrame,
     """Root-mean-square z-score of each machine-hour's sensor means against that
     machine's usual hourly levels.  The per (machine, sensor) baseline is a small
     table, joined back after a size check."""
-    hourly = dedupe_latest(readings, machines).groupBy(
+    hourly = dedupe_latest(readings, machines, keep=["value"]).groupBy(
         "machine_id", "sensor_type", F.date_trunc("hour", "reading_timestamp").alias("hour_start")).agg(
         F.avg(_value()).alias("m"))
     base = hourly.groupBy("machine_id", "sensor_type").agg(F.avg("m").alias("mu"), F.stddev_samp("m").alias("sd"))
