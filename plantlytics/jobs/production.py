@@ -23,6 +23,13 @@ def oee_rollup(spark: SparkSession, root: str, planned_min: float = P.PLANNED_MI
     return P.oee_rollup(_components(spark, root, planned_min), target)
 
 
+def oee_by_shift(spark: SparkSession, root: str, planned_min: float = P.PLANNED_MINUTES,
+                 target: float = P.OEE_TARGET) -> DataFrame:
+    """OEE per machine, shift code and month of the order's end, from summed
+    components of completed orders, with the gap to target and the band."""
+    return P.oee_rollup(_components(spark, root, planned_min), target, by=("machine_id", "shift_code"))
+
+
 def production_summary(spark: SparkSession, root: str, date_from=None, date_to=None) -> DataFrame:
     return P.production_summary(open_tables(spark, root).production_orders, date_from, date_to)
 

@@ -51,6 +51,23 @@ FROM g
 """
 
 
+OEE_BY_SHIFT_SQL = f"""
+WITH {COMPONENTS},
+g AS (
+  SELECT machine_id, shift_code, strftime(CAST(actual_end AS DATE), '%Y-%m') AS month, count(*) AS order_count,
+         sum(planned_min - downtime_min) / nullif(sum(planned_min), 0) AS availability,
+         sum(std_min) / nullif(sum(run_min), 0) AS performance,
+         sum(good_units) / nullif(sum(actual_units), 0) AS quality
+  FROM c GROUP BY 1, 2, 3)
+SELECT *, availability * performance * quality AS oee, availability * performance * quality - 0.85 AS gap_to_target,
+       CASE WHEN availability * performance * quality < 0.60 THEN 'below_60'
+            WHEN availability * performance * quality < 0.75 THEN '60_to_75'
+            WHEN availability * performance * quality < 0.85 THEN '75_to_85'
+            WHEN availability * performance * quality IS NOT NULL THEN '85_plus' END AS band
+FROM g
+"""
+
+
 def _r4(expr: str) -> str:
     return f"(sign({expr}) * floor(abs({expr}) * 10000 + 0.5) / 10000)"
 

@@ -10,6 +10,7 @@ from plantlytics.jobs import production_sql as S
 CASES = {
     "order_oee": (J.order_oee, S.ORDER_OEE_SQL),
     "oee_rollup": (J.oee_rollup, S.OEE_ROLLUP_SQL),
+    "oee_by_shift": (J.oee_by_shift, S.OEE_BY_SHIFT_SQL),
     "production_summary": (J.production_summary, S.PRODUCTION_SUMMARY_SQL),
     "throughput_cycle_time": (J.throughput_cycle_time, S.THROUGHPUT_CYCLE_TIME_SQL),
     "production_efficiency": (J.production_efficiency, S.PRODUCTION_EFFICIENCY_SQL),
