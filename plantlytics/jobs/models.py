@@ -31,7 +31,7 @@ def failure_risk(spark: SparkSession, root: str, out: str | None = None) -> Data
 def quality_prediction(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = open_tables(spark, root)
     base = out or new_run_dir(spark, "quality_prediction")
-    runs = completed(t.production_orders).select(
+    runs = completed(t.production_orders, ["machine_id", "product_code"]).select(
         "order_id", "machine_id", "product_code", "actual_end",
         F.col("actual_start").alias("run_start"), F.col("actual_end").alias("run_end"))
     means = T.in_run_sensor_means(runs, t.sensor_readings, t.machines)

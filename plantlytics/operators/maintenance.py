@@ -131,7 +131,7 @@ def next_pm_due(schedules: DataFrame, logs: DataFrame, orders: DataFrame) -> Dat
          .withColumn("last_pm_date", F.coalesce("_done", "last_performed_date")))
     hour_based = s.where(F.col("interval_days").isNull() & F.col("last_pm_date").isNotNull()).select(
         "pm_schedule_id", F.col("machine_id").alias("_sched_machine"), "last_pm_date")
-    runs = completed(orders).select("machine_id", "actual_start",
+    runs = completed(orders, ["machine_id"]).select("machine_id", "actual_start",
                                     (seconds_between("actual_end", "actual_start") / F.lit(3600.0)).alias("_hours"))
     hb = broadcast_checked(hour_based)
     since = (runs.join(hb, (runs["machine_id"] == hb["_sched_machine"])

@@ -29,8 +29,15 @@ OEE_TARGET = 0.85
 TARIFF_PER_KWH = 0.12
 
 
-def completed(orders: DataFrame) -> DataFrame:
-    """Current orders with status Complete and both run times set."""
+ORDER_BASE_COLUMNS = ["order_id", "updated_at", "status", "actual_start", "actual_end"]
+
+
+def completed(orders: DataFrame, keep=None) -> DataFrame:
+    """Current orders with status Complete and both run times set.  ``keep`` names
+    the other columns a caller needs; only those are read (the newest version is
+    chosen by a packed struct, which otherwise keeps every column alive)."""
+    if keep is not None:
+        orders = orders.select(*dict.fromkeys(ORDER_BASE_COLUMNS + list(keep)))
     return current_orders(orders).where(
         (norm_status() == "complete") & F.col("actual_start").isNotNull() & F.col("actual_end").isNotNull())
 
@@ -50,7 +57,8 @@ def order_components(orders: DataFrame, events: DataFrame, products: DataFrame,
     product's standard cycle time."""
     cycle = broadcast_checked(latest_versions(products, "product_code").select(
         "product_code", F.col("standard_cycle_time_sec").cast("double").alias("cycle_sec")))
-    d = (completed(orders).join(order_downtime(events), "order_id", "left")
+    keep = ["machine_id", "product_code", "shift_code", "planned_units", "actual_units", "good_units"]
+    d = (completed(orders, keep).join(order_downtime(events), "order_id", "left")
          .join(cycle, "product_code", "left"))
     return (d.withColumn("planned_min", F.lit(float(planned_min)))
             .withColumn("elapsed_min", minutes_between("actual_end", "actual_start"))
@@ -138,7 +146,9 @@ def production_efficiency(orders: DataFrame, products: DataFrame, machines: Data
         "product_code", F.col("standard_cycle_time_sec").cast("double").alias("cycle_sec"),
         F.col("standard_material_cost").cast("double").alias("material_cost")))
     m = broadcast_checked(machines.select("machine_id", F.col("rated_capacity_per_hour").cast("double").alias("rate")))
-    d = completed(orders).join(p, "product_code", "left").join(m, "machine_id", "left")
+    keep = ["machine_id", "product_code", "planned_start", "planned_units", "actual_units", "good_units",
+            "scrap_units"]
+    d = completed(orders, keep).join(p, "product_code", "left").join(m, "machine_id", "left")
     elapsed_sec = seconds_between("actual_end", "actual_start")
     on_time = F.col("actual_end") <= F.col("planned_start") + F.expr(f"INTERVAL {int(planned_min)} MINUTES")
     g = d.groupBy("machine_id").agg(
@@ -166,7 +176,7 @@ def energy_per_order(orders: DataFrame, readings: DataFrame, machines: DataFrame
     """kWh drawn during each completed order's run.  A reading inside several runs
     goes to the order started latest (ties: highest order_id), chosen by a partial
     max over the reading's matches."""
-    runs = completed(orders).select("machine_id", "order_id", "good_units",
+    runs = completed(orders, ["machine_id", "good_units"]).select("machine_id", "order_id", "good_units",
                                     F.col("actual_start").alias("run_start"), F.col("actual_end").alias("run_end"))
     power = power_readings(readings, machines).select("machine_id", "reading_timestamp",
                                                       F.col("value").cast("double").alias("kwh"))
@@ -186,7 +196,8 @@ def energy_per_order(orders: DataFrame, readings: DataFrame, machines: DataFrame
 
 def idle_energy(orders: DataFrame, readings: DataFrame, machines: DataFrame) -> DataFrame:
     """Per machine: power energy drawn outside every order run of that machine."""
-    runs = current_orders(orders).where(F.col("actual_start").isNotNull() & F.col("actual_end").isNotNull()) \
+    runs = current_orders(orders.select("order_id", "updated_at", "machine_id", "actual_start", "actual_end")) \
+        .where(F.col("actual_start").isNotNull() & F.col("actual_end").isNotNull()) \
         .select("machine_id", F.col("actual_start").alias("run_start"), F.col("actual_end").alias("run_end"))
     power = known_machines(power_readings(readings, machines), machines).select(
         "machine_id", "reading_timestamp", F.col("value").cast("double").alias("kwh"))
