@@ -18,13 +18,13 @@ from plantlytics.sources import sinks
 def quarantine_split(spark: SparkSession, root: str, load_time=C.DEFAULT_LOAD_TIME,
                      out: str | None = None) -> DataFrame:
     """Write accepted readings and quarantined readings (with their reasons) as two
-    tables, and return every reading's verdict read back from both."""
+    tables, and return every reading's outcome read back from both."""
     t = open_tables(spark, root)
     base = out or new_run_dir(spark, "quarantine")
-    judged = C.quarantine_reasons(t.sensor_readings, t.machines, load_time)
-    sinks.write_table(judged.where(~F.col("is_quarantined")).drop("reasons", "is_quarantined"),
+    checked = C.quarantine_reasons(t.sensor_readings, t.machines, load_time)
+    sinks.write_table(checked.where(~F.col("is_quarantined")).drop("reasons", "is_quarantined"),
                       f"{base}/accepted")
-    sinks.write_table(judged.where(F.col("is_quarantined")).drop("is_quarantined"), f"{base}/quarantine")
+    sinks.write_table(checked.where(F.col("is_quarantined")).drop("is_quarantined"), f"{base}/quarantine")
     accepted = spark.read.parquet(f"{base}/accepted").select(
         "reading_id", "machine_id", F.array().cast("array<string>").alias("reasons"),
         F.lit(False).alias("is_quarantined"))

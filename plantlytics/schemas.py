@@ -1,6 +1,6 @@
 """Declared schemas of the twelve operational source tables.
 
-The operational DDL is the input contract: every reader (Parquet, CSV, JSON
+The operational DDL defines the inputs: every reader (Parquet, CSV, JSON
 lines, JDBC) applies these so a table has the same types whatever its format.
 """
 
