@@ -17,20 +17,15 @@ from plantlytics.sources import sinks
 
 def quarantine_split(spark: SparkSession, root: str, load_time=C.DEFAULT_LOAD_TIME,
                      out: str | None = None) -> DataFrame:
-    """Write accepted readings and quarantined readings (with their reasons) as two
-    tables, and return every reading's outcome read back from both."""
+    """Write every reading once, partitioned by outcome: ``is_quarantined=false``
+    holds the accepted readings and ``is_quarantined=true`` the quarantined ones
+    with their reasons.  Returns every reading's outcome read back from the table."""
     t = open_tables(spark, root)
-    base = out or new_run_dir(spark, "quarantine")
+    path = f"{out or new_run_dir(spark, 'quarantine')}/readings"
     checked = C.quarantine_reasons(t.sensor_readings, t.machines, load_time)
-    sinks.write_table(checked.where(~F.col("is_quarantined")).drop("reasons", "is_quarantined"),
-                      f"{base}/accepted")
-    sinks.write_table(checked.where(F.col("is_quarantined")).drop("is_quarantined"), f"{base}/quarantine")
-    accepted = spark.read.parquet(f"{base}/accepted").select(
-        "reading_id", "machine_id", F.array().cast("array<string>").alias("reasons"),
-        F.lit(False).alias("is_quarantined"))
-    held = spark.read.parquet(f"{base}/quarantine").select(
-        "reading_id", "machine_id", "reasons", F.lit(True).alias("is_quarantined"))
-    return accepted.unionByName(held)
+    sinks.write_table(checked, path, partition_by="is_quarantined")
+    return spark.read.parquet(path).select("reading_id", "machine_id", "reasons",
+                                           F.col("is_quarantined").cast("boolean").alias("is_quarantined"))
 
 
 def dedupe_latest(spark: SparkSession, root: str) -> DataFrame:
