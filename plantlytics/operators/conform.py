@@ -152,8 +152,10 @@ def measurements_mm(inspections: DataFrame, orders: DataFrame) -> DataFrame:
     insp = inspections.dropDuplicates(["inspection_id"]).select(
         "inspection_id", "order_id",
         F.when(unit == "mm", value).when(unit == "in", value * F.lit(INCHES_TO_MM)).alias("value_mm"))
-    products = broadcast_checked(current_orders(orders.select("order_id", "updated_at", "product_code"))
-                                 .select("order_id", "product_code"))
+    # Orders grow with the plant: a plain join, which adaptive execution turns into
+    # a broadcast only when the runtime size allows it.
+    products = current_orders(orders.select("order_id", "updated_at", "product_code")).select(
+        "order_id", "product_code")
     d = insp.join(products, "order_id", "left")
     means = d.where(F.col("product_code").isNotNull()).groupBy("product_code").agg(
         F.avg("value_mm").alias("product_mean_mm"))
