@@ -17,6 +17,7 @@ from plantlytics.functions.columns import month_label
 from plantlytics.jobs.common import Marts, materialize, open_tables
 from plantlytics.operators import audits as A
 from plantlytics.operators import warehouse as W
+from plantlytics.plans.medallion import for_each_table
 from plantlytics.session import new_run_dir
 from plantlytics.sources.sinks import VersionedTable, committed
 
@@ -121,40 +122,48 @@ def warehouse_build(spark: SparkSession, root: str, out: str | None = None) -> D
     base = out or new_run_dir(spark, "warehouse")
     m = Marts(spark, root)
     t = m.t
-    written: list[tuple[str, str]] = []
+    order: list[str] = []
 
-    def put(name: str, df: DataFrame, partition_by=None) -> DataFrame:
-        writer = df.write.mode("overwrite")
+    def put(name: str, build, partition_by=None) -> DataFrame:
+        writer = build().write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(partition_by)
         writer.parquet(f"{base}/{name}")
-        written.append((name, f"{base}/{name}"))
         return spark.read.parquet(f"{base}/{name}")
 
-    put("stg_products", W.stage_products(t.products))
-    put("stg_employees", W.stage_employees(t.employees))
-    put("stg_machines", W.stage_machines(t.machines))
-    put("stg_production_orders", W.stage_production_orders(t.production_orders))
-    products_hist = put("snp_products", W.product_history(t.products))
-    employees_hist = put("snp_employees", W.employee_history(t.employees))
-    dim_machine = put("dim_machine", W.dim_machine(t.machines))
-    marts = {
-        "dim_date": put("dim_date", W.dim_date(spark)),
-        "dim_time": put("dim_time", W.dim_time(spark)),
-        "dim_machine": dim_machine,
-        "dim_product": put("dim_product", W.dim_product(products_hist)),
-        "dim_employee": put("dim_employee", W.dim_employee(employees_hist)),
-        "fact_production": put("fact_production", W.fact_production(t.production_orders, dim_machine, products_hist)),
-        "fact_quality": put("fact_quality", W.fact_quality(t.quality_inspections, t.production_orders, dim_machine,
-                                                           products_hist, employees_hist)),
-        "fact_maintenance": put("fact_maintenance", W.fact_maintenance(t.maintenance_logs, t.material_movements,
-                                                                       t.machines, dim_machine, employees_hist)),
-        "fact_inventory": put("fact_inventory", W.fact_inventory(t.material_movements)),
-        "fact_sensor_readings": put("fact_sensor_readings",
-                                    W.sensor_fact_rows(t.sensor_readings, t.machines, dim_machine)
-                                    .withColumn("month", month_label("reading_timestamp")), "month"),
-    }
-    put("mart_tests", A.mart_tests(marts))
+    def wave(steps: dict) -> dict:
+        """Steps that do not depend on each other, written concurrently."""
+        order.extend(steps)
+        built = for_each_table(lambda name: put(name, *steps[name]), list(steps))
+        return dict(zip(steps, built))
+
+    first = wave({
+        "stg_products": (lambda: W.stage_products(t.products),),
+        "stg_employees": (lambda: W.stage_employees(t.employees),),
+        "stg_machines": (lambda: W.stage_machines(t.machines),),
+        "stg_production_orders": (lambda: W.stage_production_orders(t.production_orders),),
+        "snp_products": (lambda: W.product_history(t.products),),
+        "snp_employees": (lambda: W.employee_history(t.employees),),
+        "dim_machine": (lambda: W.dim_machine(t.machines),),
+        "dim_date": (lambda: W.dim_date(spark),),
+        "dim_time": (lambda: W.dim_time(spark),),
+        "fact_inventory": (lambda: W.fact_inventory(t.material_movements),),
+    })
+    products_hist, employees_hist, dim_machine = first["snp_products"], first["snp_employees"], first["dim_machine"]
+    second = wave({
+        "dim_product": (lambda: W.dim_product(products_hist),),
+        "dim_employee": (lambda: W.dim_employee(employees_hist),),
+        "fact_production": (lambda: W.fact_production(t.production_orders, dim_machine, products_hist),),
+        "fact_quality": (lambda: W.fact_quality(t.quality_inspections, t.production_orders, dim_machine,
+                                                products_hist, employees_hist),),
+        "fact_maintenance": (lambda: W.fact_maintenance(t.maintenance_logs, t.material_movements, t.machines,
+                                                        dim_machine, employees_hist),),
+        "fact_sensor_readings": (lambda: W.sensor_fact_rows(t.sensor_readings, t.machines, dim_machine)
+                                 .withColumn("month", month_label("reading_timestamp")), "month"),
+    })
+    marts = {name: df for name, df in {**first, **second}.items() if name.startswith(("dim_", "fact_"))}
+    wave({"mart_tests": (lambda: A.mart_tests(marts),)})
+    written = [(name, f"{base}/{name}") for name in order]
     counts = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count"))
               .select(F.lit(name).alias("table_name"), F.lit(path).alias("path"), "row_count")
               for name, path in written]
