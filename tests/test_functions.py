@@ -73,3 +73,29 @@ def test_latest_per_key_takes_greatest_order(spark):
     df = spark.createDataFrame(rows, "k string, o int, v string")
     got = {r.k: (r.o, r.v) for r in latest_per_key(df, "k", "o").collect()}
     assert got == {"a": (3, "y"), "b": (5, None), "c": (None, "n")}
+
+
+def test_for_each_table_keeps_order_and_raises():
+    import time as _time
+
+    import pytest
+
+    from plantlytics.plans.medallion import for_each_table
+
+    def slow_echo(name):
+        _time.sleep(0.05 if name == "a" else 0.0)
+        return name.upper()
+
+    assert for_each_table(slow_echo, ["a", "b", "c"]) == ["A", "B", "C"]
+    done = []
+
+    def fail_on_b(name):
+        done.append(name)
+        if name == "b":
+            raise ValueError("b failed")
+        return name
+
+    with pytest.raises(ValueError):
+        for_each_table(fail_on_b, ["a", "b", "c"])
+    assert sorted(done) == ["a", "b", "c"]
+    assert for_each_table(str.upper, ["x", "y"], threads=1) == ["X", "Y"]
