@@ -162,8 +162,10 @@ def order_yield(df: DataFrame) -> DataFrame:
 
 
 def production_fact_rows(orders: DataFrame, machine_dim: DataFrame, products_hist: DataFrame) -> DataFrame:
-    """Fact rows for the newest version of each order in ``orders``."""
-    cur = current_orders(orders)
+    """Fact rows for the newest version of each order in ``orders`` (only the
+    columns the fact uses are read)."""
+    cur = current_orders(orders.select("order_id", "updated_at", "actual_start", "machine_id", "product_code",
+                                       "planned_units", "actual_units", "good_units", "scrap_units"))
     mk = broadcast_checked(machine_dim.select("machine_id", "machine_key"))
     pk = broadcast_checked(current_keys(products_hist, "product_code", "product_key"))
     rows = order_yield(cur).join(mk, "machine_id", "left").join(pk, "product_code", "left")
