@@ -110,14 +110,27 @@ def in_range(ts, date_from=None, date_to=None) -> F.Column:
     return cond
 
 
-def production_summary(orders: DataFrame, date_from=None, date_to=None) -> DataFrame:
-    o = current_orders(orders).where(in_range("actual_start", date_from, date_to))
-    g = o.groupBy("machine_id", F.to_date("actual_start").alias("production_date")).agg(
+GRAINS = ("day", "week", "month", "quarter", "year")
+
+
+def production_summary(orders: DataFrame, date_from=None, date_to=None, by=("machine_id",),
+                       grain: str = "day") -> DataFrame:
+    """Unit totals, yield, scrap rate and order count per ``by`` columns (machine_id,
+    shift_code, product_code, ...) and period of actual_start; ``production_date``
+    is the first day of the period (weeks start on Monday)."""
+    if grain not in GRAINS:
+        raise ValueError(f"unknown grain {grain}")
+    by = list(by)
+    o = current_orders(orders.select(*dict.fromkeys(["order_id", "updated_at", "actual_start", "actual_units",
+                                                      "good_units", "scrap_units", *by])))
+    o = o.where(in_range("actual_start", date_from, date_to))
+    period = F.to_date(F.date_trunc(grain, "actual_start"))
+    g = o.groupBy(*by, period.alias("production_date")).agg(
         F.sum("actual_units").cast("bigint").alias("total_units"),
         F.sum("good_units").cast("bigint").alias("good_units"),
         F.sum("scrap_units").cast("bigint").alias("scrap_units"),
         F.count(F.lit(1)).alias("order_count"))
-    return g.select("machine_id", "production_date", "total_units", "good_units", "scrap_units",
+    return g.select(*by, "production_date", "total_units", "good_units", "scrap_units",
                     round_half_away(ratio("good_units", "total_units"), 4).alias("yield_rate"),
                     round_half_away(ratio("scrap_units", "total_units"), 4).alias("scrap_rate"),
                     "order_count")

@@ -26,3 +26,31 @@ def test_matches_reference_sql(spark, name, scale):
     job, sql = CASES[name]
     root = data_dir(scale)
     assert_same_rows(job(spark, root), sql, root)
+
+
+WEEKLY_BY_SHIFT_SQL = """
+WITH cur AS (SELECT * FROM production_orders
+             QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC) = 1),
+g AS (SELECT shift_code, CAST(date_trunc('week', actual_start) AS DATE) AS production_date,
+             CAST(sum(actual_units) AS BIGINT) AS total_units, CAST(sum(good_units) AS BIGINT) AS good_units,
+             CAST(sum(scrap_units) AS BIGINT) AS scrap_units, count(*) AS order_count
+      FROM cur WHERE actual_start >= TIMESTAMPTZ '2024-03-01 00:00:00+00'
+        AND actual_start < TIMESTAMPTZ '2024-09-01 00:00:00+00' GROUP BY 1, 2)
+SELECT shift_code, production_date, total_units, good_units, scrap_units,
+       sign(good_units / nullif(total_units, 0)) * floor(abs(good_units / nullif(total_units, 0)) * 10000 + 0.5)
+         / 10000 AS yield_rate,
+       sign(scrap_units / nullif(total_units, 0)) * floor(abs(scrap_units / nullif(total_units, 0)) * 10000 + 0.5)
+         / 10000 AS scrap_rate, order_count
+FROM g
+"""
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_production_summary_by_shift_and_week(spark, scale):
+    from plantlytics.jobs.common import open_tables
+    from plantlytics.operators.production import production_summary
+
+    root = data_dir(scale)
+    df = production_summary(open_tables(spark, root).production_orders, "2024-03-01 00:00:00",
+                            "2024-09-01 00:00:00", by=["shift_code"], grain="week")
+    assert_same_rows(df, WEEKLY_BY_SHIFT_SQL, root)
