@@ -17,17 +17,25 @@ CAPABLE_CPK = 1.33
 SIGMA_LIMIT = 3.0
 
 
-def defect_rates(inspections: DataFrame) -> DataFrame:
+def defect_rates(inspections: DataFrame, by=("machine_id",), grain: str = "month") -> DataFrame:
+    """Defect rate, PPM, first-pass yield and pass rate per ``by`` columns and period
+    of the inspection time.  Monthly periods are labelled 'yyyy-MM' in ``month``;
+    other grains (day, week, quarter, year) put the period's first day in ``period``."""
+    by = list(by)
     q = inspections.dropDuplicates(["inspection_id"]).where(
         (F.col("sample_size") != 0) & (F.col("inspection_type_code") != FIRST_ARTICLE))
-    g = q.groupBy("machine_id", month_label("inspection_timestamp").alias("month")).agg(
+    if grain == "month":
+        period, name = month_label("inspection_timestamp"), "month"
+    else:
+        period, name = F.date_format(F.date_trunc(grain, "inspection_timestamp"), "yyyy-MM-dd"), "period"
+    g = q.groupBy(*by, period.alias(name)).agg(
         F.count(F.lit(1)).alias("inspections"),
         F.sum("sample_size").cast("bigint").alias("units_sampled"),
         F.sum("defects_found").cast("bigint").alias("defects"),
         F.count_if(F.col("defects_found") == 0).alias("_clean"),
         F.count_if(F.col("pass_fail") == "P").alias("_passed"))
     rate = ratio("defects", "units_sampled")
-    return g.select("machine_id", "month", "inspections", "units_sampled", "defects", rate.alias("defect_rate"),
+    return g.select(*by, name, "inspections", "units_sampled", "defects", rate.alias("defect_rate"),
                     (rate * F.lit(PPM)).alias("ppm"), ratio("_clean", "inspections").alias("fpy"),
                     ratio("_passed", "inspections").alias("pass_rate"))
 

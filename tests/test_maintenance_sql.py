@@ -27,3 +27,27 @@ def test_matches_reference_sql(spark, name, scale):
     job, sql = CASES[name]
     root = data_dir(scale)
     assert_same_rows(job(spark, root), sql, root)
+
+
+WEEKLY_BY_TYPE_SQL = """
+WITH q AS (SELECT DISTINCT ON (inspection_id) * FROM quality_inspections),
+g AS (SELECT inspection_type_code, strftime(date_trunc('week', inspection_timestamp), '%Y-%m-%d') AS period,
+             count(*) AS inspections, CAST(sum(sample_size) AS BIGINT) AS units_sampled,
+             CAST(sum(defects_found) AS BIGINT) AS defects,
+             count(*) FILTER (WHERE defects_found = 0) AS clean, count(*) FILTER (WHERE pass_fail = 'P') AS passed
+      FROM q WHERE sample_size <> 0 AND inspection_type_code <> 'FIRST-ARTICLE' GROUP BY 1, 2)
+SELECT inspection_type_code, period, inspections, units_sampled, defects,
+       defects / nullif(units_sampled, 0) AS defect_rate, defects / nullif(units_sampled, 0) * 1000000 AS ppm,
+       clean / inspections AS fpy, passed / inspections AS pass_rate
+FROM g
+"""
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_defect_rates_by_type_and_week(spark, scale):
+    from plantlytics.jobs.common import open_tables
+    from plantlytics.operators.spc import defect_rates
+
+    root = data_dir(scale)
+    df = defect_rates(open_tables(spark, root).quality_inspections, by=["inspection_type_code"], grain="week")
+    assert_same_rows(df, WEEKLY_BY_TYPE_SQL, root)
