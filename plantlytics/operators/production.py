@@ -87,10 +87,17 @@ def oee_band(oee) -> F.Column:
             .when(oee < 0.85, F.lit("75_to_85")).when(oee.isNotNull(), F.lit("85_plus")))
 
 
-def oee_rollup(components: DataFrame, target: float = OEE_TARGET, by=("machine_id",)) -> DataFrame:
-    """OEE per ``by`` columns and month of the order's end, from summed components
-    (sums before ratios, so long orders weigh more than short ones)."""
-    g = components.groupBy(*by, F.date_format(F.to_date("actual_end"), "yyyy-MM").alias("month")).agg(
+def oee_rollup(components: DataFrame, target: float = OEE_TARGET, by=("machine_id",),
+               grain: str = "month") -> DataFrame:
+    """OEE per ``by`` columns and period of the order's end, from summed components
+    (sums before ratios, so long orders weigh more than short ones).  Monthly
+    periods are labelled 'yyyy-MM' in ``month``; other grains put the period's
+    first day in ``period``."""
+    if grain == "month":
+        period, name = F.date_format(F.to_date("actual_end"), "yyyy-MM"), "month"
+    else:
+        period, name = F.date_format(F.date_trunc(grain, "actual_end"), "yyyy-MM-dd"), "period"
+    g = components.groupBy(*by, period.alias(name)).agg(
         F.count(F.lit(1)).alias("order_count"),
         ratio(F.sum(F.col("planned_min") - F.col("downtime_min")), F.sum("planned_min")).alias("availability"),
         ratio(F.sum("std_min"), F.sum("run_min")).alias("performance"),

@@ -54,3 +54,20 @@ def test_production_summary_by_shift_and_week(spark, scale):
     df = production_summary(open_tables(spark, root).production_orders, "2024-03-01 00:00:00",
                             "2024-09-01 00:00:00", by=["shift_code"], grain="week")
     assert_same_rows(df, WEEKLY_BY_SHIFT_SQL, root)
+
+
+WEEKLY_OEE_BY_SHIFT_SQL = S.OEE_BY_SHIFT_SQL.replace(
+    "SELECT machine_id, shift_code, strftime(CAST(actual_end AS DATE), '%Y-%m') AS month,",
+    "SELECT shift_code, strftime(date_trunc('week', actual_end), '%Y-%m-%d') AS period,").replace(
+    "GROUP BY 1, 2, 3", "GROUP BY 1, 2")
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_oee_rollup_by_shift_and_week(spark, scale):
+    from plantlytics.jobs.common import open_tables
+    from plantlytics.operators import production as P
+
+    root = data_dir(scale)
+    t = open_tables(spark, root)
+    comps = P.order_components(t.production_orders, t.downtime_events, t.products)
+    assert_same_rows(P.oee_rollup(comps, by=["shift_code"], grain="week"), WEEKLY_OEE_BY_SHIFT_SQL, root)
