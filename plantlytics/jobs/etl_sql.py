@@ -91,3 +91,20 @@ FROM sensor_readings GROUP BY 1
 """
 
 FILE_EXPORT_ROUND_TRIP_SQL = "SELECT * FROM production_orders"
+
+WORKING_CALENDAR_SQL = """
+WITH d AS (SELECT CAST(day AS DATE) AS full_date
+           FROM (SELECT min(planned_start) AS lo, max(planned_start) AS hi FROM production_orders),
+                generate_series(CAST(lo AS DATE), CAST(hi AS DATE), INTERVAL 1 DAY) t(day))
+SELECT CAST(strftime(full_date, '%Y%m%d') AS INTEGER) AS date_key, full_date,
+       CAST(isodow(full_date) AS INTEGER) AS day_of_week, dayname(full_date) AS day_name,
+       CAST(dayofmonth(full_date) AS INTEGER) AS day_of_month, CAST(dayofyear(full_date) AS INTEGER) AS day_of_year,
+       CAST(weekofyear(full_date) AS INTEGER) AS week_of_year, CAST(month(full_date) AS INTEGER) AS month_number,
+       monthname(full_date) AS month_name, strftime(full_date, '%b') AS month_name_short,
+       CAST(quarter(full_date) AS INTEGER) AS quarter, CAST(year(full_date) AS INTEGER) AS year,
+       CAST(floor((full_date - make_date(year(full_date), 1, 1)) / 7) + 1 AS INTEGER) AS fiscal_week,
+       CAST(quarter(full_date) AS INTEGER) AS fiscal_quarter, CAST(year(full_date) AS INTEGER) AS fiscal_year,
+       isodow(full_date) >= 6 AS is_weekend, false AS is_holiday, isodow(full_date) < 6 AS is_working_day,
+       CASE WHEN isodow(full_date) < 6 THEN 3 ELSE 0 END AS shift_count_per_day
+FROM d
+"""

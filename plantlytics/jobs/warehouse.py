@@ -168,3 +168,13 @@ def warehouse_build(spark: SparkSession, root: str, out: str | None = None) -> D
               .select(F.lit(name).alias("table_name"), F.lit(path).alias("path"), "row_count")
               for name, path in written]
     return reduce(lambda a, b: a.unionByName(b), counts)
+
+
+def working_calendar(spark: SparkSession, root: str, holidays: DataFrame | None = None) -> DataFrame:
+    """The working calendar for every day from the first to the last planned order
+    start (one small aggregate over the orders), with holiday flags when a holiday
+    table is given."""
+    span = open_tables(spark, root).production_orders.agg(
+        F.to_date(F.min("planned_start")).alias("lo"), F.to_date(F.max("planned_start")).alias("hi"))
+    days = span.select(F.explode(F.sequence("lo", "hi")).alias("full_date"))
+    return W.working_calendar(days, holidays)

@@ -251,3 +251,42 @@ def fact_inventory(movements: DataFrame) -> DataFrame:
     return mv.select("movement_id", date_key("movement_date").alias("date_key"), "part_code",
                      F.lit(-1).cast("int").alias("supplier_key"), map_movement_type().alias("movement_type"),
                      F.col("qty").alias("quantity"))
+
+
+# Shifts scheduled on a working day; non-working days have none.
+SHIFTS_PER_WORKING_DAY = 3
+
+
+def working_calendar(dates: DataFrame, holidays: DataFrame | None = None, fiscal_start_month: int = 1,
+                     shifts_per_day: int = SHIFTS_PER_WORKING_DAY) -> DataFrame:
+    """Calendar rows for the dates in ``dates`` (column ``full_date``): names, ISO
+    week, fiscal fields, weekend, holiday and working-day flags and scheduled
+    shifts.  ``holidays`` (column ``holiday_date``) is a small table, broadcast
+    after a size check.  A fiscal year starting in ``fiscal_start_month`` is named
+    by the calendar year in which it ends."""
+    d = F.col("full_date")
+    iso_dow = F.weekday(d) + 1
+    shifted = F.add_months(d, 12 - fiscal_start_month + 1) if fiscal_start_month > 1 else d
+    fiscal_year = F.year(shifted)
+    fiscal_start = F.make_date(fiscal_year - (1 if fiscal_start_month > 1 else 0), F.lit(fiscal_start_month), F.lit(1))
+    out = dates.select(d).distinct()
+    if holidays is not None:
+        days_off = broadcast_checked(holidays.select(F.col("holiday_date").alias("full_date")).distinct()
+                                     .withColumn("_holiday", F.lit(True)))
+        out = out.join(days_off, "full_date", "left")
+    else:
+        out = out.withColumn("_holiday", F.lit(False))
+    weekend = iso_dow >= 6
+    holiday = F.coalesce(F.col("_holiday"), F.lit(False))
+    working = ~weekend & ~holiday
+    return out.select(
+        date_key(d).alias("date_key"), d, iso_dow.alias("day_of_week"), F.date_format(d, "EEEE").alias("day_name"),
+        F.dayofmonth(d).alias("day_of_month"), F.dayofyear(d).alias("day_of_year"),
+        F.weekofyear(d).alias("week_of_year"), F.month(d).alias("month_number"),
+        F.date_format(d, "MMMM").alias("month_name"), F.date_format(d, "MMM").alias("month_name_short"),
+        F.quarter(d).alias("quarter"), F.year(d).alias("year"),
+        (F.floor(F.datediff(d, fiscal_start) / 7) + 1).cast("int").alias("fiscal_week"),
+        (F.floor(F.pmod(F.month(d) - F.lit(fiscal_start_month), F.lit(12)) / 3) + 1).cast("int").alias("fiscal_quarter"),
+        fiscal_year.alias("fiscal_year"), weekend.alias("is_weekend"), holiday.alias("is_holiday"),
+        working.alias("is_working_day"),
+        F.when(working, F.lit(shifts_per_day)).otherwise(F.lit(0)).alias("shift_count_per_day"))
