@@ -97,20 +97,24 @@ def maintenance_event_facts(logs: DataFrame, movements: DataFrame, schedules: Da
                     compliance.alias("pm_compliance")))
 
 
-def maintenance_summary(logs: DataFrame, machines: DataFrame, date_from=None, date_to=None) -> DataFrame:
+def maintenance_summary(logs: DataFrame, machines: DataFrame, date_from=None, date_to=None,
+                        by=("machine_id",)) -> DataFrame:
+    """Per ``by`` columns (machine_id by default; technician_id, event_type, ...):
+    work orders, downtime hours, planned share and the most frequent failure code."""
+    by = list(by)
     wo = known_machines(work_orders(logs, machines), machines).where(in_range("downtime_start", date_from, date_to))
     minutes = F.col("downtime_minutes").cast("double")
-    g = wo.groupBy("machine_id").agg(
+    g = wo.groupBy(*by).agg(
         F.count(F.lit(1)).alias("work_orders"),
         F.sum(minutes).alias("_all_min"),
         F.sum(F.when(F.col("event_type") == PLANNED, minutes)).alias("_planned_min"))
-    # Most frequent failure code per machine (ties to the lowest code): count per
-    # (machine, code), then a partial min over (-count, code).
-    codes = (wo.where(F.col("failure_code").isNotNull()).groupBy("machine_id", "failure_code")
+    # Most frequent failure code per group (ties to the lowest code): count per
+    # (group, code), then a partial min over (-count, code).
+    codes = (wo.where(F.col("failure_code").isNotNull()).groupBy(*by, "failure_code")
              .agg(F.count(F.lit(1)).alias("_n"))
-             .groupBy("machine_id").agg(F.min(F.struct((-F.col("_n")).alias("neg"), "failure_code")).alias("_top")))
-    return (g.join(codes, "machine_id", "left")
-            .select("machine_id", "work_orders",
+             .groupBy(*by).agg(F.min(F.struct((-F.col("_n")).alias("neg"), "failure_code")).alias("_top")))
+    return (g.join(codes, [g[c].eqNullSafe(codes[c]) for c in by], "left")
+            .select(*[g[c] for c in by], "work_orders",
                     (F.coalesce("_all_min", F.lit(0.0)) / F.lit(60.0)).alias("downtime_hours"),
                     ratio(F.coalesce("_planned_min", F.lit(0.0)), F.when(F.col("_all_min") != 0, F.col("_all_min")))
                     .alias("planned_share"),

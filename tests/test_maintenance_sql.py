@@ -51,3 +51,29 @@ def test_defect_rates_by_type_and_week(spark, scale):
     root = data_dir(scale)
     df = defect_rates(open_tables(spark, root).quality_inspections, by=["inspection_type_code"], grain="week")
     assert_same_rows(df, WEEKLY_BY_TYPE_SQL, root)
+
+
+BY_TECHNICIAN_SQL = f"""
+WITH {S.WORK_ORDERS},
+k AS (SELECT * FROM wo WHERE machine_id IN (SELECT machine_id FROM machines)),
+g AS (SELECT technician_id, count(*) AS work_orders, sum(CAST(downtime_minutes AS DOUBLE)) AS all_min,
+             sum(CAST(downtime_minutes AS DOUBLE)) FILTER (WHERE event_type = 'Planned') AS planned_min
+      FROM k GROUP BY 1),
+c AS (SELECT technician_id, failure_code, count(*) AS n FROM k WHERE failure_code IS NOT NULL GROUP BY 1, 2
+      QUALIFY row_number() OVER (PARTITION BY technician_id ORDER BY n DESC, failure_code) = 1)
+SELECT g.technician_id, work_orders, coalesce(all_min, 0) / 60.0 AS downtime_hours,
+       coalesce(planned_min, 0) / nullif(all_min, 0) AS planned_share, c.failure_code AS top_failure_code,
+       coalesce(c.n, 0) AS top_failure_count
+FROM g LEFT JOIN c ON g.technician_id IS NOT DISTINCT FROM c.technician_id
+"""
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_maintenance_summary_by_technician(spark, scale):
+    from plantlytics.jobs.common import open_tables
+    from plantlytics.operators.maintenance import maintenance_summary
+
+    root = data_dir(scale)
+    t = open_tables(spark, root)
+    df = maintenance_summary(t.maintenance_logs, t.machines, by=["technician_id"])
+    assert_same_rows(df, BY_TECHNICIAN_SQL, root)
