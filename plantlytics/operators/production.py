@@ -143,15 +143,18 @@ def production_summary(orders: DataFrame, date_from=None, date_to=None, by=("mac
                     "order_count")
 
 
-def throughput_cycle_time(components: DataFrame) -> DataFrame:
-    g = components.groupBy("machine_id").agg(
+def throughput_cycle_time(components: DataFrame, by=("machine_id",)) -> DataFrame:
+    """Throughput per run hour, plan attainment and actual against standard cycle
+    time per ``by`` columns (machine_id by default; product_code, shift_code, ...)."""
+    by = list(by)
+    g = components.groupBy(*by).agg(
         F.sum("run_min").alias("_run"), F.sum("actual_units").alias("_made"),
         F.sum("good_units").alias("_good"), F.sum("planned_units").alias("_planned"),
         F.sum(F.col("actual_units") * F.col("cycle_sec")).alias("_std_sec"))
     run_hours = F.col("_run") / F.lit(60.0)
     actual_cycle = ratio(F.col("_run") * F.lit(60.0), "_made")
     standard_cycle = ratio("_std_sec", "_made")
-    return (g.select("machine_id", run_hours.alias("run_hours"),
+    return (g.select(*by, run_hours.alias("run_hours"),
                      ratio("_made", run_hours).alias("gross_throughput_per_hr"),
                      ratio("_good", run_hours).alias("good_throughput_per_hr"),
                      ratio("_made", "_planned").alias("plan_attainment"),

@@ -71,3 +71,19 @@ def test_oee_rollup_by_shift_and_week(spark, scale):
     t = open_tables(spark, root)
     comps = P.order_components(t.production_orders, t.downtime_events, t.products)
     assert_same_rows(P.oee_rollup(comps, by=["shift_code"], grain="week"), WEEKLY_OEE_BY_SHIFT_SQL, root)
+
+
+THROUGHPUT_BY_PRODUCT_SQL = S.THROUGHPUT_CYCLE_TIME_SQL.replace(
+    "SELECT machine_id, sum(run_min)", "SELECT product_code, sum(run_min)").replace(
+    "SELECT machine_id, run / 60.0", "SELECT product_code, run / 60.0")
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_throughput_by_product(spark, scale):
+    from plantlytics.jobs.common import open_tables
+    from plantlytics.operators import production as P
+
+    root = data_dir(scale)
+    t = open_tables(spark, root)
+    comps = P.order_components(t.production_orders, t.downtime_events, t.products)
+    assert_same_rows(P.throughput_cycle_time(comps, by=["product_code"]), THROUGHPUT_BY_PRODUCT_SQL, root)
