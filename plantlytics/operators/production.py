@@ -164,17 +164,20 @@ def throughput_cycle_time(components: DataFrame, by=("machine_id",)) -> DataFram
 
 
 def production_efficiency(orders: DataFrame, products: DataFrame, machines: DataFrame,
-                          planned_min: float = PLANNED_MINUTES) -> DataFrame:
+                          planned_min: float = PLANNED_MINUTES, by=("machine_id",)) -> DataFrame:
+    """Output against plan, on-time share, labor efficiency, capacity utilization and
+    scrap cost of completed orders per ``by`` columns (machine_id by default)."""
+    by = list(by)
     p = broadcast_checked(latest_versions(products, "product_code").select(
         "product_code", F.col("standard_cycle_time_sec").cast("double").alias("cycle_sec"),
         F.col("standard_material_cost").cast("double").alias("material_cost")))
     m = broadcast_checked(machines.select("machine_id", F.col("rated_capacity_per_hour").cast("double").alias("rate")))
-    keep = ["machine_id", "product_code", "planned_start", "planned_units", "actual_units", "good_units",
-            "scrap_units"]
+    keep = dict.fromkeys(["machine_id", "product_code", "planned_start", "planned_units", "actual_units",
+                          "good_units", "scrap_units", *by])
     d = completed(orders, keep).join(p, "product_code", "left").join(m, "machine_id", "left")
     elapsed_sec = seconds_between("actual_end", "actual_start")
     on_time = F.col("actual_end") <= F.col("planned_start") + F.expr(f"INTERVAL {int(planned_min)} MINUTES")
-    g = d.groupBy("machine_id").agg(
+    g = d.groupBy(*by).agg(
         F.count(F.lit(1)).alias("order_count"),
         F.sum("good_units").alias("_good"), F.sum("planned_units").alias("_planned"),
         F.count_if(on_time).alias("_on_time"),
@@ -183,7 +186,7 @@ def production_efficiency(orders: DataFrame, products: DataFrame, machines: Data
         F.sum("actual_units").alias("_made"),
         F.sum(F.col("rate") * elapsed_sec / F.lit(3600.0)).alias("_capacity"),
         F.sum(F.col("scrap_units") * F.col("material_cost")).alias("scrap_cost"))
-    return g.select("machine_id", "order_count", ratio("_good", "_planned").alias("good_to_plan"),
+    return g.select(*by, "order_count", ratio("_good", "_planned").alias("good_to_plan"),
                     ratio("_on_time", "order_count").alias("on_time_share"),
                     ratio("_std_sec", "_elapsed_sec").alias("labor_efficiency"),
                     ratio("_made", "_capacity").alias("capacity_utilization"), "scrap_cost")

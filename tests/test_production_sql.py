@@ -87,3 +87,19 @@ def test_throughput_by_product(spark, scale):
     t = open_tables(spark, root)
     comps = P.order_components(t.production_orders, t.downtime_events, t.products)
     assert_same_rows(P.throughput_cycle_time(comps, by=["product_code"]), THROUGHPUT_BY_PRODUCT_SQL, root)
+
+
+EFFICIENCY_BY_SHIFT_SQL = S.PRODUCTION_EFFICIENCY_SQL.replace(
+    "  SELECT machine_id, count(*) AS order_count", "  SELECT shift_code, count(*) AS order_count").replace(
+    "SELECT machine_id, order_count,", "SELECT shift_code, order_count,")
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_production_efficiency_by_shift(spark, scale):
+    from plantlytics.jobs.common import open_tables
+    from plantlytics.operators import production as P
+
+    root = data_dir(scale)
+    t = open_tables(spark, root)
+    df = P.production_efficiency(t.production_orders, t.products, t.machines, by=["shift_code"])
+    assert_same_rows(df, EFFICIENCY_BY_SHIFT_SQL, root)
