@@ -56,15 +56,14 @@ def with_fingerprint(docs: DataFrame, text: str = "text", shingle: int = SHINGLE
 
 def _linked(fingerprints: DataFrame) -> DataFrame:
     """Pairs (a, b) that connect all distinct fingerprints within MAX_DISTANCE bits of each other."""
-    half = F.explode(F.expr("transform(sequence(0, 63), i -> named_struct('bit', i, 'rest', "
-                            "(case when i < 32 then a & 4294967295L else shiftrightunsigned(a, 32) end)"
-                            " & ~shiftleft(1L, i % 32)))"))
+    half = F.expr("""explode(transform(sequence(0, 63), i -> shiftleft(cast(i as bigint), 32) |
+        (case when i < 32 then a & 4294967295L else shiftrightunsigned(a, 32) end) & ~shiftleft(1L, i % 32)))""")
     index = fingerprints.select("a", half.alias("key"))
     shared = stored(index.groupBy("key").agg(F.count("*").alias("n"), F.min("a").alias("low"), F.max("a").alias("high"))
                     .where("n > 1"), "simhash-keys")
     pairs = shared.where(f"n = 2 and bit_count(low ^ high) <= {MAX_DISTANCE}").select(
         F.col("low").alias("a"), F.col("high").alias("b"))
-    crowded = stored(index.join(shared.where("n > 2").select("key"), "key", "left_semi").select("a").distinct(),
+    crowded = stored(index.join(shared.where("n > 2").select("key").hint("merge"), "key", "left_semi").select("a").distinct(),
                      "simhash-crowded")
     near = crowded.select("a", F.explode(F.expr(
         "concat(array(a), transform(sequence(0, 63), i -> a ^ shiftleft(1L, i)))")).alias("value"))
