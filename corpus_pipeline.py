@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantlytics.llm import decontamination, quality_rules, simhash, tokenization
+from plantlytics.llm import decontamination, quality_rules, repeated_text, simhash, tokenization
 from plantlytics.llm.common import stored, table
 
 
@@ -25,6 +25,13 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
     return simhash.without_near_duplicates(docs)
 
 
+def repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Cut long passages that occur in several places; a character that a cut splits goes too."""
+    found = repeated_text.without_repeats(docs)
+    readable = F.when(F.col("row.text").isNotNull(), repeated_text.as_text("kept"))
+    return _with_text(found.withColumn("clean_text", readable), docs.columns, "clean_text")
+
+
 def benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages of the benchmark out of the documents."""
     found = decontamination.find_contamination(docs, table(spark, folder, "benchmark"))
@@ -42,6 +49,7 @@ def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 STAGES = [
     ("quality rules", quality),
     ("near duplicates", near_duplicates),
+    ("repeated passages", repeated_passages),
     ("benchmark decontamination", benchmarks),
     ("tokenization", tokens),
 ]
