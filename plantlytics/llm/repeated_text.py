@@ -23,7 +23,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantlytics.llm.common import stored, table, text_slices
@@ -220,10 +220,14 @@ def without_repeats(docs: DataFrame, text: str = "text", pieces_per_task: int =
         _cut, f"row {keyed.schema['row'].dataType.simpleString()}, kept binary, n_removed long, n_spans long")
 
 
-@F.pandas_udf("string")
-def as_text(kept: pd.Series) -> pd.Series:
-    """Bytes as text, without characters of which only a part is left."""
-    return kept.map(lambda b: None if b is None else bytes(b).decode("utf-8", "ignore"))
+def as_text(kept: str) -> Column:
+    """A column of bytes as text, without characters of which only a part is left."""
+
+    @F.pandas_udf("string")
+    def decoded(values: pd.Series) -> pd.Series:
+        return values.map(lambda b: None if b is None else bytes(b).decode("utf-8", "ignore"))
+
+    return decoded(kept)
 
 
 def repeats_report(spark: SparkSession, folder: str) -> DataFrame:
