@@ -11,9 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from plantlytics.session import new_run_dir
 
 BATCH_BYTES = 4_000_000
+#: Texts are long, so fewer rows than Spark's 10,000 go to Python at once.
+BATCH_ROWS = 1000
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

@@ -22,6 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -107,9 +108,14 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.array(piece)], names=["k1", "k2", "start", "n", "suffix", "piece"])
 
 
-def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _with_text(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """The batches with the text taken out of their rows, so that it is shuffled once only."""
+    return text_slices(b.append_column("text", pc.struct_field(b.column("row"), [column])) for b in batches)
+
+
+def _fetch(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
     """The bytes of the pieces that are to be compared, of one row of each text."""
-    for part in text_slices(batches):
+    for part in _with_text(batches, column):
         rows = []
         for k1, k2, text, wanted in zip(*(part.column(c).to_pylist() for c in ("k1", "k2", "text", "wanted"))):
             raw = text.encode()
@@ -158,8 +164,8 @@ def _expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(x) for x in (k1, k2, start, hashes)], names=["k1", "k2", "from", "string"])
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in text_slices(batches):
+def _cut(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    for part in _with_text(batches, column):
         kept, removed, runs = [], [], []
         for text, copies, spans in zip(*(part.column(c).to_pylist() for c in ("text", "copies", "spans"))):
             raw = (text or "").encode()
@@ -186,10 +192,10 @@ def without_repeats(docs: DataFrame, text: str = "text", pieces_per_task: int =
     equal texts of 200 bytes or more, repeated rows too, lose all of them.
     """
     value = F.coalesce(F.col(text), F.lit(""))
-    keyed = docs.select(F.struct("*").alias("row"), value.alias("text"), F.xxhash64(value).alias("k1"),
+    keyed = docs.select(F.struct("*").alias("row"), F.xxhash64(value).alias("k1"),
                         F.hash(value).alias("k2"), F.xxhash64(*docs.columns).alias("tag"))
     texts = stored(keyed.groupBy("k1", "k2").agg(F.count("*").alias("copies"), F.min("tag").alias("one")), "texts")
-    index = stored(keyed.select("k1", "k2", "text").mapInArrow(
+    index = stored(keyed.select("k1", "k2", F.col(f"row.{text}").alias("text")).mapInArrow(
         _index, "k1 long, k2 int, start long, n int, suffix long, piece long"), "suffixes").withColumn(
         "at", F.xxhash64("k1", "k2", "start"))
 
@@ -208,7 +214,8 @@ def without_repeats(docs: DataFrame, text: str = "text", pieces_per_task: int =
         "k1", "k2", F.col("start").alias("from"), (F.col("start") + F.col("n") + LENGTH - 1).alias("to")), "whole-pieces")
 
     # both joins deal the texts by the same keys, so Spark shuffles them once; "tag ^ one" keeps it so
-    fetched = keyed.join(wanted.hint("merge"), ["k1", "k2"]).where("tag ^ one = 0").mapInArrow(_fetch, _FETCHED_DDL)
+    fetched = keyed.join(wanted.hint("merge"), ["k1", "k2"]).where("tag ^ one = 0").mapInArrow(
+        lambda batches: _fetch(batches, text), _FETCHED_DDL)
     ends = fetched.where("not crowded").repartition("suffix").mapInArrow(_compare, "k1 long, k2 int, from long, to long")
     single = fetched.where("crowded").mapInArrow(_expand, "k1 long, k2 int, from long, string long")
     twice = single.groupBy("string").agg(F.count("*").alias("times")).where("times > 1").select("string")
@@ -217,7 +224,7 @@ def without_repeats(docs: DataFrame, text: str = "text", pieces_per_task: int =
     marks = texts.where("copies > 1").select("k1", "k2", "copies").join(spans, ["k1", "k2"], "full").withColumn(
         "copies", F.coalesce("copies", F.lit(1)))
     return keyed.join(marks.hint("merge"), ["k1", "k2"], "left").withColumn("copies", F.coalesce("copies", F.lit(1))).mapInArrow(
-        _cut, f"row {keyed.schema['row'].dataType.simpleString()}, kept binary, n_removed long, n_spans long")
+        lambda batches: _cut(batches, text), f"row {keyed.schema['row'].dataType.simpleString()}, kept binary, n_removed long, n_spans long")
 
 
 def as_text(kept: str) -> Column:
