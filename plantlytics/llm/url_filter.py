@@ -49,7 +49,7 @@ def _parts(url: str) -> tuple[Column, Column]:
 
 def _matching_rule(rules: tuple[Rule, ...]) -> Column:
     """The longest rule that fits, as a struct of its pattern and verdict, or null."""
-    found = F.lit(None)
+    found = F.lit(None).cast("struct<pattern: string, verdict: string>")
     for rule in sorted(rules, key=lambda r: len(r.pattern)):
         site, _, start = rule.pattern.partition("/")
         fits = ((F.col("host") == site) | F.endswith("host", F.lit("." + site))) & F.startswith("path", F.lit("/" + start))
