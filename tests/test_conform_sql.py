@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows
-from conftest import data_dir
+from table_folders import data_dir
 from plantlytics.jobs import conform as J
 from plantlytics.jobs import conform_sql as S
 

@@ -3,7 +3,7 @@
 import pytest
 
 from compare import assert_same_rows
-from conftest import data_dir
+from table_folders import data_dir
 from plantlytics.jobs import etl, io, warehouse
 from plantlytics.jobs import etl_sql as S
 

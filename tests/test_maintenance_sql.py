@@ -3,7 +3,7 @@
 import pytest
 
 from compare import assert_same_rows
-from conftest import data_dir
+from table_folders import data_dir
 from plantlytics.jobs import maintenance as J
 from plantlytics.jobs import maintenance_sql as S
 

@@ -4,7 +4,7 @@ from the checkpoint neither loses nor repeats rows."""
 import pytest
 
 from compare import assert_same_rows
-from conftest import data_dir
+from table_folders import data_dir
 from plantlytics.jobs import conform, streaming, warehouse
 from plantlytics.jobs import streaming_sql as S
 

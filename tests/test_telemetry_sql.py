@@ -6,7 +6,7 @@ import datetime as dt
 import pytest
 
 from compare import assert_same_rows
-from conftest import data_dir
+from table_folders import data_dir
 from plantlytics.jobs import telemetry as J
 from plantlytics.jobs import telemetry_sql as S
 from plantlytics.operators import telemetry as T
