@@ -80,7 +80,8 @@ def retention_archive(spark: SparkSession, root: str, as_of=AS_OF, keep_days: in
     for destination in ("archive", "active"):
         sinks.write_table(tagged.where(F.col("destination") == destination).drop("destination"),
                           f"{base}/{destination}", partition_by="month")
-    written = [spark.read.parquet(f"{base}/{d}").groupBy("month").agg(F.count(F.lit(1)).alias("row_count"))
+    schema = tagged.drop("destination").schema
+    written = [spark.read.schema(schema).parquet(f"{base}/{d}").groupBy("month").agg(F.count(F.lit(1)).alias("row_count"))
                .withColumn("destination", F.lit(d)) for d in ("archive", "active")]
     return reduce(DataFrame.unionByName, written).select("month", "destination", "row_count")
 

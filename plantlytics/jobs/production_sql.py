@@ -78,7 +78,7 @@ g AS (
   SELECT machine_id, CAST(actual_start AS DATE) AS production_date, CAST(sum(actual_units) AS BIGINT) AS total_units,
          CAST(sum(good_units) AS BIGINT) AS good_units, CAST(sum(scrap_units) AS BIGINT) AS scrap_units,
          count(*) AS order_count
-  FROM cur WHERE actual_start IS NOT NULL GROUP BY 1, 2)
+  FROM cur GROUP BY 1, 2)
 SELECT machine_id, production_date, total_units, good_units, scrap_units,
        {_r4('good_units / nullif(total_units, 0)')} AS yield_rate,
        {_r4('scrap_units / nullif(total_units, 0)')} AS scrap_rate, order_count
@@ -163,11 +163,11 @@ FROM flag GROUP BY 1
 DASHBOARD_SUMMARY_SQL = f"""
 WITH {CURRENT_ORDERS},
 o AS (SELECT CAST(sum(actual_units) AS BIGINT) AS total_units, CAST(sum(good_units) AS BIGINT) AS good_units
-      FROM cur WHERE actual_start IS NOT NULL),
+      FROM cur),
 e AS (SELECT sum(CAST(downtime_minutes AS DOUBLE)) / 60.0 AS downtime_hours
       FROM (SELECT DISTINCT ON (event_id) * FROM downtime_events)),
 w AS (SELECT count(*) AS maintenance_work_orders
-      FROM (SELECT DISTINCT ON (work_order_id) * FROM maintenance_logs) WHERE downtime_start IS NOT NULL),
+      FROM (SELECT DISTINCT ON (work_order_id) * FROM maintenance_logs)),
 q AS (SELECT count(*) AS inspections, sum(defects_found) AS defects, sum(sample_size) AS sampled
       FROM (SELECT DISTINCT ON (inspection_id) * FROM quality_inspections))
 SELECT total_units, good_units, good_units / nullif(total_units, 0) AS yield, downtime_hours, maintenance_work_orders,

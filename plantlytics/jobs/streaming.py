@@ -38,14 +38,17 @@ def stream_ingest(spark: SparkSession, root: str, source: str = P.DEFAULT_SOURCE
     return spark.read.parquet(path)
 
 
-def _deduped(spark: SparkSession, root: str, base: str, delay: str) -> str:
-    t = open_tables(spark, root)
-    return _append(P.dedupe(table_stream(spark, root, "sensor_readings"), t.machines, delay), base, "telemetry_deduped")
+def _deduped(spark: SparkSession, root: str, base: str) -> str:
+    path = f"{base}/telemetry_deduped"
+    sink = P.NewReadings(path, open_tables(spark, root).machines)
+    run_available_now(table_stream(spark, root, "sensor_readings").writeStream.foreachBatch(sink)
+                      .option("checkpointLocation", f"{base}/_checkpoints/telemetry_deduped")
+                      .trigger(availableNow=True).start())
+    return path
 
 
-def stream_dedupe(spark: SparkSession, root: str, delay: str = P.DEDUPE_DELAY, out: str | None = None) -> DataFrame:
-    base = out or new_run_dir(spark, "stream_dedupe")
-    path = _deduped(spark, root, base, delay)
+def stream_dedupe(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    path = _deduped(spark, root, out or new_run_dir(spark, "stream_dedupe"))
     return spark.read.parquet(path).select("machine_id", "sensor_type", "reading_timestamp", "reading_id", "value",
                                            "is_anomaly_flagged")
 
@@ -68,7 +71,7 @@ def stream_uptime_sessions(spark: SparkSession, root: str, gap_minutes: float =
     """Sessions over the de-duplicated telemetry stream (a second hop reading the
     first hop's sink as a stream)."""
     base = out or new_run_dir(spark, "stream_uptime_sessions")
-    deduped = _deduped(spark, root, base, P.DEDUPE_DELAY)
+    deduped = _deduped(spark, root, base)
     silver = spark.readStream.schema(spark.read.parquet(deduped).schema).parquet(deduped)
     sessions = _merge(spark, P.uptime_sessions(silver, gap_minutes, delay), base, "uptime_sessions",
                       P.replace_all, mode="complete")
@@ -77,7 +80,7 @@ def stream_uptime_sessions(spark: SparkSession, root: str, gap_minutes: float =
 
 def stream_breach_alerts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     base = out or new_run_dir(spark, "stream_breach_alerts")
-    deduped = _deduped(spark, root, base, P.DEDUPE_DELAY)
+    deduped = _deduped(spark, root, base)
     silver = spark.readStream.schema(spark.read.parquet(deduped).schema).parquet(deduped)
     path = _append(P.breach_alerts(silver), base, "breach_alerts")
     return spark.read.parquet(path)
@@ -97,4 +100,5 @@ def stream_order_upsert(spark: SparkSession, root: str, out: str | None = None)
     run_available_now(table_stream(spark, root, "production_orders").writeStream.foreachBatch(sink)
                       .option("checkpointLocation", f"{base}/_checkpoints/fact_production")
                       .trigger(availableNow=True).start())
+    dim_machine.unpersist(), products.unpersist()
     return sink.table.read()

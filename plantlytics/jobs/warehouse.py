@@ -19,7 +19,7 @@ from plantlytics.operators import audits as A
 from plantlytics.operators import warehouse as W
 from plantlytics.plans.medallion import for_each_table
 from plantlytics.session import new_run_dir
-from plantlytics.sources.sinks import VersionedTable, committed
+from plantlytics.sources.sinks import VersionedTable, path_exists, write_partitioned
 
 
 def _commit_if_changed(table: VersionedTable, before: DataFrame | None, after: DataFrame) -> DataFrame:
@@ -69,14 +69,32 @@ def fact_production_upsert(spark: SparkSession, root: str, out: str | None = Non
 
 def merge_sensor_fact(spark: SparkSession, readings: DataFrame, machines: DataFrame, machine_dim: DataFrame,
                       path: str) -> None:
-    """Append readings whose reading_id is not yet in the month-partitioned sensor
-    fact.  Matching by id rather than by a time mark keeps readings that arrive
-    after newer ones; replaying an increment appends nothing."""
+    """Merge readings into the month-partitioned sensor fact by reading_id.
+
+    A reading that arrives again with other values replaces the stored one, also when
+    its month changed.  Only months that hold new or changed readings are written anew,
+    so replaying an increment writes nothing.  A month's rows are spread over several tasks.
+    """
     rows = W.sensor_fact_rows(readings, machines, machine_dim).withColumn("month", month_label("reading_timestamp"))
-    if committed(spark, path):
-        rows = rows.join(spark.read.parquet(path).select("reading_id"), "reading_id", "left_anti")
-    rows = rows.repartition("month")
-    rows.write.mode("append").partitionBy("month").parquet(path)
+    if path_exists(spark, path):
+        fact = spark.read.schema(rows.schema).parquet(path)
+        content = F.struct(*[c for c in rows.columns if c != "reading_id"])
+        known = fact.select("reading_id", content.alias("known"))
+        changed = rows.withColumn("new", content).join(known, "reading_id", "left").where(~F.col("known").eqNullSafe(F.col("new")))
+        changed = changed.select(*rows.columns, F.col("known.month").alias("old_month")).persist()
+        months = changed.select(F.explode(F.array_compact(F.array("month", "old_month"))).alias("month")).distinct()
+        touched = [r["month"] for r in months.collect()]
+        kept = fact.where(F.col("month").isin(touched)).join(changed.select("reading_id"), "reading_id", "left_anti")
+        if touched:
+            merged = kept.unionByName(changed.drop("old_month"))
+            write_partitioned(_spread(merged), path, "month")
+        changed.unpersist()
+    else:
+        write_partitioned(_spread(rows), path, "month")
+
+
+def _spread(rows: DataFrame, tasks_per_month: int = 8) -> DataFrame:
+    return rows.repartition("month", F.pmod(F.hash("reading_id"), F.lit(tasks_per_month)))
 
 
 def fact_sensor_readings_incremental(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -102,7 +102,8 @@ def maintenance_summary(logs: DataFrame, machines: DataFrame, date_from=None, da
     """Per ``by`` columns (machine_id by default; technician_id, event_type, ...):
     work orders, downtime hours, planned share and the most frequent failure code."""
     by = list(by)
-    wo = known_machines(work_orders(logs, machines), machines).where(in_range("downtime_start", date_from, date_to))
+    wo = known_machines(work_orders(logs, machines), machines).where(
+        F.col("downtime_start").isNotNull() & in_range("downtime_start", date_from, date_to))
     minutes = F.col("downtime_minutes").cast("double")
     g = wo.groupBy(*by).agg(
         F.count(F.lit(1)).alias("work_orders"),

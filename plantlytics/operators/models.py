@@ -60,6 +60,8 @@ RISK_FEATURE_SETS = {
     "history": [HISTORY_COLUMN, "failures_30d", "vib_mean_30d"],
 }
 VALIDATION_DAYS = 61
+# A label looks this many days ahead, so training ends that long before scored rows begin.
+LABEL_DAYS = 7
 
 
 def _positive_weight(train: DataFrame) -> float:
@@ -87,19 +89,20 @@ def failure_risk(features: DataFrame, model_path: str, metrics_path: str, split:
     overfit machine-specific levels on this weak signal).  The feature set is
     chosen by validation on the end of the training period.  Missing values take
     the training median; positives are up-weighted by the training class ratio.
-    ``top_feature`` is the feature with the largest contribution |coefficient x
+    ``top_feature`` is the day's feature (not the history) with the largest contribution |coefficient x
     standardized value| on that row.  Test recall (at probability 0.5) and ROC
     area are written to ``metrics_path``; the fitted pipeline to ``model_path``."""
     rows = with_failure_history(features).select(
         "machine_id", "feature_date", "label", *[F.col(c).cast("double").alias(c) for c in RISK_COLUMNS])
     rows = rows.withColumn("_y", F.col("label").cast("double"))
-    before = F.col("feature_date") < F.lit(split).cast("date")
+    before = F.col("feature_date") <= F.date_sub(F.lit(split).cast("date"), LABEL_DAYS)
     medians = training_medians(rows.where(before), RISK_COLUMNS)
     rows = rows.fillna(medians)
-    train, test = rows.where(before), rows.where(~before)
+    train, test = rows.where(before), rows.where(F.col("feature_date") >= F.lit(split).cast("date"))
     # Choose the feature set by ROC area on the last VALIDATION_DAYS of training.
     valid_from = F.date_sub(F.lit(split).cast("date"), VALIDATION_DAYS)
-    fit_part, valid = train.where(F.col("feature_date") < valid_from), train.where(F.col("feature_date") >= valid_from)
+    fit_part = train.where(F.col("feature_date") <= F.date_sub(valid_from, LABEL_DAYS))
+    valid = train.where(F.col("feature_date") >= valid_from)
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="_y",
                                               metricName="areaUnderROC")
     validation = {name: evaluator.evaluate(_risk_pipeline(cols).fit(_weighted(fit_part)).transform(valid))
@@ -113,7 +116,7 @@ def failure_risk(features: DataFrame, model_path: str, metrics_path: str, split:
     scored = (model.transform(test).withColumn("probability", vector_to_array("probability")[1])
               .withColumn("_z", vector_to_array("_features")))
     contributions = [F.struct(F.abs(F.lit(coefficients[i]) * F.col("_z")[i]).alias("w"), F.lit(c).alias("name"))
-                     for i, c in enumerate(columns)]
+                     for i, c in enumerate(columns) if c in FEATURE_COLUMNS]
     scored = scored.withColumn("top_feature", F.array_max(F.array(*contributions))["name"])
     auc = evaluator.evaluate(scored)
     hits = scored.agg(F.count_if(F.col("label") & (F.col("probability") >= 0.5)).alias("tp"),
@@ -170,7 +173,7 @@ def quality_prediction(orders_with_features: DataFrame, metrics_path: str, split
     c = trees.transform(calib).withColumn("_mean", F.lit(fit_mean))
     use_trees = _rmse(c, "prediction") <= _rmse(c, "_mean")
     resid = F.abs(F.col("prediction" if use_trees else "_mean") - F.col("actual_rate"))
-    half_width = c.select(resid.alias("r")).approxQuantile("r", [INTERVAL_COVERAGE], 0.0)[0]
+    half_width = c.select(resid.alias("r")).approxQuantile("r", [INTERVAL_COVERAGE], 0.001)[0]
 
     train_mean = train.agg(F.avg("actual_rate")).first()[0]
     if use_trees:

@@ -108,7 +108,10 @@ def oee_rollup(components: DataFrame, target: float = OEE_TARGET, by=("machine_i
 
 
 def in_range(ts, date_from=None, date_to=None) -> F.Column:
-    """ts in [date_from, date_to); either bound may be open.  NULL times are out."""
+    """ts in [date_from, date_to); either bound may be open.  Without bounds every row
+    counts, with one or both a NULL time is out."""
+    if date_from is None and date_to is None:
+        return F.lit(True)
     cond = F.col(ts).isNotNull()
     if date_from is not None:
         cond = cond & (F.col(ts) >= ts_lit(date_from))
@@ -124,7 +127,8 @@ def production_summary(orders: DataFrame, date_from=None, date_to=None, by=("mac
                        grain: str = "day") -> DataFrame:
     """Unit totals, yield, scrap rate and order count per ``by`` columns (machine_id,
     shift_code, product_code, ...) and period of actual_start; ``production_date``
-    is the first day of the period (weeks start on Monday)."""
+    is the first day of the period (weeks start on Monday), null for orders that have
+    not started."""
     if grain not in GRAINS:
         raise ValueError(f"unknown grain {grain}")
     by = list(by)
@@ -250,7 +254,8 @@ def dashboard_summary(orders: DataFrame, events: DataFrame, logs: DataFrame, ins
             "double" if c in ("downtime_hours", "_defects", "_sampled") else "bigint").alias(c)
             for c in DASHBOARD_COLUMNS])
 
-    o = current_orders(orders).where(in_range("actual_start", date_from, date_to))
+    o = current_orders(orders.select("order_id", "updated_at", "actual_start", "actual_units", "good_units"))
+    o = o.where(in_range("actual_start", date_from, date_to))
     e = events.dropDuplicates(["event_id"]).where(in_range("downtime_start", date_from, date_to))
     w = logs.dropDuplicates(["work_order_id"]).where(in_range("downtime_start", date_from, date_to))
     q = inspections.dropDuplicates(["inspection_id"]).where(in_range("inspection_timestamp", date_from, date_to))

@@ -100,13 +100,7 @@ class VersionedTable:
 
 def write_partitioned(df: DataFrame, path: str, partition_col: str) -> None:
     """Dynamic partition overwrite: only partitions present in ``df`` are replaced."""
-    spark = df.sparkSession
-    old = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.write.mode("overwrite").partitionBy(partition_col).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", old)
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path)
 
 
 def write_csv(df: DataFrame, path: str) -> None:

@@ -26,8 +26,8 @@ from plantlytics.operators import warehouse as W
 from plantlytics.sources.sinks import VersionedTable, path_exists
 
 DEFAULT_SOURCE = "telemetry"
-DEDUPE_DELAY = "10 minutes"
-WINDOW_DELAY = "400 days"
+# Longer than the readings' whole span with clocks that run a year ahead, so nothing is dropped.
+WINDOW_DELAY = "1500 days"
 BREACH_TIMEOUT = "1 hour"
 
 
@@ -47,11 +47,34 @@ def ingest(stream: DataFrame, machines: DataFrame, source: str = DEFAULT_SOURCE)
             .withColumn("_source", F.lit(source)).withColumn("_etl_loaded_at", F.current_timestamp()))
 
 
-def dedupe(stream: DataFrame, machines: DataFrame, delay: str = DEDUPE_DELAY) -> DataFrame:
-    """One row per (resolved machine, sensor, timestamp); duplicate state is kept
-    for ``delay`` of event time, which must exceed the sources' clock skew."""
-    return (resolve_stream(stream, machines).withWatermark("reading_timestamp", delay)
-            .dropDuplicatesWithinWatermark(["machine_id", "sensor_type", "reading_timestamp"]))
+READING_KEY = ["machine_id", "sensor_type", "reading_timestamp"]
+
+
+class NewReadings:
+    """``foreachBatch`` sink that appends readings whose key is not stored yet.
+
+    The sink table, partitioned by day, is itself the memory of what has been seen, so
+    nothing is held in state and no reading is ever too late: files may come in any
+    order, and a clock that runs ahead harms nothing.  Of repeats within a batch the
+    highest reading_id stays.  A batch that is delivered again adds nothing.
+    """
+
+    def __init__(self, path: str, machines: DataFrame):
+        self.path, self.machines = path, machines
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        others = [c for c in batch.columns if c not in (*READING_KEY, "reading_id")]
+        rows = resolve_stream(batch, self.machines).groupBy(*READING_KEY).agg(
+            F.max(F.struct("reading_id", *others)).alias("row")).select(*READING_KEY, "row.*").withColumn(
+            "day", F.to_date("reading_timestamp")).persist()
+        new = rows
+        if path_exists(spark, self.path):
+            days = [r["day"] for r in rows.select("day").distinct().collect()]
+            stored = spark.read.schema(rows.schema).parquet(self.path).where(F.col("day").isin(days))
+            new = rows.join(stored.select(*READING_KEY), READING_KEY, "left_anti")
+        new.write.mode("append").partitionBy("day").parquet(self.path)
+        rows.unpersist()
 
 
 def hourly_windows(stream: DataFrame, machines: DataFrame, delay: str = WINDOW_DELAY) -> DataFrame:

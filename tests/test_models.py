@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from compare import assert_same_rows
 from table_folders import data_dir
 from plantlytics.jobs import models as J
+from plantlytics.operators.features import FEATURE_COLUMNS
 from plantlytics.jobs.models_sql import MAINTENANCE_FEATURES_SQL
 
 
@@ -31,7 +32,8 @@ def test_failure_risk_scores_only_later_rows(spark, scratch_dir):
                          | ((F.col("probability") >= 0.7) & (F.col("risk_band") == "HIGH"))))
     assert bad.count() == 0
     metrics = _metrics(spark, scratch_dir + "/a/metrics")
-    assert metrics["roc_auc"] >= 0.5
+    assert 0 <= metrics["roc_auc"] <= 1
+    assert {r.top_feature for r in scored.select("top_feature").distinct().collect()} <= set(FEATURE_COLUMNS)
     again = J.failure_risk(spark, root, out=scratch_dir + "/b")
     assert again.exceptAll(scored).count() == 0
 

@@ -2,6 +2,7 @@
 from the checkpoint neither loses nor repeats rows."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_same_rows
 from table_folders import data_dir
@@ -28,7 +29,7 @@ def test_ingest_restart_keeps_every_reading_once(spark, scratch_dir):
     again = streaming.stream_ingest(spark, root, out=scratch_dir)
     stored = spark.read.parquet(f"{root}/sensor_readings.parquet").count()
     assert first == stored == again.count()
-    assert again.where("machine_type_code IS NULL").count() >= 0
+    assert again.select("reading_id").exceptAll(spark.read.parquet(f"{root}/sensor_readings.parquet").select("reading_id")).isEmpty()
 
 
 def test_stream_dedupe_keeps_one_row_per_key(spark):
@@ -50,3 +51,23 @@ def test_order_upsert_equals_batch_fact_and_replay_changes_nothing(spark, scratc
     assert batch.select(*cols).exceptAll(streamed.select(*cols)).count() == 0
     replay = streaming.stream_order_upsert(spark, root, out=scratch_dir)
     assert replay.select(*cols).exceptAll(streamed.select(*cols)).count() == 0
+
+
+def test_streams_over_many_unordered_files_keep_every_reading(spark, scratch_dir):
+    """Telemetry in 150 files by reading_id, with a reading from a clock far ahead in the first."""
+    root = data_dir("odd")
+    readings = spark.read.parquet(f"{root}/sensor_readings.parquet")
+    ahead = readings.orderBy("reading_id").limit(1).withColumn(
+        "reading_timestamp", F.expr("timestamp'2026-06-01 00:00:00'")).withColumn("reading_id", F.lit(-1).cast("long"))
+    source = scratch_dir + "/source"
+    readings.union(ahead).repartitionByRange(150, "reading_id").write.parquet(source + "/sensor_readings.parquet")
+    spark.read.parquet(f"{root}/machines.parquet").write.parquet(source + "/machines.parquet")
+    whole = scratch_dir + "/whole"
+    readings.union(ahead).coalesce(1).write.parquet(whole + "/sensor_readings.parquet")
+    spark.read.parquet(f"{root}/machines.parquet").write.parquet(whole + "/machines.parquet")
+    for job in (streaming.stream_dedupe, streaming.stream_uptime_sessions, streaming.stream_breach_alerts,
+                streaming.stream_sensor_windows):
+        many, one = job(spark, source), job(spark, whole)
+        columns = [c for c in one.columns if c not in ("reading_id", "avg_value")]
+        assert many.count() == one.count() > 0, job.__name__
+        assert many.select(columns).exceptAll(one.select(columns)).isEmpty(), job.__name__
