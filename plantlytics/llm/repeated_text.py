@@ -31,7 +31,7 @@ from plantlytics.llm.common import stored, table, text_slices
 
 LENGTH = 200
 LEAD = 64
-CHUNK = 1_000_000
+CHUNK = 250_000
 #: Suffixes with more different pieces than this have their strings compared by a shuffle instead of within a task.
 PIECES_PER_TASK = 20_000
 
@@ -129,39 +129,41 @@ _FETCHED = pa.schema([("k1", pa.int64()), ("k2", pa.int32()), ("suffix", pa.int6
 _FETCHED_DDL = "k1 long, k2 int, suffix long, start long, n int, crowded boolean, bytes binary"
 
 
-def _strings(batches: list[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For every 200-byte string of the pieces: its hash, start and text key."""
-    if not sum(b.num_rows for b in batches):
-        return tuple(np.array([], np.int64) for _ in range(4))
-    table_ = pa.Table.from_batches(batches)
-    raw, n = table_.column("bytes").to_pylist(), table_.column("n").to_numpy()
-    hashes = _rolling(np.frombuffer(b"".join(raw), np.uint8), LENGTH)
-    begin = np.cumsum(n + LENGTH - 1) - (n + LENGTH - 1)
+def _strings(batch: pa.RecordBatch) -> np.ndarray:
+    """For every 200-byte string of the pieces: its hash, start and text key, as rows of an array."""
+    n = batch.column("n").to_numpy().astype(np.int64)
+    hashes = _rolling(np.frombuffer(b"".join(batch.column("bytes").to_pylist()), np.uint8), LENGTH)
+    size = n + LENGTH - 1
     of = np.repeat(np.arange(len(n)), n)
     within = np.arange(len(of)) - np.repeat(np.cumsum(n) - n, n)
-    return (hashes[begin[of] + within].view(np.int64), table_.column("start").to_numpy()[of] + within,
-            table_.column("k1").to_numpy()[of], table_.column("k2").to_numpy()[of])
+    return np.stack([hashes[(np.cumsum(size) - size)[of] + within].view(np.int64),
+                     batch.column("start").to_numpy()[of] + within,
+                     batch.column("k1").to_numpy()[of], batch.column("k2").to_numpy()[of].astype(np.int64)])
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Spans of strings that occur twice among a task's pieces, which hold all pieces of their suffixes."""
-    hashes, start, k1, k2 = _strings(list(batches))
-    if not len(hashes):
+    found = [_strings(b) for b in batches if b.num_rows]
+    if not found:
         return
+    hashes, start, k1, k2 = np.concatenate(found, axis=1)
+    del found
     _, place, count = np.unique(hashes, return_inverse=True, return_counts=True)
     hit = np.flatnonzero(count[place] > 1)
     joins = (np.diff(hit) == 1) & (np.diff(start[hit]) == 1) & (np.diff(k1[hit]) == 0)
     first = np.concatenate([[True], ~joins])[:len(hit)]
     last = np.concatenate([~joins, [True]])[:len(hit)]
     yield pa.RecordBatch.from_arrays(
-        [pa.array(k1[hit[first]]), pa.array(k2[hit[first]]), pa.array(start[hit[first]]),
+        [pa.array(k1[hit[first]]), pa.array(k2[hit[first]].astype(np.int32)), pa.array(start[hit[first]]),
          pa.array(start[hit[last]] + LENGTH)], names=["k1", "k2", "from", "to"])
 
 
 def _expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        hashes, start, k1, k2 = _strings([batch])
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (k1, k2, start, hashes)], names=["k1", "k2", "from", "string"])
+        if batch.num_rows:
+            hashes, start, k1, k2 = _strings(batch)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (k1, k2.astype(np.int32), start, hashes)],
+                                             names=["k1", "k2", "from", "string"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
