@@ -12,7 +12,7 @@ from plantlytics.session import new_run_dir
 
 BATCH_BYTES = 4_000_000
 #: Texts are long, so fewer rows than Spark's 10,000 go to Python at once.
-BATCH_ROWS = 1000
+BATCH_ROWS = 500
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -182,13 +182,16 @@ def _cut(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBa
             kept.append(b"".join([*out, raw[at:]]))
             removed.append(len(raw) - len(kept[-1]))
             runs.append(n)
+        row = part.column("row")
+        others = [f.name for f in row.type if f.name != column]
+        rest = pa.StructArray.from_arrays([pc.struct_field(row, [c]) for c in others], names=others)
         yield pa.RecordBatch.from_arrays(
-            [part.column("row"), pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(runs, pa.int64())],
+            [rest, pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(runs, pa.int64())],
             names=["row", "kept", "n_removed", "n_spans"])
 
 
 def without_repeats(docs: DataFrame, text: str = "text", pieces_per_task: int = PIECES_PER_TASK) -> DataFrame:
-    """``row`` (all columns of ``docs``), ``kept`` (the remaining bytes), ``n_removed`` and ``n_spans``.
+    """``row`` (all columns of ``docs`` but the text), ``kept`` (the remaining bytes), ``n_removed`` and ``n_spans``.
 
     Every row stays, if only with no bytes left.  A null text counts as empty.  Rows with
     equal texts of 200 bytes or more, repeated rows too, lose all of them.
@@ -215,10 +218,14 @@ def without_repeats(docs: DataFrame, text: str = "text", pieces_per_task: int =
     whole = stored(shared.join(classes.where("whole").select("suffix", "piece"), ["suffix", "piece"], "left_semi").select(
         "k1", "k2", F.col("start").alias("from"), (F.col("start") + F.col("n") + LENGTH - 1).alias("to")), "whole-pieces")
 
+    rest = docs.select(F.struct(*[c for c in docs.columns if c != text]).alias("row"))
+
     # both joins deal the texts by the same keys, so Spark shuffles them once; "tag ^ one" keeps it so
     fetched = keyed.join(wanted.hint("merge"), ["k1", "k2"]).where("tag ^ one = 0").mapInArrow(
         lambda batches: _fetch(batches, text), _FETCHED_DDL)
-    ends = fetched.where("not crowded").repartition("suffix").mapInArrow(_compare, "k1 long, k2 int, from long, to long")
+    # many small tasks, as each holds all strings of its pieces
+    tasks = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ends = fetched.where("not crowded").repartition(tasks, "suffix").mapInArrow(_compare, "k1 long, k2 int, from long, to long")
     single = fetched.where("crowded").mapInArrow(_expand, "k1 long, k2 int, from long, string long")
     twice = single.groupBy("string").agg(F.count("*").alias("times")).where("times > 1").select("string")
     single = single.join(twice, "string", "left_semi").select("k1", "k2", "from", (F.col("from") + LENGTH).alias("to"))
@@ -226,7 +233,7 @@ def without_repeats(docs: DataFrame, text: str = "text", pieces_per_task: int =
     marks = texts.where("copies > 1").select("k1", "k2", "copies").join(spans, ["k1", "k2"], "full").withColumn(
         "copies", F.coalesce("copies", F.lit(1)))
     return keyed.join(marks.hint("merge"), ["k1", "k2"], "left").withColumn("copies", F.coalesce("copies", F.lit(1))).mapInArrow(
-        lambda batches: _cut(batches, text), f"row {keyed.schema['row'].dataType.simpleString()}, kept binary, n_removed long, n_spans long")
+        lambda batches: _cut(batches, text), f"row {rest.schema['row'].dataType.simpleString()}, kept binary, n_removed long, n_spans long")
 
 
 def as_text(kept: str) -> Column:
