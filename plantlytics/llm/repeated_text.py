@@ -229,9 +229,10 @@ def without_repeats(docs: DataFrame, text: str = "text", pieces_per_task: int =
     single = fetched.where("crowded").mapInArrow(_expand, "k1 long, k2 int, from long, string long")
     twice = single.groupBy("string").agg(F.count("*").alias("times")).where("times > 1").select("string")
     single = single.join(twice, "string", "left_semi").select("k1", "k2", "from", (F.col("from") + LENGTH).alias("to"))
-    spans = whole.union(ends).union(single).groupBy("k1", "k2").agg(F.collect_list(F.struct("from", "to")).alias("spans"))
+    # a set, as each copy of a text has the same spans; texts with copies go whole and need none
+    spans = whole.union(ends).union(single).groupBy("k1", "k2").agg(F.collect_set(F.struct("from", "to")).alias("spans"))
     marks = texts.where("copies > 1").select("k1", "k2", "copies").join(spans, ["k1", "k2"], "full").withColumn(
-        "copies", F.coalesce("copies", F.lit(1)))
+        "copies", F.coalesce("copies", F.lit(1))).withColumn("spans", F.when(F.col("copies") == 1, F.col("spans")))
     return keyed.join(marks.hint("merge"), ["k1", "k2"], "left").withColumn("copies", F.coalesce("copies", F.lit(1))).mapInArrow(
         lambda batches: _cut(batches, text), f"row {rest.schema['row'].dataType.simpleString()}, kept binary, n_removed long, n_spans long")
 
