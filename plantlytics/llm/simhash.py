@@ -99,14 +99,15 @@ def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "t
 
     Rows without an id come last.  Of repeated rows one stays.
     """
-    marked = with_fingerprint(docs, text)
-    prints = stored(marked.select(F.col(f"row.{key}").alias("id"), "fingerprint"), "simhash-prints")
-    # an id is unique to a group only together with a fingerprint, as ids may repeat
-    order = F.struct(F.col("id").isNull().alias("without"), F.coalesce("id", F.lit(0)).alias("id"), "fingerprint")
+    # the texts' own hash, unlike the fingerprint, is cheap to compute again when the rows are read for the result
+    prints = stored(with_fingerprint(docs.select(key, text), text).select(
+        F.col(f"row.{key}").alias("id"), F.xxhash64(f"row.{text}").alias("text_key"), "fingerprint"), "simhash-prints")
+    # an id is unique to a group only together with a text, as ids may repeat
+    order = F.struct(F.col("id").isNull().alias("without"), F.coalesce("id", F.lit(0)).alias("id"), "text_key")
     groups = near_duplicate_groups(prints, "id").select("fingerprint", "root")
     chosen = stored(prints.join(groups, "fingerprint").groupBy("root").agg(F.min(order).alias("of")).select("of.*"),
                     "simhash-chosen")
-    rows = marked.select("row", "fingerprint", F.col(f"row.{key}").isNull().alias("without"),
-                         F.coalesce(f"row.{key}", F.lit(0)).alias("id"))
-    keys = ["without", "id", "fingerprint"]
+    rows = docs.select(F.struct("*").alias("row"), F.col(key).isNull().alias("without"),
+                       F.coalesce(key, F.lit(0)).alias("id"), F.xxhash64(text).alias("text_key"))
+    keys = ["without", "id", "text_key"]
     return rows.join(chosen, keys, "left_semi").dropDuplicates(keys).select("row.*")
