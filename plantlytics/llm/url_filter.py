@@ -2,9 +2,10 @@
 
 Fixed rules decide first.  For other URLs, the paths of each host form a tree whose
 variable segments (numbers, ids, and places with nearly as many values as pages) become
-wildcards.  Labelled URLs say how many pages of a template are bad.  A branch that is
-not statistically different from its parent is merged with it, and a template is
-rejected if its share of bad pages, drawn towards the share of all sites, is high.
+wildcards.  Labelled URLs say how many pages of a template are bad; the labels come from
+what the pages themselves say.  A branch that is not statistically different from its
+parent, or has no labels, is merged with it, and a template is rejected if its share of
+bad pages, drawn towards the share of all sites, is high.
 """
 
 from __future__ import annotations
@@ -26,6 +27,9 @@ PRIOR_PAGES = 5.0
 #: Two shares differ if they are this many standard errors apart.
 LEAST_DEVIATION = 2.0
 MOST_BAD = 0.9
+#: Whole words that mark a page as gambling, adult, drug or spam content.
+UNWANTED_WORDS = ("casino", "casinos", "poker", "gambling", "betting", "bets", "jackpot", "porn", "porno", "xxx", "adult",
+                  "escort", "viagra", "cialis", "pills", "spam")
 
 
 class Rule(NamedTuple):
@@ -47,6 +51,12 @@ def _parts(url: str) -> tuple[Column, Column]:
     return host, F.regexp_extract(text, pattern, 2)
 
 
+def unwanted_content(html: str) -> Column:
+    """Label of a page: whether its visible text has one of the UNWANTED_WORDS; null for a null page."""
+    visible = F.regexp_replace(html, r"(?is)<script\b.*?</script>|<style\b.*?</style>|<[^>]*>", " ")
+    return visible.rlike(rf"(?i)\b({'|'.join(UNWANTED_WORDS)})\b")
+
+
 def _matching_rule(rules: tuple[Rule, ...]) -> Column:
     """The longest rule that fits, as a struct of its pattern and verdict, or null."""
     found = F.lit(None).cast("struct<pattern: string, verdict: string>")
@@ -90,8 +100,8 @@ def path_tree(pages: DataFrame) -> DataFrame:
 def template_shares(tree: DataFrame) -> DataFrame:
     """``tree`` with ``share``, the smoothed share of bad pages of each row's template.
 
-    From the host down, a branch takes over its parent's counts if its own labelled pages
-    do not set it apart.  A branch without labelled pages has only the global share.
+    From the host down, a branch takes over its parent's counts if no labelled pages of its
+    own set it apart.  A host without labelled pages has only the global share.
     """
     total = tree.agg(F.sum("labelled").alias("n"), F.sum("bad").alias("bad")).first()
     overall = total["bad"] / total["n"] if total["n"] else 0.0
@@ -101,7 +111,7 @@ def template_shares(tree: DataFrame) -> DataFrame:
         branch = tree.groupBy(*keys).agg(F.sum("labelled").alias("own_n"), F.sum("bad").alias("own"))
         pooled = (F.col("of") + 1) / (F.col("n") + 2)
         error = F.sqrt(pooled * (1 - pooled) / F.greatest("own_n", F.lit(1)))
-        alike = (F.col("own_n") > 0) & (
+        alike = (F.col("own_n") == 0) | (
             F.abs(F.col("own") / F.greatest("own_n", F.lit(1)) - pooled) <= LEAST_DEVIATION * error)
         shares = shares.join(branch, keys).withColumns({
             "n": F.when(alike, F.col("n")).otherwise(F.col("own_n")),
@@ -128,6 +138,7 @@ def judge_urls(pages: DataFrame, url: str = "url", rules: tuple[Rule, ...] = RUL
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """The rule and verdict for every page's URL."""
-    return judge_urls(table(spark, folder, "pages").select("page_id", "url")).select(
+    """The rule and verdict for every page's URL, with labels from the pages' text."""
+    pages = table(spark, folder, "pages").select("page_id", "url", unwanted_content("html").alias("unwanted"))
+    return judge_urls(pages, bad="unwanted").select(
         "row.page_id", "host", "path", "rule", "verdict")

@@ -131,6 +131,17 @@ def test_url_rules_and_templates(spark):
     assert all((r.verdict == "block") == ("/spam/" in r.row.url) for r in found)
 
 
+def test_url_labels_come_from_page_text(spark, scratch_dir):
+    # made-up pages: one site is about gambling, another only links to it, and some pages have no text
+    text = {"play.org": "<p>Best Casino in town</p>", "news.org": "<a href='http://casino.org'>Weather</a>"}
+    rows = [(i, f"http://{site}/{part}/{i}", html if part == "a" else None)
+            for site, html in text.items() for part in ("a", "b") for i in range(80)]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{scratch_dir}/pages.parquet")
+    found = url_filter.url_verdicts(spark, scratch_dir).collect()
+    assert len(found) == len(rows)
+    assert all((r.verdict == "block") == (r.host == "play.org") for r in found)
+
+
 def test_site_quality_rejects_bad_documents(spark):
     draw = random.Random(6)
     words = ["".join(draw.choices("abcdefgh", k=4)) for _ in range(200)]
