@@ -22,9 +22,11 @@ WINDOW_WORDS = 5
 LEAST_WORDS = 10
 #: Largest share of words, in percent, that may lie in repeated windows.
 MOST_REPEATED = 20
-#: A line is furniture if more than this share of its host's texts, and more than this many, carry it.
-LINE_SHARE = 0.05
+#: A line is furniture if more than this many texts of its host carry it, however large the host is.
 LINE_TEXTS = 20
+#: On small hosts more than this many are enough, if they are also more than this share of the host's texts.
+SMALL_HOST_TEXTS = 2
+SMALL_HOST_SHARE = 0.5
 #: A document needs this many words outside furniture, or this share of its words.
 OWN_WORDS = 5
 OWN_SHARE = 0.1
@@ -86,20 +88,25 @@ def _line_key(line: Column) -> Column:
     return F.xxhash64(F.regexp_replace(F.lower(F.trim(line)), r"\d+", "0"))
 
 
+def _text_id(text: Column, host: Column) -> Column:
+    """One number for all copies of a text on a host; documents without a host form a host of their own."""
+    return F.xxhash64(F.coalesce(host.cast("string"), F.lit("")), text)
+
+
 def common_lines(docs: DataFrame, text: str = "text", host: str = "source") -> DataFrame:
-    """``host`` and ``common``, the keys of lines that are furniture there.
+    """``text_id`` and ``common``, the keys of the lines of that text that are furniture on its host.
 
-    Copies of one text count once.  A host's array is short: at most lines-per-text
-    divided by LINE_SHARE entries.  Documents without a host form a host of their own.
+    Copies of one text count once.  An array is never longer than its text has lines.
     """
     texts = docs.select(F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), F.col(text).alias("text"),
-                        F.xxhash64(text).alias("of"))
-    lines = texts.select("host", "of", F.explode(F.split("text", "\n")).alias("line")).where("trim(line) <> ''")
-    spread = lines.select("host", "of", _line_key(F.col("line")).alias("key")).distinct().groupBy("host", "key").agg(
-        F.count("*").alias("n")).where(F.col("n") > LINE_TEXTS)
-    sizes = texts.select("host", "of").distinct().groupBy("host").agg(F.count("*").alias("texts"))
-    return spread.join(sizes, "host").where(F.col("n") > LINE_SHARE * F.col("texts")).groupBy("host").agg(
-        F.collect_list("key").alias("common"))
+                        _text_id(F.col(text), F.col(host)).alias("text_id"))
+    lines = texts.select("host", "text_id", F.explode(F.split("text", "\n")).alias("line")).where("trim(line) <> ''")
+    lines = stored(lines.select("host", "text_id", _line_key(F.col("line")).alias("key")).distinct(), "lines")
+    spread = lines.groupBy("host", "key").agg(F.count("*").alias("n")).where(F.col("n") > SMALL_HOST_TEXTS)
+    sizes = lines.select("host", "text_id").distinct().groupBy("host").agg(F.count("*").alias("texts"))
+    furniture = stored(spread.join(sizes, "host").where(
+        (F.col("n") > LINE_TEXTS) | (F.col("n") > SMALL_HOST_SHARE * F.col("texts"))).select("host", "key"), "furniture")
+    return lines.join(furniture, ["host", "key"]).groupBy("text_id").agg(F.collect_list("key").alias("common"))
 
 
 def apply_rules(docs: DataFrame, text: str = "text", host: str = "source") -> DataFrame:
@@ -109,14 +116,14 @@ def apply_rules(docs: DataFrame, text: str = "text", host: str = "source") -> Da
     fails, as it has no words.
     """
     common = stored(common_lines(docs, text, host), "common-lines")
-    found = with_measures(docs, text).withColumn("host", F.coalesce(F.col(f"row.{host}").cast("string"), F.lit("")))
-    found = found.join(common, "host", "left").withColumn("lines", F.split(f"row.{text}", "\n"))
+    found = with_measures(docs, text).withColumn("text_id", _text_id(F.col(f"row.{text}"), F.col(f"row.{host}")))
+    found = found.join(common, "text_id", "left").withColumn("lines", F.split(f"row.{text}", "\n"))
     own = F.filter("lines", lambda line: ~F.array_contains("common", _line_key(line)))
     clean = F.when(F.col("common").isNull(), F.col(f"row.{text}")).otherwise(F.array_join(own, "\n"))
     left = F.size(F.filter(F.split("clean_text", r"[\x20\x09-\x0D]+"), lambda word: word != ""))
     rich = (left >= OWN_WORDS) | (left >= OWN_SHARE * F.col("n_words"))
     return found.withColumn("clean_text", clean).withColumn("base_failed", base_failed()).withColumn(
-        "kept", ~F.col("base_failed") & F.coalesce(rich, F.lit(False))).drop("host", "common", "lines")
+        "kept", ~F.col("base_failed") & F.coalesce(rich, F.lit(False))).drop("text_id", "common", "lines")
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:

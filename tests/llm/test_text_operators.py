@@ -112,6 +112,17 @@ def test_common_lines_go_and_empty_shells_are_rejected(spark):
     assert found[101].kept and found[101].clean_text == notice
 
 
+def test_common_lines_on_large_and_small_hosts(spark):
+    # made-up sites: 30 of 1,000 texts carry a notice on the large one, 3 of 4 on the small one
+    own = lambda i: " ".join(f"w{chr(97 + k)}{''.join(chr(97 + int(d)) for d in str(i))}" for k in range(12))
+    rows = [(i, own(i) + "\nLicence notice" * (i < 30), "large") for i in range(1000)]
+    rows += [(i, own(i) + "\nLicence notice" * (i < 2003), "small") for i in range(2000, 2004)]
+    rows += [(i, own(i) + "\nLicence notice", "two") for i in range(3000, 3002)]
+    found = quality_rules.apply_rules(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {r.row.doc_id for r in found if "notice" in r.clean_text} == {3000, 3001}
+    assert len(found) == len(rows) and all(r.kept for r in found)
+
+
 def test_operators_keep_odd_rows(odd_docs, spark):
     docs = odd_docs.withColumn("source", F.lit(None).cast("string"))
     n = docs.count()
