@@ -3,7 +3,7 @@
 A document's own text is measured first: words, symbols, repeated lines and repeated
 word windows.  Then lines are counted over the corpus: a line that many different
 texts of one host carry is page furniture (menus, notices) and is removed.  A document
-that is left with hardly any words of its own is rejected.
+that is left with few words of its own, or a small share of its words, is rejected.
 """
 
 from __future__ import annotations
@@ -27,8 +27,7 @@ LINE_TEXTS = 20
 #: On small hosts more than this many are enough, if they are also more than this share of the host's texts.
 SMALL_HOST_TEXTS = 2
 SMALL_HOST_SHARE = 0.5
-#: A document needs this many words outside furniture, or this share of its words.
-OWN_WORDS = 5
+#: Outside furniture a document needs LEAST_WORDS too, and this share of its words.
 OWN_SHARE = 0.1
 
 MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
@@ -121,7 +120,7 @@ def apply_rules(docs: DataFrame, text: str = "text", host: str = "source") -> Da
     own = F.filter("lines", lambda line: ~F.array_contains("common", _line_key(line)))
     clean = F.when(F.col("common").isNull(), F.col(f"row.{text}")).otherwise(F.array_join(own, "\n"))
     left = F.size(F.filter(F.split("clean_text", r"[\x20\x09-\x0D]+"), lambda word: word != ""))
-    rich = (left >= OWN_WORDS) | (left >= OWN_SHARE * F.col("n_words"))
+    rich = (left >= LEAST_WORDS) & (left >= OWN_SHARE * F.col("n_words"))
     return found.withColumn("clean_text", clean).withColumn("base_failed", base_failed()).withColumn(
         "kept", ~F.col("base_failed") & F.coalesce(rich, F.lit(False))).drop("text_id", "common", "lines")
 

@@ -123,6 +123,17 @@ def test_common_lines_on_large_and_small_hosts(spark):
     assert len(found) == len(rows) and all(r.kept for r in found)
 
 
+def test_pages_of_furniture_are_rejected(spark):
+    # made-up pages: a menu of 300 words with 4, 12 or 40 words of their own
+    word = lambda i: "".join(chr(97 + int(d)) for d in str(i))
+    menu = "\n".join(" ".join(f"m{word(10 * line + k)}" for k in range(10)) for line in range(30))
+    rows = [(i, menu + "\n" + " ".join(f"w{word(100 * i + k)}" for k in range((4, 12, 40)[i % 3])), "site") for i in range(30)]
+    rows.append((30, "a text of " + " ".join(f"v{word(k)}" for k in range(9)), "site"))
+    found = quality_rules.apply_rules(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert not any(r.base_failed for r in found)
+    assert {r.row.doc_id for r in found if r.kept} == {i for i in range(30) if i % 3 == 2} | {30}
+
+
 def test_operators_keep_odd_rows(odd_docs, spark):
     docs = odd_docs.withColumn("source", F.lit(None).cast("string"))
     n = docs.count()
