@@ -38,19 +38,21 @@ def stream_ingest(spark: SparkSession, root: str, source: str = P.DEFAULT_SOURCE
     return spark.read.parquet(path)
 
 
-def _deduped(spark: SparkSession, root: str, base: str) -> str:
-    path = f"{base}/telemetry_deduped"
-    sink = P.NewReadings(path, open_tables(spark, root).machines)
+def _each_batch(spark: SparkSession, root: str, base: str, sink) -> None:
     run_available_now(table_stream(spark, root, "sensor_readings").writeStream.foreachBatch(sink)
-                      .option("checkpointLocation", f"{base}/_checkpoints/telemetry_deduped")
+                      .option("checkpointLocation", f"{base}/_checkpoints/telemetry")
                       .trigger(availableNow=True).start())
-    return path
+
+
+def _new_readings(spark: SparkSession, root: str, base: str) -> P.NewReadings:
+    return P.NewReadings(f"{base}/telemetry_deduped", open_tables(spark, root).machines)
 
 
 def stream_dedupe(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    path = _deduped(spark, root, out or new_run_dir(spark, "stream_dedupe"))
-    return spark.read.parquet(path).select("machine_id", "sensor_type", "reading_timestamp", "reading_id", "value",
-                                           "is_anomaly_flagged")
+    sink = _new_readings(spark, root, out or new_run_dir(spark, "stream_dedupe"))
+    _each_batch(spark, root, sink.path.rsplit("/", 1)[0], sink)
+    return spark.read.parquet(sink.path).select("machine_id", "sensor_type", "reading_timestamp", "reading_id", "value",
+                                                "is_anomaly_flagged")
 
 
 def stream_sensor_windows(spark: SparkSession, root: str, delay: str = P.WINDOW_DELAY,
@@ -67,23 +69,24 @@ def stream_sensor_windows(spark: SparkSession, root: str, delay: str = P.WINDOW_
 
 
 def stream_uptime_sessions(spark: SparkSession, root: str, gap_minutes: float = T.DEFAULT_GAP_MINUTES,
-                           delay: str = P.WINDOW_DELAY, out: str | None = None) -> DataFrame:
-    """Sessions over the de-duplicated telemetry stream (a second hop reading the
-    first hop's sink as a stream)."""
+                           out: str | None = None) -> DataFrame:
+    """Reporting sessions per machine and sensor.  They are stored cut at midnight, so a
+    batch writes only the days it has readings of; the result joins them."""
     base = out or new_run_dir(spark, "stream_uptime_sessions")
-    deduped = _deduped(spark, root, base)
-    silver = spark.readStream.schema(spark.read.parquet(deduped).schema).parquet(deduped)
-    sessions = _merge(spark, P.uptime_sessions(silver, gap_minutes, delay), base, "uptime_sessions",
-                      P.replace_all, mode="complete")
-    return sessions.read().select("machine_id", "sensor_type", "session_start", "session_end", "reading_count")
+    sink = P.DaySummaries(_new_readings(spark, root, base), f"{base}/sessions_by_day",
+                          lambda readings: T.session_pieces(readings, gap_minutes))
+    _each_batch(spark, root, base, sink)
+    return T.uptime_sessions(sink.table(spark), gap_minutes)
 
 
-def stream_breach_alerts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def stream_breach_alerts(spark: SparkSession, root: str, timeout_minutes: float = 60.0, out: str | None = None) -> DataFrame:
+    """Sustained breaches of all readings so far.  Each is also appended to the table
+    ``breach_alerts`` once, when it has ended."""
     base = out or new_run_dir(spark, "stream_breach_alerts")
-    deduped = _deduped(spark, root, base)
-    silver = spark.readStream.schema(spark.read.parquet(deduped).schema).parquet(deduped)
-    path = _append(P.breach_alerts(silver), base, "breach_alerts")
-    return spark.read.parquet(path)
+    sink = P.DaySummaries(_new_readings(spark, root, base), f"{base}/breaches_by_day", T.breach_pieces,
+                          P.BreachLog(f"{base}/breach_alerts", timeout_minutes))
+    _each_batch(spark, root, base, sink)
+    return T.sustained_runs(sink.table(spark)).drop("is_open")
 
 
 def stream_order_upsert(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

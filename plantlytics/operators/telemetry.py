@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantlytics.functions.columns import minutes_between, ratio, seconds_between, ts_lit
@@ -128,6 +128,74 @@ def sustained_breaches(readings: DataFrame, machines: DataFrame) -> DataFrame:
                     F.col("_peak.v").alias("peak_value")))
 
 
+# A run of readings can be cut at midnight: each day is summarised into pieces by itself, and
+# the pieces, a few rows per machine, sensor and day, are joined when they are read.
+KEY_AND_DAY = ["machine_id", "sensor_type", "day"]
+
+
+def _numbered_runs(starts: F.Column) -> F.Column:
+    """Number of the run that a reading belongs to within its day."""
+    return F.sum(starts.cast("int")).over(Window.partitionBy(*KEY_AND_DAY).orderBy("reading_timestamp"))
+
+
+def _joined(pieces: DataFrame, start: str, goes_on: F.Column) -> DataFrame:
+    """Give pieces of one run the same ``run``; ``goes_on`` says that a piece continues the one before."""
+    order = Window.partitionBy("machine_id", "sensor_type").orderBy(start)
+    return pieces.withColumn("_new", (~F.coalesce(goes_on, F.lit(False))).cast("int")).withColumn("run", F.sum("_new").over(order))
+
+
+def breach_pieces(readings: DataFrame) -> DataFrame:
+    """Breach runs of each machine, sensor and ``day`` by itself, from readings made unique.
+
+    Run 0 stands for all normal readings of the day, so a day without breaches is known too.
+    ``first`` and ``last`` say whether a run begins or ends with the day's readings.
+    """
+    breach, _, severity = _breach_columns()
+    order = Window.partitionBy(*KEY_AND_DAY).orderBy("reading_timestamp")
+    r = (readings.where(F.col("sensor_type").isin(*BREACH_MIN_SECONDS)).select(*KEY_AND_DAY, "reading_timestamp", _value().alias("_v"))
+         .withColumn("_breach", F.coalesce(breach, F.lit(False)))
+         .withColumn("_before", F.lag("_breach").over(order)).withColumn("_after", F.lead("_breach").over(order)))
+    numbered = r.withColumn("piece", F.when(F.col("_breach"), _numbered_runs(F.col("_breach") & ~F.coalesce("_before", F.lit(False)))
+                                            ).otherwise(F.lit(0)))
+    return numbered.groupBy(*KEY_AND_DAY, "piece").agg(
+        F.min("reading_timestamp").alias("run_start"), F.max("reading_timestamp").alias("run_end"),
+        F.count(F.lit(1)).alias("readings"), F.max(F.struct(severity.alias("s"), F.col("_v").alias("v"))).alias("peak"),
+        F.max(F.col("_before").isNull()).alias("first"), F.max(F.col("_after").isNull()).alias("last"))
+
+
+def sustained_runs(pieces: DataFrame) -> DataFrame:
+    """``sustained_breaches`` from the pieces of all days, and ``is_open``: no normal reading came after the run."""
+    days = pieces.groupBy(*KEY_AND_DAY).agg(F.max(F.col("last") & (F.col("piece") > 0)).alias("_open"))
+    order = Window.partitionBy("machine_id", "sensor_type").orderBy("day")
+    days = days.withColumn("_open_before", F.lag("_open").over(order)).withColumn("_newest", F.lead("day").over(order).isNull())
+    runs = _joined(pieces.where("piece > 0").join(days, KEY_AND_DAY), "run_start", F.col("first") & F.col("_open_before"))
+    _, minimum, _ = _breach_columns()
+    found = runs.groupBy("machine_id", "sensor_type", "run").agg(
+        F.min("run_start").alias("run_start"), F.max("run_end").alias("run_end"), F.sum("readings").alias("readings"),
+        F.max("peak").alias("peak"), F.max(F.col("last") & F.col("_newest")).alias("is_open"))
+    return found.withColumn("duration_sec", seconds_between("run_end", "run_start")).where(F.col("duration_sec") >= minimum).select(
+        "machine_id", "sensor_type", "run_start", "run_end", "duration_sec", "readings", F.col("peak.v").alias("peak_value"), "is_open")
+
+
+def session_pieces(readings: DataFrame, gap_minutes: float = DEFAULT_GAP_MINUTES) -> DataFrame:
+    """Stretches without a longer gap, of each machine, sensor and ``day`` by itself, from readings made unique."""
+    before = F.lag("reading_timestamp").over(Window.partitionBy(*KEY_AND_DAY).orderBy("reading_timestamp"))
+    r = readings.select(*KEY_AND_DAY, "reading_timestamp").withColumn("_minutes", minutes_between("reading_timestamp", before))
+    return r.withColumn("piece", _numbered_runs(F.coalesce(F.col("_minutes") > gap_minutes, F.lit(True)))).groupBy(*KEY_AND_DAY, "piece").agg(
+        F.min("reading_timestamp").alias("session_start"), F.max("reading_timestamp").alias("last_reading"),
+        F.count(F.lit(1)).alias("reading_count"))
+
+
+def uptime_sessions(pieces: DataFrame, gap_minutes: float = DEFAULT_GAP_MINUTES) -> DataFrame:
+    """Reporting sessions from the pieces of all days; a session ends one gap after its last reading."""
+    before = F.lag("last_reading").over(Window.partitionBy("machine_id", "sensor_type").orderBy("session_start"))
+    runs = _joined(pieces.withColumn("_minutes", minutes_between("session_start", before)), "session_start",
+                   F.col("_minutes") <= gap_minutes)
+    end = F.max("last_reading") + F.expr(f"INTERVAL {int(gap_minutes * 60)} SECONDS")
+    return runs.groupBy("machine_id", "sensor_type", "run").agg(
+        F.min("session_start").alias("session_start"), end.alias("session_end"), F.sum("reading_count").alias("reading_count")).drop("run")
+
+
 def latest_readings(readings: DataFrame, machines: DataFrame) -> DataFrame:
     r = resolve_machine_ids(readings, machines).select(
         "machine_id", "sensor_type", "reading_timestamp", "reading_id", "value", "is_anomaly_flagged")

@@ -10,25 +10,23 @@ replayed batch changes nothing.
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
+import math
+from collections.abc import Callable
+from datetime import date, timedelta
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from plantlytics.functions.machines import machine_id_lookup
 from plantlytics.functions.versions import broadcast_checked
 from plantlytics.operators import telemetry as T
 from plantlytics.operators import warehouse as W
-from plantlytics.sources.sinks import VersionedTable, path_exists
+from plantlytics.schemas import TABLE_DDL
+from plantlytics.sources.sinks import VersionedTable, committed, list_dirs, path_exists
 
 DEFAULT_SOURCE = "telemetry"
 # Longer than the readings' whole span with clocks that run a year ahead, so nothing is dropped.
 WINDOW_DELAY = "1500 days"
-BREACH_TIMEOUT = "1 hour"
 
 
 def resolve_stream(stream: DataFrame, machines: DataFrame) -> DataFrame:
@@ -50,10 +48,14 @@ def ingest(stream: DataFrame, machines: DataFrame, source: str = DEFAULT_SOURCE)
 READING_KEY = ["machine_id", "sensor_type", "reading_timestamp"]
 
 
+# Days with more new readings than this are written as several files.
+ROWS_PER_FILE = 5_000_000
+
+
 class NewReadings:
-    """``foreachBatch`` sink that appends readings whose key is not stored yet.
+    """Appends readings whose key is not stored yet.
 
-    The sink table, partitioned by day, is itself the memory of what has been seen, so
+    The table, partitioned by day, is itself the memory of what has been seen, so
     nothing is held in state and no reading is ever too late: files may come in any
     order, and a clock that runs ahead harms nothing.  Of repeats within a batch the
     highest reading_id stays.  A batch that is delivered again adds nothing.
@@ -62,19 +64,69 @@ class NewReadings:
     def __init__(self, path: str, machines: DataFrame):
         self.path, self.machines = path, machines
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+    def __call__(self, batch: DataFrame, batch_id: int) -> list[date]:
+        """Store the new readings of a batch; returns the days that the batch has readings of."""
         spark = batch.sparkSession
         others = [c for c in batch.columns if c not in (*READING_KEY, "reading_id")]
         rows = resolve_stream(batch, self.machines).groupBy(*READING_KEY).agg(
             F.max(F.struct("reading_id", *others)).alias("row")).select(*READING_KEY, "row.*").withColumn(
             "day", F.to_date("reading_timestamp")).persist()
+        sizes = {r["day"]: r["count"] for r in rows.groupBy("day").count().collect()}
         new = rows
         if path_exists(spark, self.path):
-            days = [r["day"] for r in rows.select("day").distinct().collect()]
-            stored = spark.read.schema(rows.schema).parquet(self.path).where(F.col("day").isin(days))
+            stored = spark.read.schema(rows.schema).parquet(self.path).where(F.col("day").isin(list(sizes)))
             new = rows.join(stored.select(*READING_KEY), READING_KEY, "left_anti")
-        new.write.mode("append").partitionBy("day").parquet(self.path)
+        files = math.ceil(max(sizes.values(), default=1) / ROWS_PER_FILE)
+        (new.repartition("day", F.pmod(F.hash("reading_id"), F.lit(files)))
+         .write.mode("append").partitionBy("day").parquet(self.path))
         rows.unpersist()
+        return list(sizes)
+
+
+class DaySummaries:
+    """``foreachBatch`` sink that stores new readings and keeps a summary of each day current.
+
+    Only the days that a batch touches are read and summarised again, so late readings
+    count as if they had come in time.  ``summarise`` turns readings into rows with the
+    column ``day``.  Each batch writes one folder with its days, which replace the
+    same days of earlier folders; a batch that is delivered again writes its folder anew.
+    Every ``FULL_EVERY`` batches a folder holds all days, and older ones are no longer read.
+    ``then(table, days)`` is called when a batch is written.
+    """
+
+    FULL_EVERY = 50
+
+    def __init__(self, readings: NewReadings, path: str, summarise: Callable[[DataFrame], DataFrame],
+                 then: Callable[[DataFrame, list[date]], None] | None = None):
+        self.readings, self.path, self.summarise, self.then = readings, path, summarise, then
+
+    def _folders(self, spark: SparkSession, before: float = math.inf) -> list[str]:
+        """Folders that make up the table: the newest full one and all after it."""
+        found = [n for n in list_dirs(spark, self.path) if int(n[6:14]) < before and committed(spark, f"{self.path}/{n}")]
+        full = [i for i, name in enumerate(found) if name.endswith("-full")]
+        return found[full[-1] if full else 0:]
+
+    def table(self, spark: SparkSession, before: float = math.inf) -> DataFrame:
+        """The summaries of all days, after all batches or those before a given one."""
+        none = spark.createDataFrame([], TABLE_DDL["sensor_readings"]).withColumn("day", F.to_date("reading_timestamp"))
+        schema = self.summarise(none).withColumn("_batch", F.lit(0).cast("long")).schema
+        paths = [f"{self.path}/{name}" for name in self._folders(spark, before)]
+        rows = spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+        newest = rows.groupBy("day").agg(F.max("_batch").alias("_batch"))
+        return rows.join(newest, ["day", "_batch"]).drop("_batch")
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark, days = batch.sparkSession, self.readings(batch, batch_id)
+        if not days:
+            return
+        rows = self.summarise(spark.read.parquet(self.readings.path).where(F.col("day").isin(days)))
+        full = batch_id % self.FULL_EVERY == self.FULL_EVERY - 1
+        if full:
+            rows = rows.unionByName(self.table(spark, batch_id).where(~F.col("day").isin(days)))
+        rows.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
+            f"{self.path}/batch-{batch_id:08d}" + "-full" * full)
+        if self.then:
+            self.then(self.table(spark), days)
 
 
 def hourly_windows(stream: DataFrame, machines: DataFrame, delay: str = WINDOW_DELAY) -> DataFrame:
@@ -96,20 +148,6 @@ def sliding_anomaly_counts(stream: DataFrame, machines: DataFrame, delay: str =
                     F.col("window.end").alias("window_end"), "anomaly_count"))
 
 
-def uptime_sessions(deduped: DataFrame, gap_minutes: float = T.DEFAULT_GAP_MINUTES,
-                    delay: str = WINDOW_DELAY) -> DataFrame:
-    """Session windows per machine and sensor over de-duplicated readings: a session
-    ends ``gap`` after its last reading.  Session windows support append and
-    complete output; append holds a session back until the watermark passes its
-    end, so the job uses complete output and replaces the sink each batch."""
-    gap = f"{int(gap_minutes * 60)} seconds"
-    return (deduped.withWatermark("reading_timestamp", delay)
-            .groupBy("machine_id", "sensor_type", F.session_window("reading_timestamp", gap))
-            .agg(F.count(F.lit(1)).alias("reading_count"))
-            .select("machine_id", "sensor_type", F.col("session_window.start").alias("session_start"),
-                    F.col("session_window.end").alias("session_end"), "reading_count"))
-
-
 class BatchMerge:
     """``foreachBatch`` sink merging each micro-batch into a versioned table.
 
@@ -141,11 +179,6 @@ def merge_by_key(keys):
     return merge
 
 
-def replace_all(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """For complete-mode output: every batch carries the whole result."""
-    return batch
-
-
 def merge_newer_orders(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
     """A fact row replaces the stored one only when its updated_at is newer (ties
     keep the stored row), so arrival order and replays do not matter."""
@@ -158,88 +191,29 @@ def merge_newer_orders(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
         "order_id", *[F.col(f"_b.{c}").alias(c) for c in cols]).select(*stored.columns)
 
 
-# Per (machine, sensor) state of the breach detector: the open run, if any.
-BREACH_STATE = ("in_run boolean, run_start timestamp, run_end timestamp, readings long, "
-                "peak_severity double, peak_value double, last_ts timestamp")
-BREACH_OUTPUT = ("machine_id string, sensor_type string, run_start timestamp, run_end timestamp, "
-                 "duration_sec double, readings long, peak_value double")
-_STATE_FIELDS = ["in_run", "run_start", "run_end", "readings", "peak_severity", "peak_value", "last_ts"]
-_OUTPUT_FIELDS = ["machine_id", "sensor_type", "run_start", "run_end", "duration_sec", "readings", "peak_value"]
-# The detector runs in Python workers; it uses only these plain values, copied
-# from the batch rules, and is shipped to the workers by value.
-_MIN_SECONDS = dict(T.BREACH_MIN_SECONDS)
-_PRESSURE_LIMITS = (T.PRESSURE_LOW, T.PRESSURE_HIGH)
-_PRESSURE_BAND = T.SENSOR_BANDS["pressure"]
-_POWER_HIGH = T.POWER_HIGH
-_TIMEOUT_MS = 3_600_000
-
-
-def _breach_row(key, run) -> dict | None:
-    duration = (run["run_end"] - run["run_start"]).total_seconds()
-    if duration < _MIN_SECONDS[key[1]]:
-        return None
-    return {"machine_id": key[0], "sensor_type": key[1], "run_start": run["run_start"], "run_end": run["run_end"],
-            "duration_sec": float(duration), "readings": int(run["readings"]), "peak_value": float(run["peak_value"])}
-
-
-def _is_breach(sensor: str, v: float) -> bool:
-    if sensor == "pressure":
-        return v < _PRESSURE_LIMITS[0] or v > _PRESSURE_LIMITS[1]
-    return v > _POWER_HIGH
-
-
-def _severity(sensor: str, v: float) -> float:
-    if sensor == "pressure":
-        return max(_PRESSURE_BAND[0] - v, v - _PRESSURE_BAND[1])
-    return v
-
-
-def breach_detector(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Gaps-and-islands over one key's readings, one micro-batch at a time.  The
-    batch is sorted by time; a run is reported when a non-breach reading ends it or
-    when the key has been idle past the timeout."""
-    out = []
-    if state.hasTimedOut:
-        if state.exists and state.get[0]:
-            row = _breach_row(key, dict(zip(_STATE_FIELDS, state.get)))
-            if row:
-                out.append(row)
-        state.remove()
-    else:
-        run = dict(zip(_STATE_FIELDS, state.get)) if state.exists else dict.fromkeys(_STATE_FIELDS)
-        run["in_run"] = bool(run["in_run"])
-        pdf = pd.concat(list(batches)).sort_values("reading_timestamp", kind="stable")
-        sensor = key[1]
-        for ts, v in zip(pdf["reading_timestamp"], pdf["value"].astype(float)):
-            ts = ts.to_pydatetime() if hasattr(ts, "to_pydatetime") else ts
-            if _is_breach(sensor, v):
-                sev = _severity(sensor, v)
-                if not run["in_run"]:
-                    run.update(in_run=True, run_start=ts, run_end=ts, readings=1, peak_severity=sev, peak_value=v)
-                else:
-                    run["run_end"], run["readings"] = ts, run["readings"] + 1
-                    if (sev, v) > (run["peak_severity"], run["peak_value"]):
-                        run["peak_severity"], run["peak_value"] = sev, v
-            elif run["in_run"]:
-                row = _breach_row(key, run)
-                if row:
-                    out.append(row)
-                run.update(in_run=False, run_start=None, run_end=None, readings=None, peak_severity=None,
-                           peak_value=None)
-            run["last_ts"] = ts
-        state.update(tuple(run[n] for n in _STATE_FIELDS))
-        state.setTimeoutTimestamp(int(run["last_ts"].timestamp() * 1000) + _TIMEOUT_MS)
-    yield pd.DataFrame(out, columns=_OUTPUT_FIELDS)
-
-
-def breach_alerts(deduped: DataFrame, timeout_delay: str = "0 seconds") -> DataFrame:
-    """Sustained-breach alerts with state per (machine, sensor) and an event-time timeout."""
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    rows = (deduped.where(F.col("sensor_type").isin(*T.BREACH_MIN_SECONDS))
-            .select("machine_id", "sensor_type", "reading_timestamp", F.col("value").cast("double").alias("value"))
-            .withWatermark("reading_timestamp", timeout_delay))
-    return rows.groupBy("machine_id", "sensor_type").applyInPandasWithState(
-        breach_detector, BREACH_OUTPUT, BREACH_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+class BreachLog:
+    """Appends every breach run to a log once it has ended.
+
+    A run has ended when its sensor sent a normal reading after it, or nothing for ``timeout_minutes``
+    while others went on.  Runs are looked for from ``lookback_days`` before the touched
+    days on.  A late reading that changes a logged run adds the run anew.
+    """
+
+    COLUMNS = ["machine_id", "sensor_type", "run_start", "run_end", "duration_sec", "readings", "peak_value"]
+
+    def __init__(self, path: str, timeout_minutes: float = 60.0, lookback_days: int = 7):
+        self.path, self.lookback = path, timedelta(days=lookback_days)
+        self.timeout = F.expr(f"INTERVAL {int(timeout_minutes * 60)} SECONDS")
+
+    def __call__(self, pieces: DataFrame, days: list[date]) -> None:
+        pieces = pieces.where(F.col("day") >= F.lit(min(days) - self.lookback))
+        newest = pieces.where(F.col("day").isin(days)).agg(F.max("run_end")).first()[0]
+        ended = ~F.col("is_open") | (F.col("run_end") < F.lit(newest) - self.timeout)
+        runs = T.sustained_runs(pieces).where(ended & (F.to_date("run_end") >= F.lit(min(days)))).select(*self.COLUMNS)
+        if path_exists(pieces.sparkSession, self.path):
+            logged = pieces.sparkSession.read.schema(runs.schema).parquet(self.path)
+            runs = runs.join(logged, self.COLUMNS, "left_anti")
+        runs.coalesce(1).write.mode("append").parquet(self.path)
 
 
 def order_fact_rows(stream_batch: DataFrame, machine_dim: DataFrame, products_hist: DataFrame) -> DataFrame:

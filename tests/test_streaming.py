@@ -1,13 +1,17 @@
 """Streaming jobs run with availableNow equal their batch twins, and a restart
 from the checkpoint neither loses nor repeats rows."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows
 from table_folders import data_dir
-from plantlytics.jobs import conform, streaming, warehouse
+from plantlytics.jobs import conform, streaming, telemetry, warehouse
 from plantlytics.jobs import streaming_sql as S
+from plantlytics.schemas import TABLE_DDL
+from plantlytics.streaming import pipelines
 
 CASES = {
     "stream_sensor_windows": (streaming.stream_sensor_windows, S.STREAM_SENSOR_WINDOWS_SQL),
@@ -71,3 +75,62 @@ def test_streams_over_many_unordered_files_keep_every_reading(spark, scratch_dir
         columns = [c for c in one.columns if c not in ("reading_id", "avg_value")]
         assert many.count() == one.count() > 0, job.__name__
         assert many.select(columns).exceptAll(one.select(columns)).isEmpty(), job.__name__
+
+
+def _reading(i, sensor, time, value, machine="M1"):
+    return (i, machine, sensor, "x", value, time, False, None)
+
+
+def _write_readings(spark, source, rows):
+    names = [c.split(" ")[0] for c in TABLE_DDL["sensor_readings"].split(", ")]
+    plain = spark.createDataFrame(rows, "reading_id long, machine_id string, sensor_type string, sensor_unit string, value double, "
+                                        "reading_timestamp string, is_anomaly_flagged boolean, data_quality_score double")
+    types = {c: t for c, t in (part.split(" ", 1) for part in TABLE_DDL["sensor_readings"].split(", "))}
+    plain.select(*[F.col(c).cast(types[c]) for c in names]).coalesce(1).write.mode("append").parquet(
+        source + "/sensor_readings.parquet")
+
+
+def _sessions(readings):
+    """(first reading, readings) of each stretch without a gap over five minutes, for one sensor."""
+    found = []
+    for time in sorted({r.reading_timestamp for r in readings.collect()}):
+        if found and (time - found[-1][-1]).total_seconds() <= 300:
+            found[-1].append(time)
+        else:
+            found.append([time])
+    return [(times[0], len(times)) for times in found]
+
+
+def test_later_runs_keep_alerts_and_sessions_equal_to_the_batch_result(spark, scratch_dir, monkeypatch):
+    """Files in which breaches span midnight and later files, a clock runs years ahead, and late
+    readings split one run and join two sessions."""
+    monkeypatch.setattr(pipelines.DaySummaries, "FULL_EVERY", 4)
+    source, out = scratch_dir + "/source", scratch_dir + "/out"
+    spark.read.parquet(data_dir("odd") + "/machines.parquet").write.parquet(source + "/machines.parquet")
+    minutes = lambda day, hour, values: [(f"2024-03-{day:02} {hour:02}:{m:02}:00", v) for m, v in enumerate(values)]
+    steps = [
+        minutes(1, 10, [50, 120, 130, 125, 50]) + [("2031-01-01 00:00:00", 50)],
+        minutes(1, 23, [50, 120]) + [("2024-03-01 23:58:00", 140), ("2024-03-02 00:01:00", 110)],
+        minutes(2, 0, [110, 110, 150, 50]) + minutes(5, 9, [120, 120, 120]),
+        [("2024-03-01 10:02:30", 40), ("2024-03-01 23:30:00", 50), ("2024-03-09 09:00:00", 120)],
+        [("2024-03-09 09:04:00", 130), ("2024-03-09 09:09:00", 130)],
+    ]
+    taken = 0
+    for rows in steps:
+        _write_readings(spark, source, [_reading(taken + i, "power", t, float(v)) for i, (t, v) in enumerate(rows)])
+        taken += len(rows)
+        alerts = streaming.stream_breach_alerts(spark, source, out=out + "/alerts")
+        want = telemetry.sustained_breaches(spark, source)
+        assert alerts.columns == want.columns and sorted(alerts.collect()) == sorted(want.collect())
+        sessions = streaming.stream_uptime_sessions(spark, source, out=out + "/sessions")
+        assert sorted((r.session_start, r.reading_count) for r in sessions.collect()) == _sessions(
+            spark.read.parquet(source + "/sensor_readings.parquet"))
+    log = spark.read.parquet(out + "/alerts/breach_alerts")
+    assert log.count() == log.distinct().count() and alerts.join(log, alerts.columns, "left_anti").isEmpty()
+    newest = sorted(os.listdir(out + "/sessions/sessions_by_day"))[-1]
+    _write_readings(spark, source, [_reading(900, "power", "2024-03-05 09:03:00", 50.0)])
+    streaming.stream_uptime_sessions(spark, source, out=out + "/sessions")
+    added = sorted(os.listdir(out + "/sessions/sessions_by_day"))[-1]
+    assert added > newest
+    days = spark.read.parquet(f"{out}/sessions/sessions_by_day/{added}").select("day").distinct().collect()
+    assert [str(r.day) for r in days] == ["2024-03-05"]
