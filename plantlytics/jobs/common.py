@@ -53,7 +53,7 @@ class Marts:
 
     @cached_property
     def fact_production(self) -> DataFrame:
-        return W.fact_production(self.t.production_orders, self.dim_machine, self.product_history)
+        return W.production_fact_rows(self.t.production_orders, self.dim_machine, self.product_history)
 
     @cached_property
     def fact_maintenance(self) -> DataFrame:

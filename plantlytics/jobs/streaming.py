@@ -8,7 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from plantlytics.jobs.common import Marts, open_tables
+from plantlytics.jobs.warehouse import production_fact_table
 from plantlytics.operators import telemetry as T
+from plantlytics.operators import warehouse as W
 from plantlytics.session import new_run_dir
 from plantlytics.sources.sinks import VersionedTable
 from plantlytics.streaming import pipelines as P
@@ -90,18 +92,19 @@ def stream_breach_alerts(spark: SparkSession, root: str, timeout_minutes: float
 
 
 def stream_order_upsert(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Production fact kept current from the order stream; each micro-batch is
-    turned into fact rows and merged, newer updated_at winning."""
+    """Production fact kept current from the order stream: each micro-batch is turned
+    into fact rows, which replace stored ones only if they are newer.  A batch that is
+    delivered again therefore changes nothing."""
     m = Marts(spark, root)
     base = out or new_run_dir(spark, "stream_order_upsert")
+    table = production_fact_table(spark, f"{base}/fact_production")
     dim_machine, products = m.dim_machine.cache(), m.product_history.cache()
 
-    def merge(stored, batch):
-        return P.merge_newer_orders(stored, P.order_fact_rows(batch, dim_machine, products))
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        table.merge(W.production_fact_rows(batch, dim_machine, products))
 
-    sink = P.BatchMerge(spark, f"{base}/fact_production", merge)
-    run_available_now(table_stream(spark, root, "production_orders").writeStream.foreachBatch(sink)
+    run_available_now(table_stream(spark, root, "production_orders").writeStream.foreachBatch(merge)
                       .option("checkpointLocation", f"{base}/_checkpoints/fact_production")
                       .trigger(availableNow=True).start())
     dim_machine.unpersist(), products.unpersist()
-    return sink.table.read()
+    return table.read()

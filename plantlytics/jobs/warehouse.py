@@ -19,6 +19,7 @@ from plantlytics.operators import audits as A
 from plantlytics.operators import warehouse as W
 from plantlytics.plans.medallion import for_each_table
 from plantlytics.session import new_run_dir
+from plantlytics.sources.buckets import BucketedTable
 from plantlytics.sources.sinks import VersionedTable, path_exists, write_partitioned
 
 
@@ -57,14 +58,21 @@ def dim_machine_keys(spark: SparkSession, root: str, out: str | None = None) ->
     return _commit_if_changed(table, existing, updated).select(*updated.columns)
 
 
+def production_fact_table(spark: SparkSession, path: str) -> BucketedTable:
+    return BucketedTable(spark, path, "order_id", "updated_at")
+
+
 def fact_production_upsert(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Production fact merged by order_id from order rows updated after the newest
-    row already in the fact (a full build when the fact is empty)."""
+    row already in the fact (all of them when the fact is empty).  Only the buckets
+    of changed orders are written."""
     m = Marts(spark, root)
-    table = VersionedTable(spark, out or new_run_dir(spark, "fact_production"))
-    existing = table.read()
-    updated = W.fact_production(m.t.production_orders, m.dim_machine, m.product_history, existing)
-    return _commit_if_changed(table, existing, updated).select(*updated.columns)
+    table = production_fact_table(spark, out or new_run_dir(spark, "fact_production"))
+    mark, orders = table.newest_version(), m.t.production_orders
+    if mark is not None:
+        orders = orders.where(F.col("updated_at") > F.lit(mark).cast("timestamp"))
+    table.merge(W.production_fact_rows(orders, m.dim_machine, m.product_history))
+    return table.read()
 
 
 def merge_sensor_fact(spark: SparkSession, readings: DataFrame, machines: DataFrame, machine_dim: DataFrame,
@@ -171,7 +179,7 @@ def warehouse_build(spark: SparkSession, root: str, out: str | None = None) -> D
     second = wave({
         "dim_product": (lambda: W.dim_product(products_hist),),
         "dim_employee": (lambda: W.dim_employee(employees_hist),),
-        "fact_production": (lambda: W.fact_production(t.production_orders, dim_machine, products_hist),),
+        "fact_production": (lambda: W.production_fact_rows(t.production_orders, dim_machine, products_hist),),
         "fact_quality": (lambda: W.fact_quality(t.quality_inspections, t.production_orders, dim_machine,
                                                 products_hist, employees_hist),),
         "fact_maintenance": (lambda: W.fact_maintenance(t.maintenance_logs, t.material_movements, t.machines,

@@ -182,17 +182,6 @@ def upsert(target: DataFrame | None, delta: DataFrame, key) -> DataFrame:
     return target.join(delta.select(*keys), keys, "left_anti").unionByName(delta)
 
 
-def fact_production(orders: DataFrame, machine_dim: DataFrame, products_hist: DataFrame,
-                    existing: DataFrame | None = None) -> DataFrame:
-    """Production fact, built in full or merged from the increment of order rows
-    updated after the newest row already in the fact."""
-    if existing is None:
-        return production_fact_rows(orders, machine_dim, products_hist)
-    mark = existing.agg(F.max("updated_at")).first()[0]
-    inc = orders if mark is None else orders.where(F.col("updated_at") > F.lit(mark))
-    return upsert(existing, production_fact_rows(inc, machine_dim, products_hist), "order_id")
-
-
 def sensor_fact_rows(readings: DataFrame, machines: DataFrame, machine_dim: DataFrame) -> DataFrame:
     r = resolve_machine_ids(readings, machines)
     mk = broadcast_checked(machine_dim.select("machine_id", "machine_key"))

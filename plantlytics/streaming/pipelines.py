@@ -179,18 +179,6 @@ def merge_by_key(keys):
     return merge
 
 
-def merge_newer_orders(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """A fact row replaces the stored one only when its updated_at is newer (ties
-    keep the stored row), so arrival order and replays do not matter."""
-    if stored is None:
-        return batch
-    both = stored.withColumn("_rank", F.lit(1)).unionByName(batch.withColumn("_rank", F.lit(0)))
-    cols = [c for c in stored.columns if c not in ("order_id",)]
-    best = F.max(F.struct("updated_at", "_rank", *[c for c in cols if c != "updated_at"])).alias("_b")
-    return both.groupBy("order_id").agg(best).select(
-        "order_id", *[F.col(f"_b.{c}").alias(c) for c in cols]).select(*stored.columns)
-
-
 class BreachLog:
     """Appends every breach run to a log once it has ended.
 
@@ -214,7 +202,3 @@ class BreachLog:
             logged = pieces.sparkSession.read.schema(runs.schema).parquet(self.path)
             runs = runs.join(logged, self.COLUMNS, "left_anti")
         runs.coalesce(1).write.mode("append").parquet(self.path)
-
-
-def order_fact_rows(stream_batch: DataFrame, machine_dim: DataFrame, products_hist: DataFrame) -> DataFrame:
-    return W.production_fact_rows(stream_batch, machine_dim, products_hist)
