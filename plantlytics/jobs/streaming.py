@@ -59,15 +59,14 @@ def stream_dedupe(spark: SparkSession, root: str, out: str | None = None) -> Dat
 
 def stream_sensor_windows(spark: SparkSession, root: str, delay: str = P.WINDOW_DELAY,
                           out: str | None = None) -> DataFrame:
-    """Hourly windows (returned) and sliding 24-hour anomaly counts (written beside them)."""
+    """Hourly windows (returned), and sliding 24-hour anomaly counts made from them (written beside them)."""
     t = open_tables(spark, root)
     base = out or new_run_dir(spark, "stream_sensor_windows")
     stream = table_stream(spark, root, "sensor_readings")
-    _merge(spark, P.sliding_anomaly_counts(stream, t.machines, delay), base, "anomaly_counts_24h",
-           P.merge_by_key(["machine_id", "window_start"]))
     hourly = _merge(spark, P.hourly_windows(stream, t.machines, delay), base, "sensor_hourly",
-                    P.merge_by_key(["machine_id", "sensor_type", "hour_start"]))
-    return hourly.read()
+                    P.merge_by_key(["machine_id", "sensor_type", "hour_start"])).read()
+    VersionedTable(spark, f"{base}/anomaly_counts_24h").commit(P.sliding_anomaly_counts(hourly))
+    return hourly
 
 
 def stream_uptime_sessions(spark: SparkSession, root: str, gap_minutes: float = T.DEFAULT_GAP_MINUTES,

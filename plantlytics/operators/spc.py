@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantlytics.functions.columns import month_label, ratio
+from plantlytics.functions.numbering import with_position
 from plantlytics.operators.conform import measurements_mm
 
 FIRST_ARTICLE = "FIRST-ARTICLE"
@@ -99,18 +100,26 @@ def control_chart(inspections: DataFrame, orders: DataFrame) -> DataFrame:
                     "center_range", "range_lcl", "range_ucl", F.coalesce(outside, F.lit(False)).alias("out_of_control")))
 
 
+def lower_medians(rows: DataFrame, group: str, value: str, row_id: str) -> DataFrame:
+    """``group`` and its exact lower ``median`` of ``value`` (both never null).
+
+    The values are numbered over sorted ranges, so no task holds all values of a group,
+    not even if most of them are equal; ``row_id`` tells equal ones apart.
+    """
+    numbered = with_position(rows.select(group, value, row_id), [F.asc(value), F.asc(row_id)], (group,))
+    middle = numbered.groupBy(group).agg(F.floor((F.count(F.lit(1)) + 1) / 2).alias("position"))
+    return numbered.join(middle, [group, "position"]).select(group, F.col(value).alias("median"))
+
+
 def process_capability(inspections: DataFrame, orders: DataFrame, tolerance: float = SPEC_TOLERANCE_MM) -> DataFrame:
-    """Cp and Cpk per product against lsl/usl = lower median -/+ tolerance.  The lower
-    median is ``percentile_disc(0.5)``, a mergeable aggregate over each product's
-    values; mean and sigma are ordinary partial aggregates."""
+    """Cp and Cpk per product against lsl/usl = lower median -/+ tolerance."""
     m = measurements_mm(inspections, orders).where(
         F.col("value_mm").isNotNull() & F.col("product_code").isNotNull())
     g = m.groupBy("product_code").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("value_mm").alias("mean"), F.stddev_samp("value_mm").alias("sigma"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY value_mm)").alias("_median"))
+        F.count(F.lit(1)).alias("n"), F.avg("value_mm").alias("mean"), F.stddev_samp("value_mm").alias("sigma")).join(
+        lower_medians(m, "product_code", "value_mm", "inspection_id"), "product_code")
     sigma_ok = F.col("sigma").isNotNull() & (F.col("sigma") != 0)
-    lsl = F.col("_median") - F.lit(tolerance)
-    usl = F.col("_median") + F.lit(tolerance)
+    lsl, usl = F.col("median") - F.lit(tolerance), F.col("median") + F.lit(tolerance)
     cpk = F.when(sigma_ok, F.least(F.col("usl") - F.col("mean"), F.col("mean") - F.col("lsl"))
                  / (F.lit(3.0) * F.col("sigma")))
     return (g.select("product_code", "n", "mean", "sigma", lsl.alias("lsl"), usl.alias("usl"))

@@ -8,7 +8,9 @@ that sends a large share of all telemetry is spread over many tasks.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 from plantlytics.functions.columns import minutes_between, ratio, seconds_between, ts_lit
 from plantlytics.functions.intervals import join_points_to_intervals
 from plantlytics.functions.machines import resolve_machine_ids
+from plantlytics.functions.numbering import with_position
 from plantlytics.functions.sequences import with_previous, with_run_id
 from plantlytics.functions.versions import broadcast_checked, latest_per_key
 from plantlytics.operators.conform import dedupe_latest
@@ -331,14 +334,19 @@ def run_means_vs_defects(runs: DataFrame, readings: DataFrame, inspections: Data
 DEFAULT_SCORE_THRESHOLD = 3.0
 
 
+def hourly_means(readings: DataFrame, machines: DataFrame) -> DataFrame:
+    """Mean ``m`` of each machine, sensor and UTC hour, every reading counted once."""
+    return dedupe_latest(readings, machines, keep=["value"]).groupBy(
+        "machine_id", "sensor_type", F.date_trunc("hour", "reading_timestamp").alias("hour_start")).agg(
+        F.avg(_value()).alias("m"))
+
+
 def sensor_anomaly_scores(readings: DataFrame, machines: DataFrame,
                           threshold: float = DEFAULT_SCORE_THRESHOLD) -> DataFrame:
     """Root-mean-square z-score of each machine-hour's sensor means against that
     machine's usual hourly levels.  The per (machine, sensor) baseline is a small
     table, joined back after a size check."""
-    hourly = dedupe_latest(readings, machines, keep=["value"]).groupBy(
-        "machine_id", "sensor_type", F.date_trunc("hour", "reading_timestamp").alias("hour_start")).agg(
-        F.avg(_value()).alias("m"))
+    hourly = hourly_means(readings, machines)
     base = hourly.groupBy("machine_id", "sensor_type").agg(F.avg("m").alias("mu"), F.stddev_samp("m").alias("sd"))
     z = (hourly.join(broadcast_checked(base), ["machine_id", "sensor_type"])
          .where(F.col("sd").isNotNull() & (F.col("sd") != 0))
@@ -347,3 +355,45 @@ def sensor_anomaly_scores(readings: DataFrame, machines: DataFrame,
         F.count(F.lit(1)).alias("sensors"), F.sqrt(F.avg(F.col("z") * F.col("z"))).alias("score"))
         .withColumn("is_anomaly", F.col("score") > F.lit(float(threshold))))
 
+
+# A pair of sensors that disagrees with its usual correlation by this much scores 0.
+USUAL_SURPRISE = 4.0
+# Correlations over few hours are drawn towards zero as if this many hours without one were added.
+DOUBTFUL_HOURS = 20.0
+FLAG_SHARE = 0.01
+
+
+def _level() -> F.Column:
+    """Where an hour's mean lies among the machine's hours, from -1.7 (lowest) to 1.7, with variance 1."""
+    order = Window.partitionBy("machine_id", "sensor_type").orderBy("m")
+    return F.lit(12.0 ** 0.5) * ((F.percent_rank().over(order) + F.cume_dist().over(order)) / 2 - 0.5)
+
+
+def sensor_combination_anomalies(readings: DataFrame, machines: DataFrame, flag_share: float = FLAG_SHARE) -> DataFrame:
+    """Machine-hours whose sensor means are unusual together, although each alone looks normal.
+
+    Means become ranks among the machine's own hours, so one extreme value has no
+    weight.  For every pair of sensors the machine's usual correlation says how far the two
+    ranks together are from normal; what the more extreme of the two explains by itself is
+    taken off.  The most surprising pair gives the score, scaled to -1 to 1.  The
+    ``flag_share`` of rows with the highest scores are flagged, their number rounded down.
+    """
+    levels = hourly_means(readings, machines).withColumn("z", _level())
+    hours = levels.groupBy("machine_id", "hour_start").agg(
+        F.count(F.lit(1)).alias("sensors"),
+        *[F.max(F.when(F.col("sensor_type") == name, F.col("z"))).alias(name) for name in SENSOR_TYPES]).where("sensors >= 2")
+    pairs = list(combinations(SENSOR_TYPES, 2))
+    both = [F.col(a).isNotNull() & F.col(b).isNotNull() for a, b in pairs]
+    usual = hours.groupBy("machine_id").agg(*[
+        (F.corr(a, b) * F.count_if(c) / (F.count_if(c) + DOUBTFUL_HOURS)).alias(f"{a}_{b}") for (a, b), c in zip(pairs, both)])
+
+    def surprise(a: str, b: str) -> F.Column:
+        x, y, r = F.col(a), F.col(b), F.nanvl(F.col(f"{a}_{b}"), F.lit(None).cast("double"))
+        return (x * x - 2 * r * x * y + y * y) / (1 - r * r) - F.greatest(x * x, y * y)
+
+    most = F.greatest(F.lit(0.0), *[surprise(a, b) for a, b in pairs])
+    scored = hours.join(usual, "machine_id").select(
+        "machine_id", "hour_start", "sensors", ((most - USUAL_SURPRISE) / (most + USUAL_SURPRISE)).alias("score"))
+    ranked = with_position(scored, [F.desc("score"), F.asc("machine_id"), F.asc("hour_start")])
+    flagged = math.floor(ranked.count() * flag_share)
+    return ranked.withColumn("is_anomaly", F.col("position") <= flagged).drop("position")

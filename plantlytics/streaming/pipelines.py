@@ -140,12 +140,17 @@ def hourly_windows(stream: DataFrame, machines: DataFrame, delay: str = WINDOW_D
                     "avg_value", "min_value", "max_value", "anomaly_count"))
 
 
-def sliding_anomaly_counts(stream: DataFrame, machines: DataFrame, delay: str = WINDOW_DELAY) -> DataFrame:
-    r = resolve_stream(stream, machines).withWatermark("reading_timestamp", delay)
-    return (r.groupBy("machine_id", F.window("reading_timestamp", "24 hours", "1 hour"))
-            .agg(F.count_if(F.col("is_anomaly_flagged")).alias("anomaly_count"))
-            .select("machine_id", F.col("window.start").alias("window_start"),
-                    F.col("window.end").alias("window_end"), "anomaly_count"))
+def sliding_anomaly_counts(hourly: DataFrame, hours: int = 24) -> DataFrame:
+    """Flagged readings per machine in windows of ``hours`` that start every hour, from hourly counts.
+
+    A machine's hour is one row, which counts in ``hours`` windows; readings are not copied.
+    """
+    counts = hourly.groupBy("machine_id", "hour_start").agg(F.sum("anomaly_count").alias("n"))
+    length = F.make_interval(hours=F.lit(hours))
+    starts = F.sequence(F.col("hour_start") - F.make_interval(hours=F.lit(hours - 1)), "hour_start", F.expr("INTERVAL 1 HOUR"))
+    return (counts.select("machine_id", F.explode(starts).alias("window_start"), "n")
+            .groupBy("machine_id", "window_start").agg(F.sum("n").alias("anomaly_count"))
+            .select("machine_id", "window_start", (F.col("window_start") + length).alias("window_end"), "anomaly_count"))
 
 
 class BatchMerge:

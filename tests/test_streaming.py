@@ -134,3 +134,13 @@ def test_later_runs_keep_alerts_and_sessions_equal_to_the_batch_result(spark, sc
     assert added > newest
     days = spark.read.parquet(f"{out}/sessions/sessions_by_day/{added}").select("day").distinct().collect()
     assert [str(r.day) for r in days] == ["2024-03-05"]
+
+
+def test_sliding_counts_from_hours_equal_windows_over_readings(spark):
+    rows = [(f"M{i % 3}", f"2024-02-{27 + i % 3} {i % 24:02}:{i % 60:02}:00", i % 4 == 0) for i in range(300)]
+    readings = spark.createDataFrame(rows, "machine_id string, t string, flagged boolean").withColumn("t", F.to_timestamp("t"))
+    hourly = readings.groupBy("machine_id", F.date_trunc("hour", "t").alias("hour_start")).agg(
+        F.count_if("flagged").alias("anomaly_count"))
+    want = readings.groupBy("machine_id", F.window("t", "24 hours", "1 hour").alias("w")).agg(
+        F.count_if("flagged").alias("anomaly_count")).select("machine_id", "w.start", "w.end", "anomaly_count")
+    assert sorted(pipelines.sliding_anomaly_counts(hourly).collect()) == sorted(want.collect())
