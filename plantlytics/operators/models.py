@@ -1,6 +1,6 @@
 """Predictive models on Spark ML: machine failure risk (logistic regression on
 the daily feature rows) and order defect-rate prediction with a conformal
-interval.
+interval from partly pooled machine and product effects.
 
 Both split by time: everything fitted (imputation, indexing, the model and the
 interval width) sees only rows before the split date, and the later rows are
@@ -11,13 +11,13 @@ from __future__ import annotations
 
 import json
 import logging
+from collections.abc import Callable
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -135,51 +135,79 @@ def failure_risk(features: DataFrame, model_path: str, metrics_path: str, split:
 SENSOR_MEAN_COLUMNS = [f"mean_{t}" for t in SENSOR_TYPES]
 # Coverage of the prediction interval (two-sided, from calibration residuals).
 INTERVAL_COVERAGE = 0.9
-# Training orders ending in this many final days of the training period calibrate
-# the model choice and the interval width.
+# Training orders ending in this many final days of the training period calibrate the interval width.
 CALIBRATION_DAYS = 61
 
 
-def _rmse(df: DataFrame, pred: str, actual: str = "actual_rate") -> float:
-    return df.agg(F.sqrt(F.avg((F.col(pred) - F.col(actual)) ** 2))).first()[0]
-
-
-def _regression_pipeline() -> Pipeline:
-    return Pipeline(stages=[
-        StringIndexer(inputCols=["machine_id", "product_code"], outputCols=["_machine_ix", "_product_ix"],
-                      handleInvalid="keep"),
-        VectorAssembler(inputCols=["_machine_ix", "_product_ix", *SENSOR_MEAN_COLUMNS], outputCol="_features"),
-        GBTRegressor(featuresCol="_features", labelCol="actual_rate", maxIter=30, maxDepth=3, stepSize=0.05,
-                     minInstancesPerNode=10, subsamplingRate=0.8, maxBins=128, seed=SEED),
-    ])
+# A sensor counts only as far as its slope is clearly more than chance: its F value must exceed this.
+LEAST_F = 4.0
+
+
+def pooled_effects(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """``key`` and ``effect``: how far its mean of ``value`` lies from the overall mean, drawn towards zero.
+
+    Keys with few rows are drawn most.  How much follows from the variance between keys
+    and the one within them: without more spread between keys than chance gives, all effects are zero.
+    """
+    groups = rows.groupBy(key).agg(F.count(value).alias("n"), F.avg(value).alias("mean"), F.var_pop(value).alias("var"))
+    total = groups.agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("groups"), F.sum(F.col("n") * F.col("n")).alias("squares"),
+                       (F.sum(F.col("n") * F.col("mean")) / F.sum("n")).alias("mean"), F.sum(F.col("n") * F.col("var")).alias("within"),
+                       F.sum(F.col("n") * F.col("mean") ** 2).alias("between")).first()
+    within = between = 0.0
+    if total.groups > 1 and total.n > total.groups:
+        within = total.within / (total.n - total.groups)
+        spread = (total.between - total.n * total.mean ** 2) / (total.groups - 1)
+        between = max(0.0, (spread - within) * (total.groups - 1) / (total.n - total.squares / total.n))
+    trust = F.col("n") * between / (F.col("n") * between + within) if between > 0 else F.lit(0.0)
+    return groups.select(key, (trust * (F.col("mean") - F.lit(total.mean))).alias("effect"))
+
+
+def fit_defect_rates(train: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Learn overall mean, machine and product effects and sensor slopes, each from what the ones
+    before leave unexplained.  Returns a function that adds ``prediction`` to rows."""
+    mean = train.agg(F.avg("actual_rate")).first()[0]
+    effects: list[tuple[str, DataFrame]] = []
+    slopes: list[tuple[str, float, float]] = []
+
+    def predict(rows: DataFrame) -> DataFrame:
+        found = rows.withColumn("prediction", F.lit(mean))
+        for key, effect in effects:
+            found = found.join(effect, key, "left").withColumn(
+                "prediction", F.col("prediction") + F.coalesce("effect", F.lit(0.0))).drop("effect")
+        for sensor, usual, slope in slopes:
+            found = found.withColumn("prediction", F.col("prediction") + F.coalesce(slope * (F.col(sensor) - usual), F.lit(0.0)))
+        return found
+
+    def unexplained() -> DataFrame:
+        return predict(train).withColumn("_left", F.col("actual_rate") - F.col("prediction"))
+
+    for key in ("machine_id", "product_code"):
+        effects.append((key, pooled_effects(unexplained(), key, "_left")))
+    for sensor in SENSOR_MEAN_COLUMNS:
+        known = unexplained().where(F.col(sensor).isNotNull())
+        s = known.agg(F.count(F.lit(1)).alias("n"), F.avg(sensor).alias("usual"), F.var_pop(sensor).alias("var"),
+                      F.covar_pop(sensor, "_left").alias("covar"), F.corr(sensor, "_left").alias("r")).first()
+        if s.n > 2 and s.var and s.r is not None and abs(s.r) < 1:
+            f = s.r ** 2 * (s.n - 2) / (1 - s.r ** 2)
+            if f > LEAST_F:
+                slopes.append((sensor, s.usual, (1 - LEAST_F / f) * s.covar / s.var))
+    return predict
 
 
 def quality_prediction(orders_with_features: DataFrame, metrics_path: str, split: str = SPLIT_DATE) -> DataFrame:
     """Predict each order's defect rate.  Input: one row per completed order with
     order_id, machine_id, product_code, actual_end, actual_rate and the in-run
-    sensor means.  On the final ``CALIBRATION_DAYS`` of the training period the
-    trees are compared with predicting the training mean, and the better one is
-    refit on the whole training period; the interval half-width is the
-    calibration residuals' ``INTERVAL_COVERAGE`` quantile."""
-    cutoff = ts_lit(f"{split} 00:00:00")
-    d = orders_with_features.fillna(training_medians(
-        orders_with_features.where(F.col("actual_end") < cutoff), SENSOR_MEAN_COLUMNS))
+    sensor means.  The interval half-width is the ``INTERVAL_COVERAGE`` quantile of the
+    errors on the final ``CALIBRATION_DAYS`` of the training period, by a fit on the
+    days before them."""
+    cutoff, d = ts_lit(f"{split} 00:00:00"), orders_with_features
     train, test = d.where(F.col("actual_end") < cutoff), d.where(F.col("actual_end") >= cutoff)
     calib_from = cutoff - F.make_interval(days=F.lit(CALIBRATION_DAYS))
     fit_part, calib = train.where(F.col("actual_end") < calib_from), train.where(F.col("actual_end") >= calib_from)
-
-    fit_mean = fit_part.agg(F.avg("actual_rate")).first()[0]
-    trees = _regression_pipeline().fit(fit_part)
-    c = trees.transform(calib).withColumn("_mean", F.lit(fit_mean))
-    use_trees = _rmse(c, "prediction") <= _rmse(c, "_mean")
-    resid = F.abs(F.col("prediction" if use_trees else "_mean") - F.col("actual_rate"))
-    half_width = c.select(resid.alias("r")).approxQuantile("r", [INTERVAL_COVERAGE], 0.001)[0]
-
+    resid = F.abs(F.col("prediction") - F.col("actual_rate"))
+    half_width = fit_defect_rates(fit_part)(calib).select(resid.alias("r")).approxQuantile("r", [INTERVAL_COVERAGE], 0.001)[0]
     train_mean = train.agg(F.avg("actual_rate")).first()[0]
-    if use_trees:
-        scored = _regression_pipeline().fit(train).transform(test)
-    else:
-        scored = test.withColumn("prediction", F.lit(train_mean))
+    scored = fit_defect_rates(train)(test)
     pred = F.least(F.greatest(F.col("prediction"), F.lit(0.0)), F.lit(1.0))
     out = (scored.withColumn("predicted_rate", pred)
            .withColumn("interval_low", F.greatest(F.col("predicted_rate") - F.lit(half_width), F.lit(0.0)))
@@ -189,7 +217,7 @@ def quality_prediction(orders_with_features: DataFrame, metrics_path: str, split
                     F.sqrt(F.avg((F.lit(train_mean) - F.col("actual_rate")) ** 2)).alias("baseline_rmse"),
                     F.avg(F.col("actual_rate").between(F.col("interval_low"), F.col("interval_high")).cast("double"))
                     .alias("coverage"), F.count(F.lit(1)).alias("n")).first()
-    metrics = {"model": "gbt" if use_trees else "training_mean", "test_orders": stats.n, "test_rmse": stats.rmse,
+    metrics = {"test_orders": stats.n, "test_rmse": stats.rmse,
                "baseline_rmse": stats.baseline_rmse, "interval_coverage": stats.coverage,
                "interval_half_width": half_width}
     d.sparkSession.createDataFrame([(json.dumps(metrics),)], "metrics string").write.mode(

@@ -2,6 +2,7 @@
 time, keep their bands consistent and are reproducible."""
 
 import json
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from compare import assert_same_rows
 from table_folders import data_dir
 from plantlytics.jobs import models as J
 from plantlytics.operators.features import FEATURE_COLUMNS
+from plantlytics.operators.models import pooled_effects
 from plantlytics.jobs.models_sql import MAINTENANCE_FEATURES_SQL
 
 
@@ -38,11 +40,25 @@ def test_failure_risk_scores_only_later_rows(spark, scratch_dir):
     assert again.exceptAll(scored).count() == 0
 
 
-def test_quality_prediction_interval_and_error(spark, scratch_dir):
-    root = data_dir("sf0.01")
-    out = J.quality_prediction(spark, root, out=scratch_dir)
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_quality_prediction_interval_and_error(spark, scratch_dir, scale):
+    out = J.quality_prediction(spark, data_dir(scale), out=scratch_dir)
     assert out.where((F.col("interval_low") > F.col("predicted_rate"))
                      | (F.col("predicted_rate") > F.col("interval_high"))).count() == 0
+    assert out.select("predicted_rate").distinct().count() > 10
     metrics = _metrics(spark, scratch_dir + "/metrics")
-    assert metrics["test_rmse"] <= metrics["baseline_rmse"] + 1e-12
+    assert metrics["test_rmse"] <= metrics["baseline_rmse"]
     assert 0.8 <= metrics["interval_coverage"] <= 1.0
+
+
+def test_effects_are_drawn_towards_zero(spark):
+    draw = random.Random(1)
+    true = {"good": -1.0, "bad": 1.0, **{f"m{i}": draw.gauss(0, 1) for i in range(20)}}
+    rows = [(name, effect + draw.gauss(0, 2)) for name, effect in true.items() for _ in range(3 if name == "bad" else 60)]
+    found = {r.key: r for r in pooled_effects(spark.createDataFrame(rows, "key string, value double"), "key", "value").collect()}
+    means = {name: sum(v for n, v in rows if n == name) / sum(n == name for n, _ in rows) for name in true}
+    overall = sum(v for _, v in rows) / len(rows)
+    kept = {name: found[name].effect / (means[name] - overall) for name in true}
+    assert all(0 < k < 1 for k in kept.values()) and kept["bad"] < 0.6 < 0.85 < kept["good"]
+    same = spark.createDataFrame([(str(i % 5), float(i // 5 % 2)) for i in range(100)], "key string, value double")
+    assert {r.effect for r in pooled_effects(same, "key", "value").collect()} == {0.0}
