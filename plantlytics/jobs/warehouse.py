@@ -82,11 +82,14 @@ def merge_sensor_fact(spark: SparkSession, readings: DataFrame, machines: DataFr
     A reading that arrives again with other values replaces the stored one, also when
     its month changed.  Only months that hold new or changed readings are written anew,
     so replaying an increment writes nothing.  A month's rows are spread over several tasks.
+    A month that loses its last reading gets a row without a reading_id, as a partition is
+    only replaced by rows; ``read_sensor_fact`` leaves it out.
     """
     rows = W.sensor_fact_rows(readings, machines, machine_dim).withColumn("month", month_label("reading_timestamp"))
     if path_exists(spark, path):
         fact = spark.read.schema(rows.schema).parquet(path)
         content = F.struct(*[c for c in rows.columns if c != "reading_id"])
+        fact = fact.where("reading_id is not null")
         known = fact.select("reading_id", content.alias("known"))
         changed = rows.withColumn("new", content).join(known, "reading_id", "left").where(~F.col("known").eqNullSafe(F.col("new")))
         changed = changed.select(*rows.columns, F.col("known.month").alias("old_month")).persist()
@@ -95,12 +98,19 @@ def merge_sensor_fact(spark: SparkSession, readings: DataFrame, machines: DataFr
         kept = fact.where(F.col("month").isin(touched)).join(changed.select("reading_id"), "reading_id", "left_anti")
         if touched:
             merged = kept.unionByName(changed.drop("old_month"))
-            write_partitioned(_spread(merged), path, "month")
+            left = {r["month"] for r in merged.select("month").distinct().collect()}
+            emptied = spark.createDataFrame([(m,) for m in touched if m not in left], "month string")
+            write_partitioned(_spread(merged.unionByName(emptied, allowMissingColumns=True)), path, "month")
         changed.unpersist()
     else:
         write_partitioned(_spread(rows), path, "month")
 
 
+def read_sensor_fact(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path).where("reading_id is not null").select(
+        "reading_id", "date_key", "time_key", "machine_id", "machine_key", "sensor_type", "reading_value", "reading_timestamp")
+
+
 def _spread(rows: DataFrame, tasks_per_month: int = 8) -> DataFrame:
     return rows.repartition("month", F.pmod(F.hash("reading_id"), F.lit(tasks_per_month)))
 
@@ -109,9 +119,7 @@ def fact_sensor_readings_incremental(spark: SparkSession, root: str, out: str |
     m = Marts(spark, root)
     path = out or new_run_dir(spark, "fact_sensor_readings")
     merge_sensor_fact(spark, m.t.sensor_readings, m.t.machines, m.dim_machine, path)
-    cols = ["reading_id", "date_key", "time_key", "machine_id", "machine_key", "sensor_type", "reading_value",
-            "reading_timestamp"]
-    return spark.read.parquet(path).select(*cols)
+    return read_sensor_fact(spark, path)
 
 
 def fact_quality(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantlytics.functions.columns import ts_lit
@@ -42,23 +42,9 @@ def training_medians(train: DataFrame, cols: list[str]) -> dict:
     return {c: float(found[c]) if found[c] is not None else 0.0 for c in cols}
 
 
-# A machine's mean of failures_30d over its earlier feature rows: its failure
-# history up to the day before, which the model uses next to the day's features.
-HISTORY_COLUMN = "failure_rate_history"
-RISK_COLUMNS = FEATURE_COLUMNS + [HISTORY_COLUMN]
-
-
-def with_failure_history(features: DataFrame) -> DataFrame:
-    earlier = Window.partitionBy("machine_id").orderBy("feature_date").rowsBetween(Window.unboundedPreceding, -1)
-    return features.withColumn(HISTORY_COLUMN, F.avg(F.col("failures_30d").cast("double")).over(earlier))
-
-
-# Candidate feature sets: every feature, or the failure history with the month's
+# Candidate feature sets: every feature, or recent failures with the month's
 # vibration level.  The choice is made on training data only.
-RISK_FEATURE_SETS = {
-    "all": RISK_COLUMNS,
-    "history": [HISTORY_COLUMN, "failures_30d", "vib_mean_30d"],
-}
+RISK_FEATURE_SETS = {"all": FEATURE_COLUMNS, "few": ["failures_30d", "vib_mean_30d"]}
 VALIDATION_DAYS = 61
 # A label looks this many days ahead, so training ends that long before scored rows begin.
 LABEL_DAYS = 7
@@ -89,14 +75,14 @@ def failure_risk(features: DataFrame, model_path: str, metrics_path: str, split:
     overfit machine-specific levels on this weak signal).  The feature set is
     chosen by validation on the end of the training period.  Missing values take
     the training median; positives are up-weighted by the training class ratio.
-    ``top_feature`` is the day's feature (not the history) with the largest contribution |coefficient x
+    ``top_feature`` is the feature with the largest contribution |coefficient x
     standardized value| on that row.  Test recall (at probability 0.5) and ROC
     area are written to ``metrics_path``; the fitted pipeline to ``model_path``."""
-    rows = with_failure_history(features).select(
-        "machine_id", "feature_date", "label", *[F.col(c).cast("double").alias(c) for c in RISK_COLUMNS])
+    rows = features.select(
+        "machine_id", "feature_date", "label", *[F.col(c).cast("double").alias(c) for c in FEATURE_COLUMNS])
     rows = rows.withColumn("_y", F.col("label").cast("double"))
     before = F.col("feature_date") <= F.date_sub(F.lit(split).cast("date"), LABEL_DAYS)
-    medians = training_medians(rows.where(before), RISK_COLUMNS)
+    medians = training_medians(rows.where(before), FEATURE_COLUMNS)
     rows = rows.fillna(medians)
     train, test = rows.where(before), rows.where(F.col("feature_date") >= F.lit(split).cast("date"))
     # Choose the feature set by ROC area on the last VALIDATION_DAYS of training.
@@ -116,7 +102,7 @@ def failure_risk(features: DataFrame, model_path: str, metrics_path: str, split:
     scored = (model.transform(test).withColumn("probability", vector_to_array("probability")[1])
               .withColumn("_z", vector_to_array("_features")))
     contributions = [F.struct(F.abs(F.lit(coefficients[i]) * F.col("_z")[i]).alias("w"), F.lit(c).alias("name"))
-                     for i, c in enumerate(columns) if c in FEATURE_COLUMNS]
+                     for i, c in enumerate(columns)]
     scored = scored.withColumn("top_feature", F.array_max(F.array(*contributions))["name"])
     auc = evaluator.evaluate(scored)
     hits = scored.agg(F.count_if(F.col("label") & (F.col("probability") >= 0.5)).alias("tp"),

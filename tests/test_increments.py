@@ -36,3 +36,16 @@ def test_sensor_fact_takes_corrections_late_readings_and_replays(spark, scratch_
 def test_retention_without_expired_months(spark):
     found = conform.retention_archive(spark, data_dir("odd"), keep_days=100_000)
     assert found.count() > 0 and found.where("destination = 'archive'").count() == 0
+
+
+def test_corrected_clock_leaves_no_second_copy_of_a_reading(spark, scratch_dir):
+    m = Marts(spark, data_dir("odd"))
+    rows = m.t.sensor_readings.orderBy("reading_id").limit(20)
+    wrong = rows.limit(1).withColumn("reading_timestamp", F.to_timestamp(F.lit("2031-05-01 00:00:00")))
+    ids = [r.reading_id for r in wrong.collect()]
+    path = scratch_dir + "/fact"
+    for step in (rows.where(~F.col("reading_id").isin(ids)).union(wrong), rows, rows, wrong):
+        warehouse.merge_sensor_fact(spark, step, m.t.machines, m.dim_machine, path)
+        found = warehouse.read_sensor_fact(spark, path)
+        assert found.count() == 20 == found.select("reading_id").distinct().count()
+    assert found.where("year(reading_timestamp) = 2031").count() == 1
