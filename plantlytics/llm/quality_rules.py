@@ -27,6 +27,8 @@ LINE_TEXTS = 20
 #: On small hosts more than this many are enough, if they are also more than this share of the host's texts.
 SMALL_HOST_TEXTS = 2
 SMALL_HOST_SHARE = 0.5
+#: Furniture lines that are sent to every task; more are joined.
+MOST_BROADCAST_LINES = 4_000_000
 #: Outside furniture a document needs LEAST_WORDS too, and this share of its words.
 OWN_SHARE = 0.1
 
@@ -92,10 +94,14 @@ def _text_id(text: Column, host: Column) -> Column:
     return F.xxhash64(F.coalesce(host.cast("string"), F.lit("")), text)
 
 
-def common_lines(docs: DataFrame, text: str = "text", host: str = "source") -> DataFrame:
-    """``text_id`` and ``common``, the keys of the lines of that text that are furniture on its host.
+def _on_host(line_key: Column, host: Column) -> Column:
+    return F.xxhash64(F.coalesce(host.cast("string"), F.lit("")), line_key)
 
-    Copies of one text count once.  An array is never longer than its text has lines.
+
+def furniture_lines(docs: DataFrame, text: str = "text", host: str = "source") -> tuple[DataFrame, DataFrame]:
+    """The keys of lines that are furniture on their host, and those of all lines by text.
+
+    Copies of one text count once.
     """
     texts = docs.select(F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), F.col(text).alias("text"),
                         _text_id(F.col(text), F.col(host)).alias("text_id"))
@@ -105,7 +111,37 @@ def common_lines(docs: DataFrame, text: str = "text", host: str = "source") -> D
     sizes = lines.select("host", "text_id").distinct().groupBy("host").agg(F.count("*").alias("texts"))
     furniture = stored(spread.join(sizes, "host").where(
         (F.col("n") > LINE_TEXTS) | (F.col("n") > SMALL_HOST_SHARE * F.col("texts"))).select("host", "key"), "furniture")
-    return lines.join(furniture, ["host", "key"]).groupBy("text_id").agg(F.collect_list("key").alias("common"))
+    return furniture, lines
+
+
+def _with_common(found: DataFrame, furniture: DataFrame, lines: DataFrame, text: Column, host: Column) -> DataFrame:
+    """``found`` with ``common``, the keys of the text's lines that are furniture, or null if it has none.
+
+    Up to MOST_BROADCAST_LINES furniture lines (8 bytes each) go to every task, so texts stay where
+    they are.  More are joined to the texts that carry them.
+    """
+    if furniture.count() > MOST_BROADCAST_LINES:
+        common = stored(lines.join(furniture, ["host", "key"]).groupBy("text_id").agg(
+            F.collect_list(_on_host(F.col("key"), F.col("host"))).alias("common")), "common-lines")
+        return found.withColumn("text_id", _text_id(text, host)).join(common, "text_id", "left").drop("text_id")
+    keys = np.sort(np.array([r[0] for r in furniture.select(_on_host(F.col("key"), F.col("host"))).collect()], np.int64))
+    shared = found.sparkSession.sparkContext.broadcast(keys)
+
+    @F.pandas_udf("array<long>")
+    def among_furniture(of_texts):
+        known = shared.value
+
+        def held(of_lines):
+            if of_lines is None or not len(known):
+                return None
+            place = np.minimum(np.searchsorted(known, of_lines), len(known) - 1)
+            common = np.unique(of_lines[known[place] == of_lines])
+            return common if len(common) else None
+
+        return of_texts.map(held)
+
+    return found.withColumn("common", among_furniture(
+        F.transform(F.split(text, "\n"), lambda line: _on_host(_line_key(line), host))))
 
 
 def apply_rules(docs: DataFrame, text: str = "text", host: str = "source") -> DataFrame:
@@ -114,15 +150,14 @@ def apply_rules(docs: DataFrame, text: str = "text", host: str = "source") -> Da
     Every row gets a verdict, repeated rows each their own.  A null text stays null and
     fails, as it has no words.
     """
-    common = stored(common_lines(docs, text, host), "common-lines")
-    found = with_measures(docs, text).withColumn("text_id", _text_id(F.col(f"row.{text}"), F.col(f"row.{host}")))
-    found = found.join(common, "text_id", "left").withColumn("lines", F.split(f"row.{text}", "\n"))
-    own = F.filter("lines", lambda line: ~F.array_contains("common", _line_key(line)))
-    clean = F.when(F.col("common").isNull(), F.col(f"row.{text}")).otherwise(F.array_join(own, "\n"))
+    row_text, row_host = F.col("row")[text], F.col("row")[host]
+    found = _with_common(with_measures(docs, text), *furniture_lines(docs, text, host), row_text, row_host)
+    own = F.filter(F.split(row_text, "\n"), lambda line: ~F.array_contains("common", _on_host(_line_key(line), row_host)))
+    clean = F.when(F.col("common").isNull(), row_text).otherwise(F.array_join(own, "\n"))
     left = F.size(F.filter(F.split("clean_text", r"[\x20\x09-\x0D]+"), lambda word: word != ""))
     rich = (left >= LEAST_WORDS) & (left >= OWN_SHARE * F.col("n_words"))
     return found.withColumn("clean_text", clean).withColumn("base_failed", base_failed()).withColumn(
-        "kept", ~F.col("base_failed") & F.coalesce(rich, F.lit(False))).drop("text_id", "common", "lines")
+        "kept", ~F.col("base_failed") & F.coalesce(rich, F.lit(False))).drop("common")
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:

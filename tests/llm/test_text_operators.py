@@ -112,7 +112,9 @@ def test_common_lines_go_and_empty_shells_are_rejected(spark):
     assert found[101].kept and found[101].clean_text == notice
 
 
-def test_common_lines_on_large_and_small_hosts(spark):
+@pytest.mark.parametrize("most", [quality_rules.MOST_BROADCAST_LINES, 0])
+def test_common_lines_on_large_and_small_hosts(spark, monkeypatch, most):
+    monkeypatch.setattr(quality_rules, "MOST_BROADCAST_LINES", most)
     # made-up sites: 30 of 1,000 texts carry a notice on the large one, 3 of 4 on the small one
     own = lambda i: " ".join(f"w{chr(97 + k)}{''.join(chr(97 + int(d)) for d in str(i))}" for k in range(12))
     rows = [(i, own(i) + "\nLicence notice" * (i < 30), "large") for i in range(1000)]
