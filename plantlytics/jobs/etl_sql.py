@@ -108,3 +108,15 @@ SELECT CAST(strftime(full_date, '%Y%m%d') AS INTEGER) AS date_key, full_date,
        CASE WHEN isodow(full_date) < 6 THEN 3 ELSE 0 END AS shift_count_per_day
 FROM d
 """
+
+CONFORMED_DIMENSIONS_SQL = """
+WITH m AS (SELECT 'supplier' AS dimension, supplier_code AS code, supplier_name AS name, supplier_category AS grp FROM suppliers
+           UNION ALL SELECT 'customer', customer_code, customer_name, region FROM customers)
+SELECT dimension, row_number() OVER (PARTITION BY dimension ORDER BY code) AS member_key, code AS member_code,
+       name AS member_name, grp AS member_group, NULL AS start_time, NULL AS end_time FROM m
+UNION ALL VALUES ('supplier', -1, 'UNKNOWN', 'Unknown Supplier', 'Unknown', NULL, NULL),
+                 ('customer', -1, 'UNKNOWN', 'Unknown Customer', 'Unknown', NULL, NULL),
+                 ('shift', 1, 'SHIFT-A', 'Day Shift', NULL, '06:00:00', '14:00:00'),
+                 ('shift', 2, 'SHIFT-B', 'Afternoon Shift', NULL, '14:00:00', '22:00:00'),
+                 ('shift', 3, 'SHIFT-C', 'Night Shift', NULL, '22:00:00', '06:00:00')
+"""

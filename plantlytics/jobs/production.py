@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plantlytics.jobs.common import open_tables
+from plantlytics.jobs.common import AS_OF, materialize, open_tables
 from plantlytics.operators import production as P
 
 
@@ -57,3 +57,15 @@ def dashboard_summary(spark: SparkSession, root: str, date_from=None, date_to=No
     t = open_tables(spark, root)
     return P.dashboard_summary(t.production_orders, t.downtime_events, t.maintenance_logs, t.quality_inspections,
                                date_from, date_to)
+
+
+def on_time_delivery(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    t = open_tables(spark, root)
+    return P.on_time_delivery(t.shipments, t.customers, as_of)
+
+
+def shift_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The supervisors' report per line and shift, written as a table."""
+    t = open_tables(spark, root)
+    return materialize(spark, P.shift_report(t.machines, t.production_orders, t.downtime_events, t.quality_inspections),
+                       "shift_report", out)

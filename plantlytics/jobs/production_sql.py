@@ -174,3 +174,36 @@ SELECT total_units, good_units, good_units / nullif(total_units, 0) AS yield, do
        inspections, defects / nullif(sampled, 0) AS defect_rate
 FROM o, e, w, q
 """
+
+ON_TIME_DELIVERY_SQL = """
+WITH s AS (SELECT DISTINCT shipment_id, customer_code, requested_date, delivered_date FROM shipments
+           WHERE delivered_date IS NOT NULL OR requested_date < DATE '2024-12-31')
+SELECT s.customer_code, customer_name, strftime(requested_date, '%Y-%m') AS month, count(*) AS shipments,
+       count(*) FILTER (WHERE delivered_date <= requested_date) AS on_time,
+       floor(10000.0 * count(*) FILTER (WHERE delivered_date <= requested_date) / count(*) + 0.5) / 100 AS otd_pct,
+       count(*) FILTER (WHERE delivered_date <= requested_date) / count(*) >= 0.98 AS meets_target,
+       avg(CAST(delivered_date - requested_date AS DOUBLE)) FILTER (WHERE delivered_date > requested_date) AS avg_days_late
+FROM s LEFT JOIN customers USING (customer_code) GROUP BY 1, 2, 3
+"""
+
+SHIFT_REPORT_SQL = """
+WITH days AS (SELECT unnest(generate_series(DATE '2022-12-31', DATE '2027-01-01', INTERVAL 1 DAY)) AS d),
+shifts AS (SELECT CAST(d AS DATE) AS shift_date, code AS shift_code, d + INTERVAL 1 HOUR * h AS a, d + INTERVAL 1 HOUR * (h + 8) AS b
+           FROM days, (VALUES ('SHIFT-A', 6), ('SHIFT-B', 14), ('SHIFT-C', 22)) AS v(code, h)),
+o AS (SELECT DISTINCT ON (order_id) * FROM production_orders ORDER BY order_id, updated_at DESC),
+e AS (SELECT DISTINCT ON (event_id) * FROM downtime_events),
+q AS (SELECT DISTINCT ON (inspection_id) * FROM quality_inspections),
+r AS (SELECT machine_id, CAST(planned_start AS TIMESTAMP) AS t, 1 AS oc, planned_units AS pu, good_units AS gu, scrap_units AS su,
+             0 AS sc, 0 AS us, 0 AS ic, 0 AS df FROM o
+      UNION ALL SELECT machine_id, CAST(downtime_start AS TIMESTAMP), 0, 0, 0, 0, 1, 0, 0, 0 FROM e
+      UNION ALL SELECT machine_id, a, 0, 0, 0, 0, 0, epoch_us(least(CAST(downtime_end AS TIMESTAMP), b))
+                       - epoch_us(greatest(CAST(downtime_start AS TIMESTAMP), a)), 0, 0
+                FROM e JOIN shifts ON CAST(downtime_start AS TIMESTAMP) < b AND CAST(downtime_end AS TIMESTAMP) > a
+                WHERE downtime_end > downtime_start
+      UNION ALL SELECT machine_id, CAST(inspection_timestamp AS TIMESTAMP), 0, 0, 0, 0, 0, 0, 1, defects_found FROM q)
+SELECT line_code, shift_date, shift_code, CAST(sum(oc) AS BIGINT) AS order_count,
+       CAST(coalesce(sum(pu), 0) AS BIGINT) AS planned_units, CAST(coalesce(sum(gu), 0) AS BIGINT) AS good_units,
+       CAST(coalesce(sum(su), 0) AS BIGINT) AS scrap_units, CAST(sum(sc) AS BIGINT) AS stop_count, sum(us) / 60e6 AS downtime_minutes,
+       CAST(sum(ic) AS BIGINT) AS inspection_count, CAST(coalesce(sum(df), 0) AS BIGINT) AS defects_found
+FROM r JOIN machines USING (machine_id) JOIN shifts ON t >= a AND t < b GROUP BY 1, 2, 3
+"""

@@ -58,6 +58,38 @@ def dim_machine_keys(spark: SparkSession, root: str, out: str | None = None) ->
     return _commit_if_changed(table, existing, updated).select(*updated.columns)
 
 
+SHIFTS = [
+    ("SHIFT-A", "Day Shift", "06:00:00", "14:00:00"),
+    ("SHIFT-B", "Afternoon Shift", "14:00:00", "22:00:00"),
+    ("SHIFT-C", "Night Shift", "22:00:00", "06:00:00"),
+]
+
+
+def conformed_dimensions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Shift, supplier and customer dimensions, each a table of its own, returned as one.
+
+    Run again with the same ``out``, members keep their keys; without changes nothing is written."""
+    t, base = open_tables(spark, root), out or new_run_dir(spark, "conformed_dimensions")
+    shifts = spark.createDataFrame(SHIFTS, "shift_code string, shift_name string, shift_start_time string, shift_end_time string")
+    shift_dim = W.dim_shift(shifts).select(
+        F.col("shift_key").alias("member_key"), F.col("shift_code").alias("member_code"), F.col("shift_name").alias("member_name"),
+        F.lit(None).cast("string").alias("member_group"), "start_time", "end_time")
+    builders = {
+        "shift": lambda old: shift_dim,
+        "supplier": lambda old: W.partner_dimension(t.suppliers, "supplier_code", "supplier_name", "supplier_category",
+                                                    "Unknown Supplier", old),
+        "customer": lambda old: W.partner_dimension(t.customers, "customer_code", "customer_name", "region",
+                                                    "Unknown Customer", old),
+    }
+    parts = []
+    for name, build in builders.items():
+        table = VersionedTable(spark, f"{base}/dim_{name}")
+        old = table.read()
+        parts.append(_commit_if_changed(table, old, build(old)).withColumn("dimension", F.lit(name)))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).select(
+        "dimension", "member_key", "member_code", "member_name", "member_group", "start_time", "end_time")
+
+
 def production_fact_table(spark: SparkSession, path: str) -> BucketedTable:
     return BucketedTable(spark, path, "order_id", "updated_at")
 

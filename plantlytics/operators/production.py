@@ -15,11 +15,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantlytics.functions.columns import minutes_between, norm_status, ratio, round_half_away, seconds_between, \
-    ts_lit
+from plantlytics.functions.columns import minutes_between, month_label, norm_status, pct, ratio, round_half_away, \
+    seconds_between, ts_lit
 from plantlytics.functions.intervals import join_points_to_intervals
 from plantlytics.functions.machines import known_machines
-from plantlytics.functions.versions import broadcast_checked, current_orders, latest_versions
+from plantlytics.functions.versions import broadcast_checked, current_orders, latest_per_key, latest_versions, once_per_id
 from plantlytics.operators.conform import dedupe_latest
 
 # Planned production time of one order, in minutes.
@@ -269,3 +269,66 @@ def dashboard_summary(orders: DataFrame, events: DataFrame, logs: DataFrame, ins
     return merged.select("total_units", "good_units", ratio("good_units", "total_units").alias("yield"),
                          "downtime_hours", "maintenance_work_orders", "inspections",
                          ratio("_defects", "_sampled").alias("defect_rate"))
+
+
+ON_TIME_TARGET = 0.98
+
+
+def on_time_delivery(shipments: DataFrame, customers: DataFrame, as_of) -> DataFrame:
+    """Share of shipments delivered by the requested date, per customer and month requested.
+
+    Undelivered shipments are late once their date has passed before ``as_of`` and left out until then.
+    """
+    s = once_per_id(shipments, "shipment_id").select(
+        "customer_code", "requested_date", F.datediff("delivered_date", "requested_date").alias("days")).where(
+        F.col("days").isNotNull() | (F.col("requested_date") < F.to_date(ts_lit(as_of))))
+    g = s.groupBy("customer_code", month_label("requested_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("shipments"), F.count_if(F.col("days") <= 0).alias("on_time"),
+        F.avg(F.when(F.col("days") > 0, F.col("days").cast("double"))).alias("avg_days_late"))
+    return g.join(customers.select("customer_code", "customer_name"), "customer_code", "left").select(
+        "customer_code", "customer_name", "month", "shipments", "on_time", pct("on_time", "shipments").alias("otd_pct"),
+        (ratio("on_time", "shipments") >= ON_TIME_TARGET).alias("meets_target"), "avg_days_late")
+
+
+SHIFT_SECONDS, FIRST_SHIFT_SECOND = 8 * 3600, 6 * 3600
+
+
+def _shift_start(at) -> F.Column:
+    """Start of the eight-hour shift that a time lies in; shifts begin at 06:00, 14:00 and 22:00."""
+    seconds = F.unix_seconds(at) - FIRST_SHIFT_SECOND
+    return F.timestamp_seconds(F.floor(seconds / SHIFT_SECONDS) * SHIFT_SECONDS + FIRST_SHIFT_SECOND)
+
+
+def shift_report(machines: DataFrame, orders: DataFrame, stops: DataFrame, inspections: DataFrame) -> DataFrame:
+    """Production, stops and inspections of every line and shift in which something happened.
+
+    Stop minutes are split over all shifts that a stop touches; everything else counts in
+    the shift in which it began.
+    """
+    def part(df: DataFrame, at, **measures) -> DataFrame:
+        return df.select("machine_id", at.alias("_start"), *[c.alias(name) for name, c in measures.items()])
+
+    one = F.lit(1)
+    current = latest_per_key(orders.select("order_id", "updated_at", "machine_id", "planned_start", "planned_units", "good_units",
+                                           "scrap_units"), "order_id", "updated_at")
+    events = once_per_id(stops.select("event_id", "machine_id", "downtime_start", "downtime_end"), "event_id")
+    length = F.expr(f"INTERVAL {SHIFT_SECONDS} SECONDS")
+    last = _shift_start(F.col("downtime_end") - F.expr("INTERVAL 1 MICROSECOND"))
+    pieces = events.where("downtime_end > downtime_start").withColumn(
+        "_shift", F.explode(F.sequence(_shift_start(F.col("downtime_start")), last, length)))
+    inside = F.unix_micros(F.least("downtime_end", F.col("_shift") + length)) - F.unix_micros(F.greatest("downtime_start", "_shift"))
+    checks = once_per_id(inspections.select("inspection_id", "machine_id", "inspection_timestamp", "defects_found"), "inspection_id")
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [
+        part(current, _shift_start(F.col("planned_start")), order_count=one, planned_units=F.col("planned_units"),
+             good_units=F.col("good_units"), scrap_units=F.col("scrap_units")),
+        part(events, _shift_start(F.col("downtime_start")), stop_count=one),
+        part(pieces, F.col("_shift"), downtime_us=inside),
+        part(checks, _shift_start(F.col("inspection_timestamp")), inspection_count=one, defects_found=F.col("defects_found"))])
+    total = lambda name: F.coalesce(F.sum(name), F.lit(0)).cast("long")
+    counts = ["order_count", "planned_units", "good_units", "scrap_units", "stop_count", "inspection_count", "defects_found"]
+    g = rows.join(machines.select("machine_id", "line_code"), "machine_id").groupBy("line_code", "_start").agg(
+        *[total(c).alias(c) for c in counts], total("downtime_us").alias("_us"))
+    hour = F.hour("_start")
+    code = F.when(hour == 6, "SHIFT-A").when(hour == 14, "SHIFT-B").otherwise("SHIFT-C")
+    return g.select("line_code", F.to_date("_start").alias("shift_date"), code.alias("shift_code"), *counts[:5],
+                    (F.col("_us") / 60e6).alias("downtime_minutes"), *counts[5:])

@@ -124,6 +124,28 @@ def dim_shift(shifts: DataFrame) -> DataFrame:
                     F.col("shift_end_time").alias("end_time")))
 
 
+def partner_dimension(source: DataFrame, code: str, name: str, group: str, unknown: str,
+                      existing: DataFrame | None = None) -> DataFrame:
+    """Suppliers or customers with stable keys, and the member -1 that unmatched facts point at.
+
+    Known codes keep their keys, also when they are gone from the source; new ones get the next keys
+    in code order.  The partner tables are small, so one ordered window numbers them.
+    """
+    members = source.select(F.col(code).alias("member_code"), F.col(name).alias("member_name"),
+                            F.col(group).alias("member_group")).dropDuplicates(["member_code"])
+    old = None if existing is None else existing.where("member_key <> -1")
+    top = 0 if old is None else old.agg(F.max("member_key")).first()[0] or 0
+    fresh = members if old is None else members.join(old.select("member_code"), "member_code", "left_anti")
+    key = (F.lit(top) + F.row_number().over(Window.orderBy("member_code"))).cast("long").alias("member_key")
+    found = fresh.select(key, "member_code", "member_name", "member_group")
+    if old is not None:
+        newest = members.select("member_code", F.struct("member_name", "member_group").alias("_new"))
+        old = old.withColumn("_old", F.struct("member_name", "member_group")).join(newest, "member_code", "left")
+        found = old.select("member_key", "member_code", F.coalesce("_new", "_old").alias("m")).select(
+            "member_key", "member_code", "m.*").unionByName(found)
+    return with_unknown_member(found, "member_key", {"member_code": "UNKNOWN", "member_name": unknown, "member_group": "Unknown"})
+
+
 def dim_date(spark, start: str = "2020-01-01", end: str = "2030-01-01") -> DataFrame:
     """One row per day from start to end inclusive."""
     days = spark.range(1).select(F.explode(F.sequence(F.to_date(F.lit(start)), F.to_date(F.lit(end)))).alias("date"))

@@ -1,4 +1,4 @@
-"""Declared schemas of the twelve operational source tables.
+"""Declared schemas of the twelve operational source tables, and of trade partners and shipments.
 
 The operational DDL defines the inputs: every reader (Parquet, CSV, JSON
 lines, JDBC) applies these so a table has the same types whatever its format.
@@ -75,12 +75,19 @@ TABLE_DDL: dict[str, str] = {
         "qty decimal(10,4), unit_cost decimal(15,4), total_cost decimal(15,4), movement_date date, "
         "created_by string, created_at timestamp"
     ),
+    "suppliers": "supplier_code string, supplier_name string, supplier_category string, updated_at timestamp",
+    "customers": "customer_code string, customer_name string, region string, updated_at timestamp",
+    "shipments": (
+        "shipment_id string, customer_code string, order_id string, product_code string, quantity int, "
+        "requested_date date, shipped_at timestamp, delivered_date date, carrier_name string, created_at timestamp"
+    ),
 }
 
 # Reference tables keep their size as the plant grows; event tables grow with it.
 REFERENCE_TABLES = ("machines", "products", "employees", "defect_types", "spare_parts", "pm_schedules")
 EVENT_TABLES = ("production_orders", "downtime_events", "sensor_readings", "quality_inspections",
                 "maintenance_logs", "material_movements")
+# What the medallion flow ingests; TABLE_DDL also has tables that are read where they lie.
 SOURCE_TABLES = REFERENCE_TABLES + EVENT_TABLES
 
 # Primary key of each table (sensor readings are keyed by id and time).

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plantlytics.schemas import SOURCE_TABLES, TABLE_DDL
+from plantlytics.schemas import TABLE_DDL
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -25,7 +25,7 @@ class Tables:
         self._cache: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name not in SOURCE_TABLES:
+        if name.startswith("_") or name not in TABLE_DDL:
             raise AttributeError(name)
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.root, name)

@@ -8,13 +8,13 @@ from decimal import Decimal
 
 import duckdb
 
-from plantlytics.schemas import SOURCE_TABLES
+from plantlytics.schemas import TABLE_DDL
 
 
 def duck_rows(sql: str, root: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in SOURCE_TABLES:
+    for name in TABLE_DDL:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
