@@ -100,6 +100,56 @@ def test_repeated_passages(corpus):
     assert passages.repeated_passages(docs.limit(0)).count() == 0
 
 
+def _jaccard(a, b):
+    sets = [{tuple(t.lower().split()[i:i + 5]) for i in range(len(t.split()) - 4)} for t in (a, b)]
+    return len(sets[0] & sets[1]) / len(sets[0] | sets[1])
+
+
+def test_similar_paragraphs_are_found_at_every_length(spark, monkeypatch):
+    """Made-up pairs with changed words, within longer texts and by themselves, and pairs of equal short texts."""
+    draw = random.Random(9)
+    text = lambda k: [f"w{draw.randrange(10 ** 6)}" for _ in range(k)]
+    rows, pairs = [], {}
+    for i in range(300):
+        k = draw.choice([8, 20, 50, 60, 100, 240])
+        one = text(k)
+        other = list(one)
+        for place in draw.sample(range(k), k // 50):
+            other[place] = "changed"
+        around = [" ".join(text(12)), " ".join(text(30))] if i % 2 else []
+        if _jaccard(" ".join(one), " ".join(other)) >= 0.8:
+            pairs[2 * i] = k
+        rows += [(2 * i, "\n".join([*around[:1], " ".join(one)])), (2 * i + 1, "\n".join([" ".join(other).upper(), *around[1:]]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for large in (passages.LARGE_GROUP, 1):
+        monkeypatch.setattr(passages, "LARGE_GROUP", large)
+        clusters = {}
+        for r in passages.repeated_passages(docs).collect():
+            clusters.setdefault(r.cluster, set()).add(r.doc_id)
+        together = {min(c) for c in clusters.values() if len(c) == 2 and min(c) % 2 == 0 and max(c) == min(c) + 1}
+        assert all(len({d // 2 for d in c}) == 1 for c in clusters.values())
+        assert len(pairs) > 200 and len(together & set(pairs)) >= 0.95 * len(pairs)
+        assert {i for i, k in pairs.items() if k < 50} <= together  # equal texts are never missed
+
+
+def test_links_connect_all_similar_sets():
+    draw = random.Random(10)
+    base = [sorted(draw.sample(range(10 ** 6), 30)) for _ in range(6)]
+    sets = [np.array(sorted({*draw.choice(base)} ^ set(draw.sample(range(10 ** 6), draw.randint(0, 4))))) for _ in range(80)]
+    sets = [s if draw.random() < 0.5 else s[draw.randint(0, 3):] for s in sets]
+    links = passages.similar_links(sets)
+
+    def join(pairs):
+        root = list(range(len(sets)))
+        for i, j in pairs:
+            root = [root[i] if r == root[j] else r for r in root]
+        return {frozenset(k for k in range(len(sets)) if root[k] == r) for r in root}
+
+    alike = lambda a, b: len(np.intersect1d(a, b)) >= 0.8 * len(np.union1d(a, b))
+    assert join(links) == join([(i, j) for i in range(len(sets)) for j in range(i) if alike(sets[i], sets[j])])
+    assert len(links) < len(sets)
+
+
 def test_shards(corpus, spark):
     rows, docs = corpus
     found = sharding.assign_shards(docs, shards=4).collect()
