@@ -72,8 +72,12 @@ def language_prototypes(labelled: DataFrame, text: str = "text", lang: str = "la
     """A prototype vector of length 1 for each non-null language of ``labelled``."""
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang"),
                            F.pmod(F.xxhash64(F.col(key)), F.lit(1_000_003)).alias("draw")).where("lang is not null")
-    share = rows.groupBy("lang").agg((F.lit(per_language) / F.count("*")).alias("share"))
-    sample = rows.join(share, "lang").where(F.col("draw") < F.col("share") * 1_000_003).select("lang", "text")
+    # One number for each language, so texts are drawn where they lie.
+    most = {r["lang"]: int(per_language / r["count"] * 1_000_003) for r in rows.groupBy("lang").count().collect()}
+    if not most:
+        return {}
+    limits = F.create_map(*[F.lit(x) for pair in most.items() for x in pair])
+    sample = rows.where(F.col("draw") < limits[F.col("lang")]).select("lang", "text")
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
