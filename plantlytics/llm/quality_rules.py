@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,17 +68,36 @@ def measure(text: str | None) -> tuple[int, int, int, int, int]:
             len(lines) - len(set(lines)), _repeated(words))
 
 
-def with_measures(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``row`` (all columns of ``docs``) and the MEASURES of its text; a null text has no words."""
-    rows = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"))
+def _held(lines: pa.ListArray, known: np.ndarray) -> pa.Array:
+    """For each text the distinct keys of its lines that are in ``known`` (sorted), or null if none is."""
+    keys = lines.flatten().to_numpy()
+    hits = np.flatnonzero(known[np.minimum(np.searchsorted(known, keys), len(known) - 1)] == keys)
+    ends = np.cumsum(pc.fill_null(pc.list_value_length(lines), 0).to_numpy())
+    found: list[set | None] = [None] * len(lines)
+    for text, key in zip(np.searchsorted(ends, hits, side="right").tolist(), keys[hits].tolist()):
+        found[text] = (found[text] or set()) | {key}
+    return pa.array([None if keys is None else sorted(keys) for keys in found], pa.list_(pa.int64()))
+
+
+def with_measures(docs: DataFrame, text: str = "text", lines: Column | None = None, known: np.ndarray | None = None) -> DataFrame:
+    """``row`` (all columns of ``docs``) and the MEASURES of its text; a null text has no words.
+
+    With ``lines``, the keys of a text's lines, there is also ``common``: those of them in ``known``.
+    """
+    rows = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"), *([] if lines is None else [lines.alias("lines")]))
     names = [x.split()[0] for x in MEASURES.split(", ")]
+    shared = docs.sparkSession.sparkContext.broadcast(known)
+    looked_up = lines is not None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
             found = np.array([measure(t) for t in part.column("text").to_pylist()], np.int64).reshape(-1, len(names))
-            yield pa.RecordBatch.from_arrays([part.column("row"), *map(pa.array, found.T.copy())], names=["row", *names])
+            common = [_held(part.column("lines"), shared.value)] if looked_up else []
+            yield pa.RecordBatch.from_arrays([part.column("row"), *map(pa.array, found.T.copy()), *common],
+                                             names=["row", *names, *["common"] * looked_up])
 
-    return rows.mapInArrow(run, f"row {rows.schema['row'].dataType.simpleString()}, {MEASURES}")
+    return rows.mapInArrow(run, f"row {rows.schema['row'].dataType.simpleString()}, {MEASURES}"
+                                + ", common array<long>" * looked_up)
 
 
 def base_failed() -> Column:
@@ -114,34 +134,23 @@ def furniture_lines(docs: DataFrame, text: str = "text", host: str = "source") -
     return furniture, lines
 
 
-def _with_common(found: DataFrame, furniture: DataFrame, lines: DataFrame, text: Column, host: Column) -> DataFrame:
-    """``found`` with ``common``, the keys of the text's lines that are furniture, or null if it has none.
+def _measured_with_common(docs: DataFrame, text: str, host: str) -> DataFrame:
+    """``with_measures``, and ``common``: the keys of the text's lines that are furniture, or null if it has none.
 
     Up to MOST_BROADCAST_LINES furniture lines (8 bytes each) go to every task, so texts stay where
     they are.  More are joined to the texts that carry them.
     """
+    furniture, lines = furniture_lines(docs, text, host)
     if furniture.count() > MOST_BROADCAST_LINES:
         common = stored(lines.join(furniture, ["host", "key"]).groupBy("text_id").agg(
             F.collect_list(_on_host(F.col("key"), F.col("host"))).alias("common")), "common-lines")
-        return found.withColumn("text_id", _text_id(text, host)).join(common, "text_id", "left").drop("text_id")
-    keys = np.sort(np.array([r[0] for r in furniture.select(_on_host(F.col("key"), F.col("host"))).collect()], np.int64))
-    shared = found.sparkSession.sparkContext.broadcast(keys)
-
-    @F.pandas_udf("array<long>")
-    def among_furniture(of_texts):
-        known = shared.value
-
-        def held(of_lines):
-            if of_lines is None or not len(known):
-                return None
-            place = np.minimum(np.searchsorted(known, of_lines), len(known) - 1)
-            common = np.unique(of_lines[known[place] == of_lines])
-            return common if len(common) else None
-
-        return of_texts.map(held)
-
-    return found.withColumn("common", among_furniture(
-        F.transform(F.split(text, "\n"), lambda line: _on_host(_line_key(line), host))))
+        found = with_measures(docs, text).withColumn("text_id", _text_id(F.col("row")[text], F.col("row")[host]))
+        return found.join(common, "text_id", "left").drop("text_id")
+    keys = [r[0] for r in furniture.select(_on_host(F.col("key"), F.col("host"))).collect()]
+    if not keys:
+        return with_measures(docs, text).withColumn("common", F.lit(None).cast("array<long>"))
+    of_lines = F.transform(F.split(F.col(text), "\n"), lambda line: _on_host(_line_key(line), F.col(host)))
+    return with_measures(docs, text, of_lines, np.sort(np.array(keys, np.int64)))
 
 
 def apply_rules(docs: DataFrame, text: str = "text", host: str = "source") -> DataFrame:
@@ -151,7 +160,7 @@ def apply_rules(docs: DataFrame, text: str = "text", host: str = "source") -> Da
     fails, as it has no words.
     """
     row_text, row_host = F.col("row")[text], F.col("row")[host]
-    found = _with_common(with_measures(docs, text), *furniture_lines(docs, text, host), row_text, row_host)
+    found = _measured_with_common(docs, text, host)
     own = F.filter(F.split(row_text, "\n"), lambda line: ~F.array_contains("common", _on_host(_line_key(line), row_host)))
     clean = F.when(F.col("common").isNull(), row_text).otherwise(F.array_join(own, "\n"))
     left = F.size(F.filter(F.split("clean_text", r"[\x20\x09-\x0D]+"), lambda word: word != ""))
