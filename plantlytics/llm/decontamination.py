@@ -13,12 +13,11 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantlytics.llm.common import table, text_slices
+from plantlytics.llm.common import stored, table, text_slices
 
 WINDOW_WORDS = 10
 #: Benchmark text is broadcast in blocks of about this size; each block costs one more pass.
@@ -88,13 +87,15 @@ def _cut(text: str, hit: np.ndarray) -> str:
     return b"".join([*out, raw[at:]]).decode("utf-8", "surrogatepass")
 
 
-def _blocks(benchmark: DataFrame, item: str, text: str) -> Iterator[list[tuple[str | None, str | None]]]:
-    """The items in blocks that each fit a broadcast, by hash of the item."""
+def _count_blocks(benchmark: DataFrame, text: str) -> int:
+    """In how many blocks the items have to be broadcast."""
+    return int((benchmark.agg(F.sum(F.octet_length(text))).first()[0] or 0) // BLOCK_BYTES) + 1
+
+
+def _block(benchmark: DataFrame, item: str, text: str, number: int, blocks: int) -> list[tuple[str | None, str | None]]:
+    """The items of one block, dealt by hash."""
     rows = benchmark.select(F.col(item).cast("string").alias("item"), F.col(text).alias("text"))
-    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n = int(size // BLOCK_BYTES) + 1
-    for i in range(n):
-        yield [tuple(r) for r in rows.where(F.pmod(F.xxhash64("item", "text"), F.lit(n)) == i).distinct().collect()]
+    return [tuple(r) for r in rows.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == number).distinct().collect()]
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, item: str = "item_id", text: str = "text",
@@ -110,13 +111,14 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, item: str = "item_
     found = docs.select(
         F.struct("*").alias("row"), F.col(text).alias("text"), F.lit(0).cast("long").alias("n_words"),
         F.lit(0).cast("long").alias("n_hit"), F.lit(None).cast("binary").alias("hit"), F.array().cast("array<string>").alias("items"))
-    for block in _blocks(benchmark, item, text):
-        shared = spark.sparkContext.broadcast(WindowIndex(block, size))
+    blocks = _count_blocks(benchmark, text)
+    for i in range(blocks):
+        shared, last = spark.sparkContext.broadcast(WindowIndex(_block(benchmark, item, text, i, blocks), size)), i == blocks - 1
 
-        def scan(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+        def scan(batches: Iterator[pa.RecordBatch], shared=shared, last=last) -> Iterator[pa.RecordBatch]:
             index = shared.value
             for part in text_slices(batches):
-                counts, n_hits, hits, items = [], [], [], []
+                texts, counts, n_hits, hits, items = [], [], [], [], []
                 for value, before, known in zip(*(part.column(c).to_pylist() for c in ("text", "hit", "items"))):
                     text_words = words(value or "")
                     hit, owners = index.find(text_words)
@@ -124,20 +126,19 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, item: str = "item_
                         hit |= np.frombuffer(before, bool)
                     counts.append(len(text_words))
                     n_hits.append(int(hit.sum()))
-                    hits.append(hit.tobytes() if n_hits[-1] else None)
+                    # the last pass cuts the text, so no second one needs workers of its own
+                    texts.append(_cut(value, hit) if last and n_hits[-1] else value)
+                    hits.append(hit.tobytes() if n_hits[-1] and not last else None)
                     items.append(sorted({*known, *owners} - {None}))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("row"), part.column("text"), pa.array(counts, pa.int64()),
+                    [part.column("row"), pa.array(texts, pa.string()), pa.array(counts, pa.int64()),
                      pa.array(n_hits, pa.int64()), pa.array(hits, pa.binary()), pa.array(items, pa.list_(pa.string()))],
                     names=["row", "text", "n_words", "n_hit", "hit", "items"])
 
         found = found.mapInArrow(scan, found.schema)
-
-    @F.pandas_udf("string")
-    def without_hits(texts: pd.Series, hits: pd.Series) -> pd.Series:
-        return pd.Series([t if h is None else _cut(t, np.frombuffer(h, bool)) for t, h in zip(texts, hits)], dtype=object)
-
-    return found.select("row", "n_words", "n_hit", "items", without_hits("text", "hit").alias("clean_text"))
+        if not last:  # so that a task holds one block at a time
+            found = stored(found, "scanned")
+    return found.select("row", "n_words", "n_hit", "items", F.col("text").alias("clean_text"))
 
 
 def contamination_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,14 +17,14 @@ and most pieces are settled whole:
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantlytics.llm.common import stored, table, text_slices
@@ -166,7 +166,7 @@ def _expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              names=["k1", "k2", "from", "string"])
 
 
-def _cut(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+def _cut(batches: Iterator[pa.RecordBatch], column: str, as_text: bool) -> Iterator[pa.RecordBatch]:
     for part in _with_text(batches, column):
         kept, removed, runs = [], [], []
         for text, copies, spans in zip(*(part.column(c).to_pylist() for c in ("text", "copies", "spans"))):
@@ -182,23 +182,32 @@ def _cut(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBa
             kept.append(b"".join([*out, raw[at:]]))
             removed.append(len(raw) - len(kept[-1]))
             runs.append(n)
+        if as_text:
+            kept = [raw.decode("utf-8", "ignore") for raw in kept]
         row = part.column("row")
         others = [f.name for f in row.type if f.name != column]
         rest = pa.StructArray.from_arrays([pc.struct_field(row, [c]) for c in others], names=others)
         yield pa.RecordBatch.from_arrays(
-            [rest, pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(runs, pa.int64())],
+            [rest, pa.array(kept, pa.string() if as_text else pa.binary()), pa.array(removed, pa.int64()), pa.array(runs, pa.int64())],
             names=["row", "kept", "n_removed", "n_spans"])
 
 
-def without_repeats(docs: DataFrame, text: str = "text", pieces_per_task: int = PIECES_PER_TASK) -> DataFrame:
+def _hashable(docs: DataFrame) -> list[str]:
+    """The columns that Spark can hash: all but those with maps or variants in them."""
+    return [f.name for f in docs.schema if not re.search(r"\b(map<|variant\b)", f.dataType.simpleString())]
+
+
+def without_repeats(docs: DataFrame, text: str = "text", pieces_per_task: int = PIECES_PER_TASK,
+                    as_text: bool = False) -> DataFrame:
     """``row`` (all columns of ``docs`` but the text), ``kept`` (the remaining bytes), ``n_removed`` and ``n_spans``.
 
     Every row stays, if only with no bytes left.  A null text counts as empty.  Rows with
-    equal texts of 200 bytes or more, repeated rows too, lose all of them.
+    equal texts of 200 bytes or more, repeated rows too, lose all of them.  With
+    ``as_text``, ``kept`` is text, without characters of which only a part is left.
     """
     value = F.coalesce(F.col(text), F.lit(""))
     keyed = docs.select(F.struct("*").alias("row"), F.xxhash64(value).alias("k1"),
-                        F.hash(value).alias("k2"), F.xxhash64(*docs.columns).alias("tag"))
+                        F.hash(value).alias("k2"), F.xxhash64(*_hashable(docs)).alias("tag"))
     texts = stored(keyed.groupBy("k1", "k2").agg(F.count("*").alias("copies"), F.min("tag").alias("one")), "texts")
     index = stored(keyed.select("k1", "k2", F.col(f"row.{text}").alias("text")).mapInArrow(
         _index, "k1 long, k2 int, start long, n int, suffix long, piece long"), "suffixes").withColumn(
@@ -234,17 +243,8 @@ def without_repeats(docs: DataFrame, text: str = "text", pieces_per_task: int =
     marks = texts.where("copies > 1").select("k1", "k2", "copies").join(spans, ["k1", "k2"], "full").withColumn(
         "copies", F.coalesce("copies", F.lit(1))).withColumn("spans", F.when(F.col("copies") == 1, F.col("spans")))
     return keyed.join(marks.hint("merge"), ["k1", "k2"], "left").withColumn("copies", F.coalesce("copies", F.lit(1))).mapInArrow(
-        lambda batches: _cut(batches, text), f"row {rest.schema['row'].dataType.simpleString()}, kept binary, n_removed long, n_spans long")
-
-
-def as_text(kept: str) -> Column:
-    """A column of bytes as text, without characters of which only a part is left."""
-
-    @F.pandas_udf("string")
-    def decoded(values: pd.Series) -> pd.Series:
-        return values.map(lambda b: None if b is None else bytes(b).decode("utf-8", "ignore"))
-
-    return decoded(kept)
+        lambda batches: _cut(batches, text, as_text),
+        f"row {rest.schema['row'].dataType.simpleString()}, kept {'string' if as_text else 'binary'}, n_removed long, n_spans long")
 
 
 def repeats_report(spark: SparkSession, folder: str) -> DataFrame:
