@@ -27,8 +27,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut long passages that occur in several places; a character that a cut splits goes too, and a null text becomes empty."""
-    found = repeated_text.without_repeats(docs)
-    return _with_text(found.withColumn("clean_text", repeated_text.as_text("kept")), docs.columns, "clean_text")
+    return _with_text(repeated_text.without_repeats(docs, as_text=True), docs.columns, "kept")
 
 
 def benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
