@@ -53,3 +53,21 @@ def control_chart(spark: SparkSession, root: str) -> DataFrame:
 def process_capability(spark: SparkSession, root: str, tolerance: float = S.SPEC_TOLERANCE_MM) -> DataFrame:
     t = open_tables(spark, root)
     return S.process_capability(t.quality_inspections, t.production_orders, tolerance)
+
+
+def quality_holds(spark: SparkSession, root: str) -> DataFrame:
+    """Production lots that belong on quality hold."""
+    t = open_tables(spark, root)
+    return S.quality_holds(t.quality_inspections, t.defect_types, t.production_orders)
+
+
+def pm_effectiveness(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """Failures before and after each completed preventive work order."""
+    t = open_tables(spark, root)
+    return M.pm_effectiveness(t.maintenance_logs, t.machines, as_of)
+
+
+def parts_demand_forecast(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """Expected issues of every spare part in the next two weeks, with past forecasts beside what came."""
+    t = open_tables(spark, root)
+    return M.parts_demand_forecast(t.material_movements, t.spare_parts, as_of)

@@ -164,3 +164,35 @@ c AS (SELECT *, CASE WHEN sigma <> 0 THEN (usl - lsl) / (6 * sigma) END AS cp,
              CASE WHEN sigma <> 0 THEN least(usl - mean, mean - lsl) / (3 * sigma) END AS cpk FROM h)
 SELECT *, cpk >= 1.33 AS capable FROM c
 """
+
+QUALITY_HOLDS_SQL = f"""
+WITH {CURRENT_ORDERS},
+q AS (SELECT DISTINCT ON (inspection_id) *, coalesce(defects_found > 0 OR pass_fail = 'F', false) AS bad FROM quality_inspections),
+f AS (
+  SELECT q.*, coalesce(t.severity_level, (SELECT severity_level FROM defect_types WHERE defect_type_code = 'DFT-OTHER'), 'Minor') AS level
+  FROM q LEFT JOIN defect_types t USING (defect_type_code) WHERE bad),
+l AS (
+  SELECT order_id, min(CASE level WHEN 'Critical' THEN 1 WHEN 'Major' THEN 2 ELSE 3 END) AS worst, count(*) AS detections,
+         CAST(sum(defects_found) AS BIGINT) AS defects_found, min(inspection_timestamp) AS first_detected_at
+  FROM f GROUP BY 1)
+SELECT l.order_id, cur.product_code, cur.actual_units AS units_on_hold, ['Critical', 'Major', 'Minor'][worst] AS worst_severity,
+       ['ESCALATE', 'ENGINEERING_REVIEW', 'QC_DECISION'][worst] AS decision, detections, l.defects_found, first_detected_at,
+       (SELECT max(inspection_timestamp) FROM q WHERE q.order_id = l.order_id AND NOT bad
+          AND inspection_timestamp < first_detected_at) AS last_good_at
+FROM l LEFT JOIN cur ON cur.order_id = l.order_id
+"""
+
+PM_EFFECTIVENESS_SQL = f"""
+WITH {WORK_ORDERS},
+f AS (SELECT machine_id, downtime_start AS failed_at FROM wo WHERE event_type IN ('Unplanned', 'Emergency')),
+c AS (
+  SELECT work_order_id, machine_id, downtime_start, downtime_end,
+         CASE WHEN downtime_start - INTERVAL 720 HOUR >= (SELECT min(downtime_start) FROM wo) AND downtime_start <= {AS_OF} THEN
+           (SELECT count(*) FROM f WHERE f.machine_id = wo.machine_id AND failed_at >= wo.downtime_start - INTERVAL 720 HOUR
+              AND failed_at < wo.downtime_start) END AS failures_before,
+         CASE WHEN downtime_end >= (SELECT min(downtime_start) FROM wo) AND downtime_end + INTERVAL 720 HOUR <= {AS_OF} THEN
+           (SELECT count(*) FROM f WHERE f.machine_id = wo.machine_id AND failed_at >= wo.downtime_end
+              AND failed_at < wo.downtime_end + INTERVAL 720 HOUR) END AS failures_after
+  FROM wo WHERE event_type = 'Planned' AND downtime_end IS NOT NULL)
+SELECT *, failures_after - failures_before AS change FROM c
+"""

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from plantlytics.jobs.common import AS_OF, materialize, open_tables
+from plantlytics.operators import energy as E
 from plantlytics.operators import production as P
 
 
@@ -69,3 +70,9 @@ def shift_report(spark: SparkSession, root: str, out: str | None = None) -> Data
     t = open_tables(spark, root)
     return materialize(spark, P.shift_report(t.machines, t.production_orders, t.downtime_events, t.quality_inspections),
                        "shift_report", out)
+
+
+def energy_bill(spark: SparkSession, root: str) -> DataFrame:
+    """Energy and its cost at time-of-day prices, per line, month and state."""
+    t = open_tables(spark, root)
+    return E.energy_bill(t.production_orders, t.sensor_readings, t.machines, t.tariffs)

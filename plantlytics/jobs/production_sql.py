@@ -207,3 +207,21 @@ SELECT line_code, shift_date, shift_code, CAST(sum(oc) AS BIGINT) AS order_count
        CAST(sum(ic) AS BIGINT) AS inspection_count, CAST(coalesce(sum(df), 0) AS BIGINT) AS defects_found
 FROM r JOIN machines USING (machine_id) JOIN shifts ON t >= a AND t < b GROUP BY 1, 2, 3
 """
+
+ENERGY_BILL_SQL = f"""
+WITH {CURRENT_ORDERS}, {POWER},
+tf AS (SELECT DISTINCT ON (plant_code, hour_of_day, valid_from) * FROM tariffs),
+r AS (
+  SELECT m.plant_code, m.line_code, p.reading_timestamp AS ts, p.kwh,
+         CASE WHEN EXISTS (SELECT 1 FROM cur WHERE cur.machine_id = p.machine_id AND cur.actual_start <= p.reading_timestamp
+                           AND p.reading_timestamp < cur.actual_end) THEN 'production' ELSE 'idle' END AS state
+  FROM pw p JOIN machines m ON m.machine_id = p.machine_id),
+h AS (SELECT plant_code, line_code, state, CAST(ts AS DATE) AS day, hour(ts) AS hour, sum(kwh) AS kwh FROM r GROUP BY ALL),
+priced AS (
+  SELECT h.*, (SELECT CAST(arg_max(price_per_kwh, valid_from) AS DOUBLE) FROM tf
+               WHERE tf.plant_code = h.plant_code AND tf.hour_of_day = h.hour AND tf.valid_from <= h.day) AS price
+  FROM h)
+SELECT plant_code, line_code, strftime(day, '%Y-%m') AS month, state, sum(kwh) AS kwh, coalesce(sum(kwh * price), 0.0) AS cost,
+       coalesce(sum(kwh) FILTER (WHERE price IS NULL), 0.0) AS unpriced_kwh
+FROM priced GROUP BY 1, 2, 3, 4
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from plantlytics.jobs.common import AS_OF, Marts, materialize, open_tables
 from plantlytics.operators import operations as E
 from plantlytics.operators import reporting as R
+from plantlytics.operators import restatements
 
 
 def _daily_perf(m: Marts) -> DataFrame:
@@ -145,3 +146,9 @@ def defect_summary(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
 def pm_status(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     t = open_tables(spark, root)
     return E.pm_status(t.pm_schedules, t.machines, as_of)
+
+
+def late_data_restatements(spark: SparkSession, root: str, delay_hours: int = restatements.REPORT_DELAY_HOURS) -> DataFrame:
+    """Machine-days whose figures changed after the daily report."""
+    t = open_tables(spark, root)
+    return restatements.late_data_restatements(t.production_orders, t.downtime_events, delay_hours)

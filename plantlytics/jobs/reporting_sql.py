@@ -350,3 +350,23 @@ PM_STATUS_SQL = """SELECT s.pm_schedule_id, s.machine_id, m.machine_name, s.pm_t
             WHEN DATE '2024-12-31' - s.next_due_date >= -3 THEN 'Due Soon'
             ELSE 'Compliant' END AS compliance_status
 FROM pm_schedules s JOIN machines m ON s.machine_id = m.machine_id WHERE s.is_active"""
+
+LATE_DATA_RESTATEMENTS_SQL = f"""
+WITH {CURRENT_ORDERS},
+days AS (SELECT DISTINCT CAST(actual_start AS DATE) AS d FROM production_orders WHERE actual_start IS NOT NULL),
+known AS (
+  SELECT days.d, o.* FROM days JOIN production_orders o ON o.updated_at <= CAST(days.d + 2 AS TIMESTAMPTZ)
+  QUALIFY row_number() OVER (PARTITION BY days.d, o.order_id ORDER BY o.updated_at DESC) = 1),
+ev AS (SELECT DISTINCT ON (event_id) *, CAST(downtime_start AS DATE) AS d FROM downtime_events),
+parts AS (
+  SELECT machine_id, d, good_units AS a, NULL AS b, NULL AS x, NULL AS y FROM known WHERE CAST(actual_start AS DATE) = d
+  UNION ALL SELECT machine_id, CAST(actual_start AS DATE), NULL, good_units, NULL, NULL FROM cur WHERE actual_start IS NOT NULL
+  UNION ALL SELECT machine_id, d, NULL, NULL, CASE WHEN created_at <= CAST(d + 2 AS TIMESTAMPTZ) THEN downtime_minutes END,
+                   downtime_minutes FROM ev),
+g AS (
+  SELECT machine_id, d AS report_date, CAST(coalesce(sum(a), 0) AS BIGINT) AS good_units_reported,
+         CAST(coalesce(sum(b), 0) AS BIGINT) AS good_units_now, coalesce(sum(x), 0) AS downtime_minutes_reported,
+         coalesce(sum(y), 0) AS downtime_minutes_now
+  FROM parts GROUP BY 1, 2)
+SELECT * FROM g WHERE good_units_reported <> good_units_now OR downtime_minutes_reported <> downtime_minutes_now
+"""

@@ -3,13 +3,13 @@ summaries, next preventive maintenance due and reorder alerts."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantlytics.functions.columns import ratio, seconds_between, ts_lit
 from plantlytics.functions.machines import known_machines, resolve_machine_ids
 from plantlytics.functions.sequences import with_previous, with_running_max
-from plantlytics.functions.versions import broadcast_checked
+from plantlytics.functions.versions import broadcast_checked, once_per_id
 from plantlytics.operators.production import completed, in_range
 
 FAILURE_TYPES = ("Unplanned", "Emergency")
@@ -158,3 +158,76 @@ def reorder_alerts(parts: DataFrame, as_of) -> DataFrame:
                     (F.col("reorder_point") - F.col("stock_qty")).cast("decimal(11,2)").alias("shortfall"),
                     F.date_add(F.to_date(ts_lit(as_of)), F.col("lead_time_days")).alias("expected_arrival"),
                     "supplier_code"))
+
+
+def _failures_before(points: DataFrame, failures: DataFrame) -> DataFrame:
+    """``points`` (machine_id, at, ...) with ``failures``: how many of the machine's failures lie before ``at``.
+
+    Counted within each machine and day, plus the days before, so no machine lies whole in one task.
+    """
+    rows = failures.select("machine_id", F.col("downtime_start").alias("at"), F.lit(1).alias("n")).unionByName(
+        points.withColumn("n", F.lit(0)), allowMissingColumns=True).withColumn("day", F.to_date("at"))
+    earlier = Window.partitionBy("machine_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = rows.groupBy("machine_id", "day").agg(F.sum("n").alias("n")).select(
+        "machine_id", "day", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("until"))
+    today = Window.partitionBy("machine_id", "day").orderBy("at", "n").rowsBetween(Window.unboundedPreceding, 0)
+    return rows.withColumn("today", F.sum("n").over(today)).where("n = 0").join(days, ["machine_id", "day"]).withColumn(
+        "failures", F.col("until") + F.col("today")).drop("n", "day", "until", "today")
+
+
+def pm_effectiveness(logs: DataFrame, machines: DataFrame, as_of, days: int = 30) -> DataFrame:
+    """Failures of the machine in the ``days`` before and after each completed preventive work order.
+
+    A count is null where its window begins before the first record or ends after ``as_of``.
+    """
+    orders = work_orders(logs.select("work_order_id", "machine_id", "event_type", "downtime_start", "downtime_end"), machines)
+    first = F.lit(logs.agg(F.min("downtime_start")).first()[0]).cast("timestamp")
+    span = F.make_dt_interval(hours=F.lit(24 * days))
+    done = orders.where((F.col("event_type") == PLANNED) & F.col("downtime_end").isNotNull()).drop("event_type")
+    edges = F.array(*[F.struct(at.alias("at"), F.lit(before).alias("before"), F.lit(after).alias("after")) for at, before, after in [
+        (F.col("downtime_start") - span, -1, 0), (F.col("downtime_start"), 1, 0), (F.col("downtime_end"), 0, -1),
+        (F.col("downtime_end") + span, 0, 1)]])
+    counted = _failures_before(done.select("work_order_id", "machine_id", F.inline(edges)),
+                               orders.where(F.col("event_type").isin(*FAILURE_TYPES)))
+    counts = counted.groupBy("work_order_id").agg(F.sum(F.col("failures") * F.col("before")).alias("n_before"),
+                                                  F.sum(F.col("failures") * F.col("after")).alias("n_after"))
+    seen = lambda start, end, n: F.when((start >= first) & (end <= ts_lit(as_of)), F.col(n))
+    return done.join(counts, "work_order_id").withColumns({
+        "failures_before": seen(F.col("downtime_start") - span, F.col("downtime_start"), "n_before"),
+        "failures_after": seen(F.col("downtime_end"), F.col("downtime_end") + span, "n_after")}).select(
+        "work_order_id", "machine_id", "downtime_start", "downtime_end", "failures_before", "failures_after",
+        (F.col("failures_after") - F.col("failures_before")).alias("change"))
+
+
+FORECAST_DAYS = 14
+#: A forecast is the mean demand of up to so many earlier windows.
+HISTORY_WINDOWS = 13
+PAST_WINDOWS = 6
+
+
+def parts_demand_forecast(movements: DataFrame, parts: DataFrame, as_of) -> DataFrame:
+    """Expected issues of every spare part in the FORECAST_DAYS from ``as_of``, and the same forecast for past windows.
+
+    Past windows show the demand that came as well, so the forecast's error can be read off.
+    A forecast uses only movements before its window.
+    """
+    start = F.to_date(F.lit(str(as_of)[:10]))
+    issues = once_per_id(movements.select("movement_id", "part_code", "movement_type", "movement_date", "qty"), "movement_id").where(
+        "movement_type = 'GOODS_ISSUE'").select("part_code", "qty", F.floor(
+            F.datediff("movement_date", start) / FORECAST_DAYS).cast("int").alias("at"))
+    demand = issues.where(F.col("at").between(-PAST_WINDOWS - HISTORY_WINDOWS, -1)).groupBy("part_code", "at").agg(
+        F.sum("qty").cast("double").alias("qty"))
+    # the first window with any movement may be incomplete
+    first = movements.agg(F.floor(F.datediff(F.min("movement_date"), start) / FORECAST_DAYS)).first()[0]
+    history = {w: max(1, min(HISTORY_WINDOWS, w - 1 - (first if first is not None else w))) for w in range(-PAST_WINDOWS, 1)}
+    windows = F.explode(F.array(*[F.struct(F.lit(w).alias("window"), F.lit(n).alias("history")) for w, n in history.items()])).alias("w")
+    used = demand.select("*", windows).where("at <= w.window and at >= w.window - w.history")
+    past = F.col("at") < F.col("w.window")
+    sums = used.groupBy("part_code", F.col("w.window").alias("window")).agg(
+        F.sum(F.when(past, F.col("qty") / F.col("w.history"))).alias("expected"), F.sum(F.when(~past, F.col("qty"))).alias("actual"))
+    grid = parts.select("part_code", "stock_qty", windows).select("part_code", "stock_qty", F.col("w.window").alias("window"))
+    expected = F.greatest(F.coalesce("expected", F.lit(0.0)), F.lit(0.0))
+    return grid.join(sums, ["part_code", "window"], "left").select(
+        "part_code", F.date_add(start, F.col("window") * FORECAST_DAYS).alias("window_start"), expected.alias("expected_qty"),
+        F.when(F.col("window") < 0, F.coalesce("actual", F.lit(0.0))).alias("actual_qty"),
+        F.when(F.col("window") == 0, expected > F.col("stock_qty")).alias("runs_short"))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from plantlytics.functions.columns import month_label, ratio
 from plantlytics.functions.numbering import with_position
-from plantlytics.operators.conform import measurements_mm
+from plantlytics.functions.versions import broadcast_checked, current_orders, once_per_id
+from plantlytics.operators.conform import OTHER_DEFECT, measurements_mm
 
 FIRST_ARTICLE = "FIRST-ARTICLE"
 PPM = 1_000_000.0
@@ -126,3 +127,32 @@ def process_capability(inspections: DataFrame, orders: DataFrame, tolerance: flo
             .withColumn("cp", F.when(sigma_ok, (F.col("usl") - F.col("lsl")) / (F.lit(6.0) * F.col("sigma"))))
             .withColumn("cpk", cpk)
             .withColumn("capable", F.col("cpk") >= F.lit(CAPABLE_CPK)))
+
+
+#: What happens to a lot on hold, by its worst defect, worst first.
+HOLD_DECISIONS = {"Critical": "ESCALATE", "Major": "ENGINEERING_REVIEW", "Minor": "QC_DECISION"}
+
+
+def quality_holds(inspections: DataFrame, defect_types: DataFrame, orders: DataFrame) -> DataFrame:
+    """Lots (orders) with an inspection that found a defect: the worst one, who decides, and since when parts are suspect.
+
+    Unknown defect codes count as the catch-all code.
+    """
+    levels = list(HOLD_DECISIONS)
+    seen = once_per_id(inspections.select("inspection_id", "order_id", "inspection_timestamp", "defects_found", "defect_type_code",
+                                          "pass_fail"), "inspection_id").withColumn(
+        "bad", F.coalesce((F.col("defects_found") > 0) | (F.col("pass_fail") == "F"), F.lit(False)))
+    other = defect_types.where(F.col("defect_type_code") == OTHER_DEFECT).first()
+    rank = F.array_position(F.array(*map(F.lit, levels)), F.coalesce("severity_level", F.lit(other.severity_level if other else levels[-1])))
+    found = seen.where("bad").join(broadcast_checked(defect_types.select("defect_type_code", "severity_level")), "defect_type_code", "left")
+    lots = found.groupBy("order_id").agg(
+        F.min(rank).cast("int").alias("worst"), F.count("*").alias("detections"), F.sum("defects_found").alias("defects_found"),
+        F.min("inspection_timestamp").alias("first_detected_at"))
+    good = seen.where("not bad").select("order_id", F.col("inspection_timestamp").alias("good_at"))
+    last_good = good.join(lots.select("order_id", "first_detected_at"), "order_id").where("good_at < first_detected_at").groupBy(
+        "order_id").agg(F.max("good_at").alias("last_good_at"))
+    made = current_orders(orders.select("order_id", "updated_at", "product_code", "actual_units"))
+    pick = lambda values: F.element_at(F.array(*map(F.lit, values)), F.col("worst"))
+    return lots.join(last_good, "order_id", "left").join(made, "order_id", "left").select(
+        "order_id", "product_code", F.col("actual_units").alias("units_on_hold"), pick(levels).alias("worst_severity"),
+        pick(HOLD_DECISIONS.values()).alias("decision"), "detections", "defects_found", "first_detected_at", "last_good_at")

@@ -1,4 +1,4 @@
-"""Declared schemas of the twelve operational source tables, and of trade partners and shipments.
+"""Declared schemas of the twelve operational source tables, and of trade partners, shipments and energy prices.
 
 The operational DDL defines the inputs: every reader (Parquet, CSV, JSON
 lines, JDBC) applies these so a table has the same types whatever its format.
@@ -81,6 +81,7 @@ TABLE_DDL: dict[str, str] = {
         "shipment_id string, customer_code string, order_id string, product_code string, quantity int, "
         "requested_date date, shipped_at timestamp, delivered_date date, carrier_name string, created_at timestamp"
     ),
+    "tariffs": "plant_code string, hour_of_day bigint, valid_from date, period_name string, price_per_kwh decimal(10,5)",
 }
 
 # Reference tables keep their size as the plant grows; event tables grow with it.
