@@ -10,6 +10,7 @@ bad pages, drawn towards the share of all sites, is high.
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +18,6 @@ from pyspark.sql import functions as F
 
 from plantlytics.llm.common import stored, table
 
-DEPTH = 3
 WILDCARD = "*"
 #: A place in the tree is variable if it has at least so many values, and more than this share of its pages.
 VARIABLE_VALUES = 20
@@ -68,72 +68,73 @@ def _matching_rule(rules: tuple[Rule, ...]) -> Column:
     return found
 
 
-SEGMENTS = [f"s{i + 1}" for i in range(DEPTH)]
-TEMPLATE = [f"t{i + 1}" for i in range(DEPTH)]
+def _segments(path: str) -> Column:
+    """All segments of a path; those that hold a digit or are long become wildcards."""
+    return F.transform(F.split(F.regexp_replace(path, "^/", ""), "/"),
+                       lambda x: F.when(x.rlike(r"\d|.{40,}"), WILDCARD).otherwise(x))
 
 
-def _segments(path: str) -> list[Column]:
-    """The first DEPTH segments; those that hold a digit or are long become wildcards, missing ones are empty."""
-    parts = F.split(F.regexp_replace(path, "^/", ""), "/")
-    found = [F.coalesce(F.get(parts, F.lit(i)), F.lit("")) for i in range(DEPTH)]
-    return [F.when(x.rlike(r"\d|.{40,}"), WILDCARD).otherwise(x).alias(name) for x, name in zip(found, SEGMENTS)]
+def _next_level(tree: DataFrame, level: int) -> DataFrame:
+    """``tree`` one segment further down: each row's ``node``, the counts ``n`` and ``of`` that judge it, and ``open``.
 
-
-def path_tree(pages: DataFrame) -> DataFrame:
-    """Each host's distinct segments with their template (t1, t2, ...) and counts of pages.
-
-    ``pages`` has host, the SEGMENTS and ``bad``: whether a labelled page is bad, else null.
+    A node stays open while its labels disagree and its paths differ.  Below any other
+    node no branch can be set apart, so nothing is lost by stopping there.
     """
-    tree = pages.groupBy("host", *SEGMENTS).agg(
-        F.count("*").alias("pages"), F.count("bad").alias("labelled"), F.count_if("bad").alias("bad"))
-    tree = stored(tree.withColumns({t: F.col(s) for t, s in zip(TEMPLATE, SEGMENTS)}), "url-tree")
-    for i, name in enumerate(TEMPLATE):
-        above = ["host", *TEMPLATE[:i]]
-        values = tree.groupBy(*above, name).agg(F.sum("pages").alias("n"))
-        variable = values.groupBy(*above).agg(F.count("*").alias("values"), F.sum("n").alias("n")).select(
-            *above, ((F.col("values") >= VARIABLE_VALUES) & (F.col("values") > VARIABLE_SHARE * F.col("n"))).alias("variable"))
-        tree = tree.join(variable, above).withColumn(
-            name, F.when(F.col("variable") & (F.col(name) != ""), WILDCARD).otherwise(F.col(name))).drop("variable")
-    return tree
-
-
-def template_shares(tree: DataFrame) -> DataFrame:
-    """``tree`` with ``share``, the smoothed share of bad pages of each row's template.
-
-    From the host down, a branch takes over its parent's counts if no labelled pages of its
-    own set it apart.  A host without labelled pages has only the global share.
+    rows = tree.withColumn("segment", F.coalesce(F.get("segments", F.lit(level)), F.lit("")))
+    values = rows.groupBy("node", "segment").agg(F.sum("pages").alias("pages"))
+    variable = values.groupBy("node").agg(((F.count("*") >= VARIABLE_VALUES) & (
+        F.count("*") > VARIABLE_SHARE * F.sum("pages"))).alias("variable"))
+    name = F.when(F.col("variable") & (F.col("segment") != ""), WILDCARD).otherwise(F.col("segment"))
+    rows = rows.join(variable, "node").withColumn("node", F.concat_ws("/", "node", name)).drop("variable", "segment")
+    branch = rows.groupBy("node").agg(F.sum("labelled").alias("own_n"), F.sum("bad").alias("own"), F.count("*").alias("paths"))
+    pooled = (F.col("of") + 1) / (F.col("n") + 2)
+    error = F.sqrt(pooled * (1 - pooled) / F.greatest("own_n", F.lit(1)))
+    alike = (F.col("own_n") == 0) | (
+        F.abs(F.col("own") / F.greatest("own_n", F.lit(1)) - pooled) <= LEAST_DEVIATION * error)
+    return rows.join(branch, "node").withColumns({
+        "n": F.when(alike, F.col("n")).otherwise(F.col("own_n")),
+        "of": F.when(alike, F.col("of")).otherwise(F.col("own")),
+        "open": (F.col("own") > 0) & (F.col("own") < F.col("own_n")) & (F.col("paths") > 1) & (F.size("segments") > level),
+    }).drop("own_n", "own", "paths")
+
+
+def template_shares(pages: DataFrame) -> DataFrame:
+    """Each distinct ``host`` and ``segments`` of ``pages`` with ``share``, the smoothed share of bad pages of its template.
+
+    ``bad`` says whether a labelled page is bad, and is null for others.  From the host
+    down, a branch takes over its parent's counts if no labelled pages of its own set it
+    apart.  A host without labelled pages has only the global share.
     """
+    tree = stored(pages.groupBy("host", "segments").agg(
+        F.count("*").alias("pages"), F.count("bad").alias("labelled"), F.count_if("bad").alias("bad")), "url-tree")
     total = tree.agg(F.sum("labelled").alias("n"), F.sum("bad").alias("bad")).first()
     overall = total["bad"] / total["n"] if total["n"] else 0.0
-    shares = tree.join(tree.groupBy("host").agg(F.sum("labelled").alias("n"), F.sum("bad").alias("of")), "host")
-    for i in range(DEPTH):
-        keys = ["host", *TEMPLATE[:i + 1]]
-        branch = tree.groupBy(*keys).agg(F.sum("labelled").alias("own_n"), F.sum("bad").alias("own"))
-        pooled = (F.col("of") + 1) / (F.col("n") + 2)
-        error = F.sqrt(pooled * (1 - pooled) / F.greatest("own_n", F.lit(1)))
-        alike = (F.col("own_n") == 0) | (
-            F.abs(F.col("own") / F.greatest("own_n", F.lit(1)) - pooled) <= LEAST_DEVIATION * error)
-        shares = shares.join(branch, keys).withColumns({
-            "n": F.when(alike, F.col("n")).otherwise(F.col("own_n")),
-            "of": F.when(alike, F.col("of")).otherwise(F.col("own"))}).drop("own_n", "own")
-    return shares.withColumn("share", (F.col("of") + PRIOR_PAGES * overall) / (F.col("n") + PRIOR_PAGES)).drop("n", "of")
+    hosts = tree.groupBy("host").agg(F.sum("labelled").alias("n"), F.sum("bad").alias("of"))
+    growing, done, level = tree.join(hosts, "host").withColumn("node", F.col("host")), [], 0
+    while not done or not growing.isEmpty():
+        found = stored(_next_level(growing, level), "url-level")
+        done.append(found.where("not open"))
+        growing, level = found.where("open").drop("open"), level + 1
+    share = (F.col("of") + PRIOR_PAGES * overall) / (F.col("n") + PRIOR_PAGES)
+    return reduce(DataFrame.unionByName, done).select("host", "segments", share.alias("share"))
 
 
 def judge_urls(pages: DataFrame, url: str = "url", rules: tuple[Rule, ...] = RULES, bad: str | None = None) -> DataFrame:
     """``row`` (all columns of ``pages``), host, path, ``rule`` and ``verdict``, block or allow, for every row.
 
     Labels come from the column ``bad`` where given and not null, else from the rules.  A
-    URL without a host has an empty host and path, and is judged with others like it.
+    URL without a host has an empty host and path, and is judged with others like it.  An
+    empty table gives an empty result.
     """
     host, path = _parts(url)
     rows = pages.select(F.struct("*").alias("row"), host.alias("host"), path.alias("path")).withColumn(
         "rule", _matching_rule(rules))
     label = F.col("rule.verdict") == "block"
     rows = rows.withColumn("bad", F.coalesce(F.col(f"row.{bad}").cast("boolean"), label) if bad else label)
-    rows = rows.select("*", *_segments("path"))
-    shares = stored(template_shares(path_tree(rows)).select("host", *SEGMENTS, "share"), "url-shares")
+    rows = rows.withColumn("segments", _segments("path"))
+    shares = stored(template_shares(rows.select("host", "segments", "bad")), "url-shares")
     judged = F.when(F.col("share") > MOST_BAD, "block").otherwise("allow")
-    return rows.join(shares, ["host", *SEGMENTS]).select(
+    return rows.join(shares, ["host", "segments"]).select(
         "row", "host", "path", F.col("rule.pattern").alias("rule"), F.coalesce("rule.verdict", judged).alias("verdict"))
 
 

@@ -1,5 +1,6 @@
 """Operators that compare documents with each other, against brute force."""
 
+import itertools
 import random
 from collections import Counter
 
@@ -181,6 +182,17 @@ def test_url_rules_and_templates(spark):
     assert all((r.verdict == "block") == ("/spam/" in r.row.url) for r in found)
 
 
+def test_templates_see_whole_paths(spark):
+    rows = [(f"http://deep.example/a/b/c/{part}/{name}/page", part == "bad")
+            for part in ("good", "bad") for name in ("".join(x) for x in itertools.product("abcdefghi", repeat=2))]
+    rows = [*rows, *rows[:3], (None, None), ("", None), ("http://deep.example" + "/x" * 5000, None)]
+    pages = spark.createDataFrame(rows, "url string, is_bad boolean")
+    found = url_filter.judge_urls(pages, rules=(), bad="is_bad").collect()
+    assert len(found) == len(rows)
+    assert all((r.verdict == "block") == bool(r.row.is_bad) for r in found)
+    assert url_filter.judge_urls(pages.limit(0), bad="is_bad").count() == 0
+
+
 def test_url_labels_come_from_page_text(spark, scratch_dir):
     # made-up pages: one site is about gambling, another only links to it, and some pages have no text
     text = {"play.org": "<p>Best Casino in town</p>", "news.org": "<a href='http://casino.org'>Weather</a>"}
