@@ -51,8 +51,18 @@ LABEL_DAYS = 7
 
 
 def _positive_weight(train: DataFrame) -> float:
+    """Weight of a positive row, so that both classes weigh the same; 1 if there is only one class."""
     counts = train.agg(F.count_if(F.col("label")).alias("pos"), F.count(F.lit(1)).alias("n")).first()
-    return (counts.n - counts.pos) / counts.pos if counts.pos else 1.0
+    return (counts.n - counts.pos) / counts.pos if 0 < counts.pos < counts.n else 1.0
+
+
+def _roc_area(scored: DataFrame) -> float | None:
+    """Area under the ROC curve; None where it is undefined, as rows of one class are missing."""
+    counts = scored.agg(F.count_if(F.col("label")).alias("pos"), F.count(F.lit(1)).alias("n")).first()
+    if not 0 < counts.pos < counts.n:
+        return None
+    return BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="_y",
+                                         metricName="areaUnderROC").evaluate(scored)
 
 
 def _weighted(train: DataFrame) -> DataFrame:
@@ -76,8 +86,10 @@ def failure_risk(features: DataFrame, model_path: str, metrics_path: str, split:
     chosen by validation on the end of the training period.  Missing values take
     the training median; positives are up-weighted by the training class ratio.
     ``top_feature`` is the feature with the largest contribution |coefficient x
-    standardized value| on that row.  Test recall (at probability 0.5) and ROC
-    area are written to ``metrics_path``; the fitted pipeline to ``model_path``."""
+    standardized value| on that row.  Where all machines fail within every week, or none
+    does, there is one class only, and each row has its probability, 1 or 0.  Test recall
+    (at probability 0.5) and ROC area (null if undefined) are written to ``metrics_path``;
+    the fitted pipeline to ``model_path``."""
     rows = features.select(
         "machine_id", "feature_date", "label", *[F.col(c).cast("double").alias(c) for c in FEATURE_COLUMNS])
     rows = rows.withColumn("_y", F.col("label").cast("double"))
@@ -89,11 +101,9 @@ def failure_risk(features: DataFrame, model_path: str, metrics_path: str, split:
     valid_from = F.date_sub(F.lit(split).cast("date"), VALIDATION_DAYS)
     fit_part = train.where(F.col("feature_date") <= F.date_sub(valid_from, LABEL_DAYS))
     valid = train.where(F.col("feature_date") >= valid_from)
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="_y",
-                                              metricName="areaUnderROC")
-    validation = {name: evaluator.evaluate(_risk_pipeline(cols).fit(_weighted(fit_part)).transform(valid))
+    validation = {name: _roc_area(_risk_pipeline(cols).fit(_weighted(fit_part)).transform(valid))
                   for name, cols in RISK_FEATURE_SETS.items()}
-    chosen = max(validation, key=lambda name: (validation[name], name))
+    chosen = max(validation, key=lambda name: (validation[name] or 0.0, name))
     columns = RISK_FEATURE_SETS[chosen]
     train, pos_weight = _weighted(train), _positive_weight(train)
     model = _risk_pipeline(columns).fit(train)
@@ -104,7 +114,7 @@ def failure_risk(features: DataFrame, model_path: str, metrics_path: str, split:
     contributions = [F.struct(F.abs(F.lit(coefficients[i]) * F.col("_z")[i]).alias("w"), F.lit(c).alias("name"))
                      for i, c in enumerate(columns)]
     scored = scored.withColumn("top_feature", F.array_max(F.array(*contributions))["name"])
-    auc = evaluator.evaluate(scored)
+    auc = _roc_area(scored)
     hits = scored.agg(F.count_if(F.col("label") & (F.col("probability") >= 0.5)).alias("tp"),
                       F.count_if(F.col("label")).alias("p"), F.count(F.lit(1)).alias("n")).first()
     metrics = {"test_rows": hits.n, "test_positives": hits.p, "roc_auc": auc,

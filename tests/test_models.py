@@ -11,7 +11,7 @@ from compare import assert_same_rows
 from table_folders import data_dir
 from plantlytics.jobs import models as J
 from plantlytics.operators.features import FEATURE_COLUMNS
-from plantlytics.operators.models import pooled_effects
+from plantlytics.operators.models import failure_risk, pooled_effects
 from plantlytics.jobs.models_sql import MAINTENANCE_FEATURES_SQL
 
 
@@ -62,3 +62,14 @@ def test_effects_are_drawn_towards_zero(spark):
     assert all(0 < k < 1 for k in kept.values()) and kept["bad"] < 0.6 < 0.85 < kept["good"]
     same = spark.createDataFrame([(str(i % 5), float(i // 5 % 2)) for i in range(100)], "key string, value double")
     assert {r.effect for r in pooled_effects(same, "key", "value").collect()} == {0.0}
+
+
+def test_failure_risk_when_every_machine_fails_each_week(spark, scratch_dir):
+    draw = random.Random(5)
+    days = spark.range(150).select(F.expr("date_add(DATE'2024-06-01', int(id))").alias("feature_date"))
+    levels = spark.createDataFrame([(f"M{i}", *[draw.uniform(1, 9) for _ in FEATURE_COLUMNS]) for i in range(3)], ["machine_id", *FEATURE_COLUMNS])
+    for label, band in (True, "HIGH"), (False, "LOW"):
+        rows = days.crossJoin(levels).withColumn("label", F.lit(label))
+        scored = failure_risk(rows, f"{scratch_dir}/{band}/model", f"{scratch_dir}/{band}/metrics")
+        assert {(r.probability, r.risk_band) for r in scored.collect()} == {(float(label), band)}
+        assert _metrics(spark, f"{scratch_dir}/{band}/metrics").get("roc_auc") is None
