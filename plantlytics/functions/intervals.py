@@ -11,12 +11,13 @@ are exact, and a hot machine is spread over as many tasks as it has hours.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _B = "_time_bucket"
 
-_STEP = {"hour": "INTERVAL 1 HOUR", "day": "INTERVAL 1 DAY", "minute": "INTERVAL 1 MINUTE"}
+_STEP = {"hour": "INTERVAL 1 HOUR", "day": "INTERVAL 1 DAY", "minute": "INTERVAL 1 MINUTE", "month": "INTERVAL 1 MONTH"}
 
 
 def bucketed_intervals(intervals: DataFrame, start: str, end: str, bucket: str = "hour") -> DataFrame:
@@ -42,3 +43,42 @@ def join_points_to_intervals(points: DataFrame, intervals: DataFrame, keys, ts:
     joined = p.join(renamed, cond, how)
     drop = [_B] + ([] if how in ("left_semi", "left_anti") else [f"_iv_{k}" for k in keys] + ["_iv_bucket"])
     return joined.drop(*drop)
+
+
+def _uncovered(rows: pd.DataFrame) -> pd.DataFrame:
+    """Parts of intervals, given in the order of their starts, that no later row covers."""
+    starts, ends = rows["_from"].tolist(), rows["_to"].tolist()
+    found, running, now = [], [], 0
+    for i, start in enumerate([*starts, max(ends)]):
+        while running and now < start:
+            last = running[-1]
+            if ends[last] > now:
+                found.append((last, now, min(ends[last], start)))
+                now = found[-1][2]
+            if ends[last] <= now:
+                running.pop()
+        running.append(i)
+        now = start
+    parts = pd.DataFrame(found, columns=["row", "_from", "_to"])
+    return rows.iloc[parts["row"]].assign(_from=parts["_from"].to_numpy(), _to=parts["_to"].to_numpy())
+
+
+def latest_started(intervals: DataFrame, key: str, start: str, end: str, name: str) -> DataFrame:
+    """Cut intervals so that those of one ``key`` no longer overlap.
+
+    Each moment stays with the interval that started latest, of equal starts with the
+    greatest ``name``, and no moment is lost.  Returns ``key``, ``name``, ``start`` and
+    ``end``; an interval may come in several parts.  A point then meets one part at most,
+    however many intervals hold it.  A key's months are cut separately.
+    """
+    month = F.unix_micros(F.col(_B)), F.unix_micros(F.col(_B) + F.expr(_STEP["month"]))
+    clipped = bucketed_intervals(intervals.select(key, name, start, end), start, end, "month").select(
+        F.col(key).alias("_key"), F.col(name).alias("_name"), F.unix_micros(_B).alias(_B), F.unix_micros(start).alias("_start"),
+        F.greatest(F.unix_micros(start), month[0]).alias("_from"), F.least(F.unix_micros(end), month[1]).alias("_to"))
+
+    def cut(rows: pd.DataFrame) -> pd.DataFrame:
+        return _uncovered(rows.sort_values(["_start", "_name"], na_position="first"))
+
+    parts = clipped.groupBy("_key", _B).applyInPandas(cut, clipped.schema)
+    return parts.select(F.col("_key").alias(key), F.col("_name").alias(name),
+                        F.timestamp_micros("_from").alias(start), F.timestamp_micros("_to").alias(end))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantlytics.functions.columns import month_label
-from plantlytics.functions.intervals import join_points_to_intervals
+from plantlytics.functions.intervals import join_points_to_intervals, latest_started
 from plantlytics.functions.versions import broadcast_checked, current_orders
 from plantlytics.operators.production import power_readings
 
@@ -26,14 +26,14 @@ def energy_bill(orders: DataFrame, readings: DataFrame, machines: DataFrame, tar
     ``unpriced_kwh`` and adds nothing to the cost.
     """
     runs = current_orders(orders.select("order_id", "updated_at", "machine_id", "actual_start", "actual_end")).where(
-        "actual_start < actual_end").select("machine_id", F.col("actual_start").alias("run_start"),
+        "actual_start < actual_end").select("machine_id", "order_id", F.col("actual_start").alias("run_start"),
                                             F.col("actual_end").alias("run_end"))
     power = power_readings(readings, machines).select("machine_id", "reading_timestamp", "value")
-    # a reading inside several runs is matched several times, so readings are made single again
-    metered = join_points_to_intervals(power, runs, "machine_id", "reading_timestamp", "run_start", "run_end", how="left").groupBy(
-        "machine_id", "reading_timestamp").agg(F.first("value").alias("value"), F.count("run_start").alias("runs"))
+    # runs are cut so that they no longer overlap; a reading inside several is matched once
+    metered = join_points_to_intervals(power, latest_started(runs, "machine_id", "run_start", "run_end", "order_id"),
+                                       "machine_id", "reading_timestamp", "run_start", "run_end", how="left")
     hourly = metered.groupBy("machine_id", F.date_trunc("hour", "reading_timestamp").alias("hour"),
-                             F.when(F.col("runs") > 0, "production").otherwise("idle").alias("state")).agg(F.sum("value").alias("kwh"))
+                             F.when(F.col("run_start").isNotNull(), "production").otherwise("idle").alias("state")).agg(F.sum("value").alias("kwh"))
     placed = hourly.join(broadcast_checked(machines.select("machine_id", "plant_code", "line_code")), "machine_id")
     prices = broadcast_checked(price_periods(tariffs)).withColumnRenamed("plant_code", "price_plant")
     day = F.to_date("hour")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from plantlytics.functions.columns import minutes_between, month_label, norm_status, pct, ratio, round_half_away, \
     seconds_between, ts_lit
-from plantlytics.functions.intervals import join_points_to_intervals
+from plantlytics.functions.intervals import join_points_to_intervals, latest_started
 from plantlytics.functions.machines import known_machines
 from plantlytics.functions.versions import broadcast_checked, current_orders, latest_per_key, latest_versions, once_per_id
 from plantlytics.operators.conform import dedupe_latest
@@ -204,16 +204,15 @@ def power_readings(readings: DataFrame, machines: DataFrame) -> DataFrame:
 def energy_per_order(orders: DataFrame, readings: DataFrame, machines: DataFrame,
                      tariff: float = TARIFF_PER_KWH) -> DataFrame:
     """kWh drawn during each completed order's run.  A reading inside several runs
-    goes to the order started latest (ties: highest order_id), chosen by a partial
-    max over the reading's matches."""
+    goes to the order started latest (ties: highest order_id): runs are cut so that they
+    no longer overlap before readings meet them."""
     runs = completed(orders, ["machine_id", "good_units"]).select("machine_id", "order_id", "good_units",
                                     F.col("actual_start").alias("run_start"), F.col("actual_end").alias("run_end"))
     power = power_readings(readings, machines).select("machine_id", "reading_timestamp",
                                                       F.col("value").cast("double").alias("kwh"))
-    matched = join_points_to_intervals(power, runs.drop("good_units"), "machine_id", "reading_timestamp", "run_start", "run_end")
-    owner = (matched.groupBy("machine_id", "reading_timestamp")
-             .agg(F.max(F.struct("run_start", "order_id")).alias("_o"), F.first("kwh").alias("kwh")))
-    per_order = owner.groupBy(F.col("_o.order_id").alias("order_id")).agg(
+    matched = join_points_to_intervals(power, latest_started(runs, "machine_id", "run_start", "run_end", "order_id"),
+                                       "machine_id", "reading_timestamp", "run_start", "run_end")
+    per_order = matched.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("reading_count"), F.sum("kwh").alias("kwh"))
     good = F.when(F.col("good_units") > 0, F.col("good_units").cast("double"))
     kwh = F.coalesce("kwh", F.lit(0.0))

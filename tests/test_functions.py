@@ -7,7 +7,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from plantlytics.functions.intervals import join_points_to_intervals
+from plantlytics.functions.intervals import join_points_to_intervals, latest_started
 from plantlytics.functions.sequences import with_previous, with_run_id, with_running_max
 from plantlytics.functions.versions import latest_per_key
 
@@ -68,6 +68,18 @@ def test_interval_join_equals_brute_force(spark):
     assert sorted(r.id for r in anti.collect()) == sorted(p.id for p in pts if p.id not in inside)
 
 
+def test_overlapping_intervals_leave_each_point_to_the_latest_started(spark):
+    points, rng, ivs = _points(spark), random.Random(4), []
+    for j in range(150):
+        start = BASE + dt.timedelta(minutes=30 * rng.randrange(-20, 150))  # some start in the month before, some together
+        ivs.append((rng.choice(["HOT", "A", "B"]), f"I{j:03d}", start, start + dt.timedelta(minutes=rng.choice([-30, 0, 45, 600, 3000]))))
+    parts = latest_started(spark.createDataFrame(ivs, "k string, name string, s timestamp, e timestamp"), "k", "s", "e", "name")
+    got = join_points_to_intervals(points, parts, "k", "ts", "s", "e").select("id", "name")
+    inside = {p.id: [(s, n) for k, n, s, e in ivs if p.k == k and s <= p.ts < e] for p in points.collect()}
+    assert max(map(len, inside.values())) > 5
+    assert sorted((r.id, r.name) for r in got.collect()) == sorted((i, max(found)[1]) for i, found in inside.items() if found)
+
+
 def test_latest_per_key_takes_greatest_order(spark):
     rows = [("a", 1, "x"), ("a", 3, "y"), ("a", 2, "z"), ("b", 5, None), ("b", 5, None), ("c", None, "n")]
     df = spark.createDataFrame(rows, "k string, o int, v string")
