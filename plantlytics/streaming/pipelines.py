@@ -48,8 +48,8 @@ def ingest(stream: DataFrame, machines: DataFrame, source: str = DEFAULT_SOURCE)
 READING_KEY = ["machine_id", "sensor_type", "reading_timestamp"]
 
 
-# Days with more new readings than this are written as several files.
-ROWS_PER_FILE = 5_000_000
+# Days with more readings than this in a batch are dealt to several tasks and files.
+ROWS_PER_FILE = 1_000_000
 
 
 class NewReadings:
@@ -59,6 +59,9 @@ class NewReadings:
     nothing is held in state and no reading is ever too late: files may come in any
     order, and a clock that runs ahead harms nothing.  Of repeats within a batch the
     highest reading_id stays.  A batch that is delivered again adds nothing.
+
+    Readings are shuffled once, by day.  In the same order they are made unique, compared
+    with the stored ones and written, so equal machines and sensors lie together in the files.
     """
 
     def __init__(self, path: str, machines: DataFrame):
@@ -66,20 +69,18 @@ class NewReadings:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> list[date]:
         """Store the new readings of a batch; returns the days that the batch has readings of."""
-        spark = batch.sparkSession
+        spark, day = batch.sparkSession, F.to_date("reading_timestamp")
+        sizes = {r["day"]: r["count"] for r in batch.groupBy(day.alias("day")).count().collect()}
         others = [c for c in batch.columns if c not in (*READING_KEY, "reading_id")]
-        rows = resolve_stream(batch, self.machines).groupBy(*READING_KEY).agg(
-            F.max(F.struct("reading_id", *others)).alias("row")).select(*READING_KEY, "row.*").withColumn(
-            "day", F.to_date("reading_timestamp")).persist()
-        sizes = {r["day"]: r["count"] for r in rows.groupBy("day").count().collect()}
-        new = rows
+        rows = resolve_stream(batch, self.machines).withColumn("day", day).withColumn("_stored", F.lit(False))
         if path_exists(spark, self.path):
-            stored = spark.read.schema(rows.schema).parquet(self.path).where(F.col("day").isin(list(sizes)))
-            new = rows.join(stored.select(*READING_KEY), READING_KEY, "left_anti")
+            stored = spark.read.schema(rows.drop("_stored").schema).parquet(self.path).where(F.col("day").isin(list(sizes)))
+            rows = rows.unionByName(stored.select(*READING_KEY, "day", F.lit(True).alias("_stored")), allowMissingColumns=True)
         files = math.ceil(max(sizes.values(), default=1) / ROWS_PER_FILE)
-        (new.repartition("day", F.pmod(F.hash("reading_id"), F.lit(files)))
-         .write.mode("append").partitionBy("day").parquet(self.path))
-        rows.unpersist()
+        dealt = rows.withColumn("_file", F.pmod(F.hash("reading_timestamp"), F.lit(files))).repartition("day", "_file")
+        unique = dealt.groupBy("day", "_file", *READING_KEY).agg(
+            F.max(F.struct("reading_id", *others)).alias("row"), F.max("_stored").alias("_stored"))
+        unique.where(~F.col("_stored")).select(*READING_KEY, "row.*", "day").write.mode("append").partitionBy("day").parquet(self.path)
         return list(sizes)
 
 

@@ -77,6 +77,20 @@ def test_streams_over_many_unordered_files_keep_every_reading(spark, scratch_dir
         assert many.select(columns).exceptAll(one.select(columns)).isEmpty(), job.__name__
 
 
+def test_stored_readings_lie_in_order_and_a_repeated_batch_adds_none(spark, scratch_dir):
+    """Made-up readings of one day; equal machines and sensors together keep the files small."""
+    machines = spark.read.parquet(data_dir("odd") + "/machines.parquet")
+    batch = spark.range(4000).selectExpr(
+        "id AS reading_id", "concat('M', id % 7) AS machine_id", "concat('s', id % 3) AS sensor_type",
+        "timestamp'2024-03-01 00:00:00' + make_interval(0, 0, 0, 0, 0, 0, id % 2000) AS reading_timestamp", "id % 2 AS value")
+    sink = pipelines.NewReadings(scratch_dir + "/readings", machines)
+    sink(batch, 0)
+    sink(batch, 0)
+    stored = spark.read.parquet(sink.path).coalesce(1).select(*pipelines.READING_KEY).collect()
+    assert len(stored) == batch.select(*pipelines.READING_KEY).distinct().count()
+    assert stored == sorted(stored)
+
+
 def _reading(i, sensor, time, value, machine="M1"):
     return (i, machine, sensor, "x", value, time, False, None)
 
