@@ -22,11 +22,15 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
-def table_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int = 64) -> DataFrame:
-    """Stream of the rows of source table ``name`` stored under ``root``."""
+def table_stream(spark: SparkSession, root: str, name: str, max_bytes_per_trigger: int = 16 * 2**30) -> DataFrame:
+    """Stream of the rows of source table ``name`` stored under ``root``.
+
+    A backlog is taken in batches of up to ``max_bytes_per_trigger``.  Late rows make most
+    batches touch most days, so many small files must not mean many batches.
+    """
     path = f"{root.rstrip('/')}/{name}.parquet"
     reader = (spark.readStream.schema(TABLE_DDL[name])
-              .option("maxFilesPerTrigger", str(max_files_per_trigger)))
+              .option("maxBytesPerTrigger", str(max_bytes_per_trigger)))
     if _is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))

@@ -95,12 +95,12 @@ def _reading(i, sensor, time, value, machine="M1"):
     return (i, machine, sensor, "x", value, time, False, None)
 
 
-def _write_readings(spark, source, rows):
+def _write_readings(spark, source, rows, files=1):
     names = [c.split(" ")[0] for c in TABLE_DDL["sensor_readings"].split(", ")]
     plain = spark.createDataFrame(rows, "reading_id long, machine_id string, sensor_type string, sensor_unit string, value double, "
                                         "reading_timestamp string, is_anomaly_flagged boolean, data_quality_score double")
     types = {c: t for c, t in (part.split(" ", 1) for part in TABLE_DDL["sensor_readings"].split(", "))}
-    plain.select(*[F.col(c).cast(types[c]) for c in names]).coalesce(1).write.mode("append").parquet(
+    plain.select(*[F.col(c).cast(types[c]) for c in names]).repartition(files).write.mode("append").parquet(
         source + "/sensor_readings.parquet")
 
 
@@ -115,6 +115,16 @@ def _sessions(readings):
     return [(times[0], len(times)) for times in found]
 
 
+@pytest.mark.parametrize("job, summaries", [(streaming.stream_uptime_sessions, "sessions_by_day")])
+def test_many_small_files_are_summarised_at_once(spark, scratch_dir, job, summaries):
+    source = scratch_dir + "/source"
+    spark.read.parquet(data_dir("odd") + "/machines.parquet").write.parquet(source + "/machines.parquet")
+    rows = [_reading(i, "power", f"2024-03-0{1 + i % 3} 10:00:{i % 60:02}", 120.0) for i in range(140)]
+    _write_readings(spark, source, rows, files=70)
+    assert job(spark, source, out=scratch_dir + "/out").count() == 3
+    assert len(os.listdir(f"{scratch_dir}/out/{summaries}")) == 1
+
+
 def test_later_runs_keep_alerts_and_sessions_equal_to_the_batch_result(spark, scratch_dir, monkeypatch):
     """Files in which breaches span midnight and later files, a clock runs years ahead, and late
     readings split one run and join two sessions."""
