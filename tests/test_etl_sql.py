@@ -1,9 +1,11 @@
 """Ingestion, audit, warehouse and file jobs agree with their reference SQL."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_same_rows
 from table_folders import data_dir
+from plantlytics.operators.cleaning import distinct_in_parts
 from plantlytics.jobs import etl, io, warehouse
 from plantlytics.jobs import etl_sql as S
 
@@ -54,3 +56,11 @@ def test_working_calendar_holidays_and_fiscal_year(spark):
     assert rows[dt.date(2024, 7, 6)].is_weekend and rows[dt.date(2024, 7, 6)].shift_count_per_day == 0
     first = rows[dt.date(2024, 7, 4)]
     assert (first.fiscal_year, first.fiscal_quarter, first.fiscal_week) == (2025, 1, 1)
+
+
+def test_identical_rows_are_found_in_tasks_of_bounded_size(spark):
+    rows = spark.range(6000).selectExpr("id % 5000 AS id", "nullif(id % 5, 0) AS v")
+    found = distinct_in_parts(rows, rows_per_task=200)
+    sizes = found.groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) == 30 and max(r["count"] for r in sizes) < 300
+    assert sorted(found.collect()) == sorted(rows.distinct().collect()) and found.count() == 5000
