@@ -115,13 +115,14 @@ def _sessions(readings):
     return [(times[0], len(times)) for times in found]
 
 
-@pytest.mark.parametrize("job, summaries", [(streaming.stream_uptime_sessions, "sessions_by_day")])
-def test_many_small_files_are_summarised_at_once(spark, scratch_dir, job, summaries):
+@pytest.mark.parametrize("job, summaries, found", [(streaming.stream_uptime_sessions, "sessions_by_day", 3),
+                                                   (streaming.stream_breach_alerts, "breaches_by_day", 1)])
+def test_many_small_files_are_summarised_at_once(spark, scratch_dir, job, summaries, found):
     source = scratch_dir + "/source"
     spark.read.parquet(data_dir("odd") + "/machines.parquet").write.parquet(source + "/machines.parquet")
     rows = [_reading(i, "power", f"2024-03-0{1 + i % 3} 10:00:{i % 60:02}", 120.0) for i in range(140)]
     _write_readings(spark, source, rows, files=70)
-    assert job(spark, source, out=scratch_dir + "/out").count() == 3
+    assert job(spark, source, out=scratch_dir + "/out").count() == found
     assert len(os.listdir(f"{scratch_dir}/out/{summaries}")) == 1
 
 
