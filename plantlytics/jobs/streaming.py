@@ -5,6 +5,8 @@ from its checkpoint and processes only new files."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from plantlytics.jobs.common import Marts, open_tables
@@ -46,8 +48,8 @@ def _each_batch(spark: SparkSession, root: str, base: str, sink) -> None:
                       .trigger(availableNow=True).start())
 
 
-def _new_readings(spark: SparkSession, root: str, base: str) -> P.NewReadings:
-    return P.NewReadings(f"{base}/telemetry_deduped", open_tables(spark, root).machines)
+def _new_readings(spark: SparkSession, root: str, base: str, sensors: Iterable[str] | None = None) -> P.NewReadings:
+    return P.NewReadings(f"{base}/telemetry_deduped", open_tables(spark, root).machines, sensors)
 
 
 def stream_dedupe(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -82,9 +84,9 @@ def stream_uptime_sessions(spark: SparkSession, root: str, gap_minutes: float =
 
 def stream_breach_alerts(spark: SparkSession, root: str, timeout_minutes: float = 60.0, out: str | None = None) -> DataFrame:
     """Sustained breaches of all readings so far.  Each is also appended to the table
-    ``breach_alerts`` once, when it has ended."""
+    ``breach_alerts`` once, when it has ended.  Only sensors that have a breach rule are stored."""
     base = out or new_run_dir(spark, "stream_breach_alerts")
-    sink = P.DaySummaries(_new_readings(spark, root, base), f"{base}/breaches_by_day", T.breach_pieces,
+    sink = P.DaySummaries(_new_readings(spark, root, base, T.BREACH_MIN_SECONDS), f"{base}/breaches_by_day", T.breach_pieces,
                           P.BreachLog(f"{base}/breach_alerts", timeout_minutes))
     _each_batch(spark, root, base, sink)
     return T.sustained_runs(sink.table(spark)).drop("is_open")

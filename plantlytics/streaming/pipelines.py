@@ -11,7 +11,7 @@ replayed batch changes nothing.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,27 +62,33 @@ class NewReadings:
 
     Readings are shuffled once, by day.  In the same order they are made unique, compared
     with the stored ones and written, so equal machines and sensors lie together in the files.
+    ``sensors`` names the sensor types to keep; by default all are.
     """
 
-    def __init__(self, path: str, machines: DataFrame):
+    def __init__(self, path: str, machines: DataFrame, sensors: Iterable[str] | None = None):
         self.path, self.machines = path, machines
+        self.wanted = F.lit(True) if sensors is None else F.col("sensor_type").isin(*sensors)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> list[date]:
         """Store the new readings of a batch; returns the days that the batch has readings of."""
         spark, day = batch.sparkSession, F.to_date("reading_timestamp")
-        sizes = {r["day"]: r["count"] for r in batch.groupBy(day.alias("day")).count().collect()}
+        sizes = {r["day"]: r["n"] for r in batch.groupBy(day.alias("day")).agg(F.count_if(self.wanted).alias("n")).collect()}
         others = [c for c in batch.columns if c not in (*READING_KEY, "reading_id")]
-        rows = resolve_stream(batch, self.machines).withColumn("day", day).withColumn("_stored", F.lit(False))
+        rows = resolve_stream(batch.where(self.wanted), self.machines).withColumn("day", day).withColumn("_stored", F.lit(False))
         if path_exists(spark, self.path):
             stored = spark.read.schema(rows.drop("_stored").schema).parquet(self.path).where(F.col("day").isin(list(sizes)))
             rows = rows.unionByName(stored.select(*READING_KEY, "day", F.lit(True).alias("_stored")), allowMissingColumns=True)
-        files = math.ceil(max(sizes.values(), default=1) / ROWS_PER_FILE)
+        files = math.ceil(max(sizes.values(), default=1) / ROWS_PER_FILE) or 1
         dealt = rows.withColumn("_file", F.pmod(F.hash("reading_timestamp"), F.lit(files))).repartition("day", "_file")
         unique = dealt.groupBy("day", "_file", *READING_KEY).agg(
             F.max(F.struct("reading_id", *others)).alias("row"), F.max("_stored").alias("_stored"))
         unique.where(~F.col("_stored")).select(*READING_KEY, "row.*", "day").write.mode("append").partitionBy("day").parquet(self.path)
         return list(sizes)
 
+    def stored(self, spark: SparkSession, days: list[date]) -> DataFrame:
+        """All stored readings of some days."""
+        return spark.read.schema(f"{TABLE_DDL['sensor_readings']}, day date").parquet(self.path).where(F.col("day").isin(days))
+
 
 class DaySummaries:
     """``foreachBatch`` sink that stores new readings and keeps a summary of each day current.
@@ -120,7 +126,7 @@ class DaySummaries:
         spark, days = batch.sparkSession, self.readings(batch, batch_id)
         if not days:
             return
-        rows = self.summarise(spark.read.parquet(self.readings.path).where(F.col("day").isin(days)))
+        rows = self.summarise(self.readings.stored(spark, days))
         full = batch_id % self.FULL_EVERY == self.FULL_EVERY - 1
         if full:
             rows = rows.unionByName(self.table(spark, batch_id).where(~F.col("day").isin(days)))
@@ -202,7 +208,7 @@ class BreachLog:
     def __call__(self, pieces: DataFrame, days: list[date]) -> None:
         pieces = pieces.where(F.col("day") >= F.lit(min(days) - self.lookback))
         newest = pieces.where(F.col("day").isin(days)).agg(F.max("run_end")).first()[0]
-        ended = ~F.col("is_open") | (F.col("run_end") < F.lit(newest) - self.timeout)
+        ended = ~F.col("is_open") | (F.col("run_end") < F.lit(newest).cast("timestamp") - self.timeout)
         runs = T.sustained_runs(pieces).where(ended & (F.to_date("run_end") >= F.lit(min(days)))).select(*self.COLUMNS)
         if path_exists(pieces.sparkSession, self.path):
             logged = pieces.sparkSession.read.schema(runs.schema).parquet(self.path)

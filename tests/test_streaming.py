@@ -126,6 +126,20 @@ def test_many_small_files_are_summarised_at_once(spark, scratch_dir, job, summar
     assert len(os.listdir(f"{scratch_dir}/out/{summaries}")) == 1
 
 
+def test_alerts_store_only_sensors_with_a_breach_rule(spark, scratch_dir):
+    """Made-up readings; the first file has no sensor with a rule."""
+    source, out = scratch_dir + "/source", scratch_dir + "/out"
+    spark.read.parquet(data_dir("odd") + "/machines.parquet").write.parquet(source + "/machines.parquet")
+    _write_readings(spark, source, [_reading(i, "rpm", f"2024-03-01 10:0{i}:00", 9000.0) for i in range(5)])
+    assert streaming.stream_breach_alerts(spark, source, out=out).isEmpty()
+    _write_readings(spark, source, [_reading(10 + i, sensor, f"2024-03-01 11:0{i}:00", 5000.0)
+                                    for i, sensor in enumerate(["pressure", "rpm", "pressure", "power", "force", "power"])])
+    found = streaming.stream_breach_alerts(spark, source, out=out)
+    assert sorted((r.sensor_type, r.readings) for r in found.collect()) == [("power", 2), ("pressure", 2)]
+    stored = spark.read.parquet(out + "/telemetry_deduped")
+    assert sorted(r.sensor_type for r in stored.collect()) == ["power"] * 2 + ["pressure"] * 2
+
+
 def test_later_runs_keep_alerts_and_sessions_equal_to_the_batch_result(spark, scratch_dir, monkeypatch):
     """Files in which breaches span midnight and later files, a clock runs years ahead, and late
     readings split one run and join two sessions."""
