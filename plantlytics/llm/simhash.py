@@ -15,6 +15,8 @@ tied to the smallest one.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +27,7 @@ from plantlytics.llm.components import connected_components
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
+ROWS_PER_TASK = 100_000
 _HASH_SEED = 42
 
 
@@ -58,7 +61,9 @@ def _linked(fingerprints: DataFrame) -> DataFrame:
     """Pairs (a, b) that connect all distinct fingerprints within MAX_DISTANCE bits of each other."""
     half = F.expr("""explode(transform(sequence(0, 63), i -> shiftleft(cast(i as bigint), 32) |
         (case when i < 32 then a & 4294967295L else shiftrightunsigned(a, 32) end) & ~shiftleft(1L, i % 32)))""")
-    index = fingerprints.select("a", half.alias("key"))
+    # read as stored, these short rows would make a few tasks, though each becomes 64 rows
+    parts = max(fingerprints.sparkSession.sparkContext.defaultParallelism, math.ceil(fingerprints.count() / ROWS_PER_TASK))
+    index = fingerprints.repartition(parts).select("a", half.alias("key"))
     shared = stored(index.groupBy("key").agg(F.count("*").alias("n"), F.min("a").alias("low"), F.max("a").alias("high"))
                     .where("n > 1"), "simhash-keys")
     pairs = shared.where(f"n = 2 and bit_count(low ^ high) <= {MAX_DISTANCE}").select(

@@ -1,10 +1,11 @@
 """Byte-level BPE encoding and decoding by tree reduction.
 
-A text is cut in halves down to short leaves, the leaves are encoded, and neighbours
-are joined again.  A cut can split a word, so a join encodes a window around it once
-more.  The window grows until both of its ends lie between a visible character and
-the white space after it.  No match of the split pattern crosses such a place and
-none looks past it from the left, so all tokens outside the window are final.
+A text is cut in two around its middle, down to short leaves, and the tokens of the
+parts are joined again.  A cut in the middle could split a word, so the parts end at the
+nearest places on both sides that no match of the split pattern crosses and none looks
+past from the left: before white space, and between a letter or digit and punctuation.
+What lies between these places is encoded by itself.  So every character is encoded
+once, also where a text has no such place for long, as between ideographs.
 Decoding looks up each token's bytes and concatenates them.
 """
 
@@ -28,7 +29,9 @@ RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LEAF_CHARS = 2048
 WINDOW_CHARS = 32
-SAFE_CUT = re.compile(r"(?<=\S)(?=[ \t\r\n])")
+#: White space and punctuation are listed, as Python and the tokenizer may know different versions of Unicode.
+SAFE_CUT = re.compile(r"(?<=\S)(?=[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000])"
+                      r"|(?<=[^\W_])(?=[!-/:-@\[-`{-~\u3001\u3002\uff01\uff0c\uff0e\uff1a\uff1b\uff1f])")
 
 
 class TreeEncoder:
@@ -45,30 +48,18 @@ class TreeEncoder:
     def encode(self, text: str) -> list[int]:
         if len(text) <= self.leaf:
             return self._bpe.encode_ordinary(text)
-        middle = len(text) // 2
-        return self._join(text, middle, self.encode(text[:middle]), self.encode(text[middle:]))
-
-    def _join(self, text: str, cut: int, left: list[int], right: list[int]) -> list[int]:
-        """Tokens of ``text`` from those of its parts before and after ``cut``."""
-        start, end = self._last_safe(text, cut), self._first_safe(text, cut)
-        encode = self._bpe.encode_ordinary
-        kept = len(left) - len(encode(text[start:cut]))
-        return left[:kept] + encode(text[start:end]) + right[len(encode(text[cut:end])):]
+        start, end = self._around(text, len(text) // 2)
+        return self.encode(text[:start]) + self._bpe.encode_ordinary(text[start:end]) + self.encode(text[end:])
 
     @staticmethod
-    def _last_safe(text: str, cut: int) -> int:
-        size = WINDOW_CHARS
-        while size < cut:
-            found = [m.start() for m in SAFE_CUT.finditer(text, cut - size, cut)]
-            if found:
-                return found[0]
+    def _around(text: str, middle: int) -> tuple[int, int]:
+        """The last safe place up to ``middle`` and the first after it; the text's ends count as safe."""
+        after = SAFE_CUT.search(text, middle + 1)
+        start, size = 0, WINDOW_CHARS
+        while not start and size < 2 * middle:
+            start = max((m.start() for m in SAFE_CUT.finditer(text, max(middle - size, 0), middle + 1)), default=0)
             size *= 2
-        return next((m.start() for m in SAFE_CUT.finditer(text, 0, cut)), 0)
-
-    @staticmethod
-    def _first_safe(text: str, cut: int) -> int:
-        found = SAFE_CUT.search(text, cut + 1)
-        return found.start() if found else len(text)
+        return start, after.start() if after else len(text)
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self._bytes.__getitem__, ids))

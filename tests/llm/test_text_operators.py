@@ -39,6 +39,25 @@ def test_tree_encoder_equals_tiktoken(ranks):
             assert tree.decode(tree.encode(text)) == text.encode()
 
 
+def test_long_texts_without_white_space_are_encoded_once(ranks):
+    class Counted:
+        def __init__(self, bpe):
+            self.bpe, self.chars = bpe, 0
+
+        def encode_ordinary(self, text):
+            self.chars += len(text)
+            return self.bpe.encode_ordinary(text)
+
+    draw = random.Random(6)
+    for letters in ("中文字符没有空格", "中文。字符，没有空格", "a+b/c9", "abc\xa0", "- "):  # made-up texts
+        text = "".join(draw.choices(letters, k=40_000))
+        tree = tokenization.TreeEncoder(ranks)
+        plain = tree._bpe
+        tree._bpe = Counted(plain)
+        assert tree.encode(text) == plain.encode_ordinary(text)
+        assert tree._bpe.chars == len(text)
+
+
 def test_tokens_round_trip(odd_docs, ranks):
     found = tokenization.decode(tokenization.encode(odd_docs, ranks, keep=("doc_id", "text")), ranks).collect()
     assert len(found) == odd_docs.count()
